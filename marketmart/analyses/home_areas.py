@@ -11,7 +11,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmart.functions.numbers import decimal_mean, to_decimal, wide_sum
+from marketmart.functions.numbers import (
+    correlation,
+    decimal_mean,
+    slope,
+    to_decimal,
+    to_hundredths,
+    wide_sum,
+)
 from marketmart.functions.prices import FACT, HIGH_IMPACT_MOVE
 from marketmart.operators.grouping import flag_extremes
 from marketmart.operators.joins import lookup, many_to_many
@@ -105,6 +112,31 @@ def sector_unemployment_extremes(
     return flag_extremes(means, "avg_unemployment_rate")
 
 
+def growth_unemployment_correlation(
+    spark: SparkSession, input_dir: str, report_date: dt.date = REPORT_DATE
+) -> DataFrame:
+    """Correlate revenue growth with the home area's unemployment rate, within each sector.
+
+    Each profile counts once, against the mean of its area's reports on the report date.
+    """
+    staging = Staging(spark, input_dir)
+    rates = (
+        staging.labor_on(report_date)
+        .groupBy(F.col("state_area").alias("city"))
+        .agg(to_hundredths(F.avg("unemployment_rate")).alias("rate"))
+    )
+    growth, rate = F.col("revenue_growth"), F.col("rate")
+    return (
+        lookup(staging.companies().where(F.col("sector").isNotNull()), rates, ["city"], "inner")
+        .groupBy("sector")
+        .agg(
+            F.regr_count(growth, rate).alias("company_rows"),
+            correlation(growth, rate).alias("correlation"),
+            slope(growth, rate).alias("growth_per_point"),
+        )
+    )
+
+
 def with_rate_in_force(rows: DataFrame, labor: DataFrame, area: str, day: str) -> DataFrame:
     """Add the ``report_date`` and mean ``unemployment_rate`` last reported for an area by a day.
 

@@ -9,6 +9,7 @@ from marketmart.functions.dates import enclosing_periods
 from marketmart.functions.prices import FACT, HIGH_IMPACT_MOVE, SIGNIFICANT_MOVE
 from marketmart.operators.grouping import top_per_group
 from marketmart.operators.joins import lookup
+from marketmart.plans.calendar import time_dimension
 from marketmart.plans.hierarchy import linked_companies, offered_industries
 from marketmart.plans.prices import calendar_rows, fact_rows, latest_versions, staged_fact_rows
 from marketmart.sources.staging import Staging
@@ -36,6 +37,22 @@ def peak_trading_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     return peak_volumes(staged_fact_rows(Staging(spark, input_dir)))
 
 
+def calendar_activity(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each day with fact rows, with its calendar attributes and the day's trading."""
+    days = fact.groupBy(F.col("trade_date").alias("date")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(FACT.change() > 0).alias("advances"),
+        F.count_if(FACT.change() < 0).alias("declines"),
+        F.sum("volume").alias("total_volume"),
+    )
+    return calendar.join(days, "date").select(*calendar.columns, *days.columns[1:])
+
+
+def trading_calendar_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Set each day's volume, advances and declines on the calendar, to slice by week or weekday."""
+    return calendar_activity(staged_fact_rows(Staging(spark, input_dir)), time_dimension(spark))
+
+
 def sector_months(fact: DataFrame) -> DataFrame:
     """Summarize fact rows that have a ``sector`` column by sector and month."""
     return fact.groupBy("sector", F.trunc("trade_date", "month").alias("month_start")).agg(

@@ -10,5 +10,6 @@ pairs AS (
     LEFT JOIN overall_rates later ON later.month_start = month + to_months(lag_months)
     LEFT JOIN overall_rates earlier ON earlier.month_start = month + to_months(lag_months - 1)
 )
-SELECT sector, lag_months, count(x + y)::INT AS month_count, nullif(corr(y, x), 'NaN') AS correlation
+SELECT
+    sector, lag_months, count(x + y)::INT AS month_count, nullif(corr(y, x), 'NaN') AS correlation
 FROM pairs GROUP BY ALL

@@ -1,12 +1,12 @@
 """Reports on the price history of each symbol.
 
-A symbol may have any number of rows per day. Every window here therefore runs over daily totals,
-of which a symbol has no more than the calendar has days.
+A symbol may have any number of rows per day. Every window and array here therefore holds one entry
+per day, so none can outgrow the calendar.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions.numbers import correlation, slope
@@ -16,10 +16,6 @@ from marketmart.plans.prices import SYMBOL_DAY, staged_fact_rows
 from marketmart.sources.staging import Staging
 
 
-def _history() -> WindowSpec:
-    return Window.partitionBy("symbol").orderBy(F.unix_date("trade_date"))
-
-
 def weighted_prices(fact: DataFrame) -> DataFrame:
     """Each symbol's volume-weighted open and total volume."""
     return fact.groupBy("symbol").agg(
@@ -57,20 +53,17 @@ def calendar_gaps(fact: DataFrame) -> DataFrame:
     Market days are the weekdays on which anything traded. They are counted once along the
     calendar, so a gap's size is the difference of two counts.
     """
-    traded = fact.select(*SYMBOL_DAY).distinct()
+    histories = fact.groupBy("symbol").agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
     is_market_day = (~is_weekend("trade_date")).cast("int")
-    counted = F.sum(is_market_day).over(Window.orderBy("trade_date"))
     # At most one row per calendar day, which bounds both the window and the broadcasts.
     days = F.broadcast(
-        traded.select("trade_date")
+        histories.select(F.explode_outer("dates").alias("trade_date"))
         .distinct()
-        .withColumns({"through": counted, "before": counted - is_market_day})
-    )
-    neighbours = traded.select(
-        "symbol",
-        F.lag("trade_date").over(_history()).alias("last_seen"),
-        F.col("trade_date").alias("next_seen"),
+        .withColumn("through", F.sum(is_market_day).over(Window.orderBy("trade_date")))
+        .withColumn("before", F.col("through") - is_market_day)
     )
+    steps = F.arrays_zip("dates", F.slice("dates", 2, F.size("dates")))
+    neighbours = histories.select("symbol", F.inline(steps).alias("last_seen", "next_seen"))
     missing = F.col("end.before") - F.col("start.through")
     return (
         neighbours.where(F.datediff("next_seen", "last_seen") > 1)
@@ -96,30 +89,32 @@ def trailing_measures(fact: DataFrame, days: int) -> DataFrame:
         F.sum(FACT.close).alias("close_sum"),
         F.count(FACT.close).alias("closes"),
         F.count(change).alias("changes"),
-        F.avg(change).alias("mean_change"),
-        (F.var_pop(change) * F.count(change)).alias("squares_within"),
+        F.sum(change).alias("change_sum"),
+        F.try_divide(F.sum(change), F.count(change)).alias("mean_change"),
+        (F.var_pop(change) * F.count(change)).alias("squares"),
+    )
+    sums = ("rows", "turnover", "volume", "close_sum", "closes", "changes", "change_sum", "squares")
+    moments = {name: F.sum(name) for name in sums} | {
+        "days": F.count("mean_change"),
+        "sum_by_mean": F.covar_pop("change_sum", "mean_change"),
+        "count_by_mean": F.covar_pop("changes", "mean_change"),
+    }
+    period = Window.partitionBy("symbol").orderBy("day_no").rangeBetween(1 - days, 0)
+    pooled = daily.withColumn("day_no", F.unix_date("trade_date")).select(
+        *SYMBOL_DAY, *[moment.over(period).alias(name) for name, moment in moments.items()]
     )
-    period = _history().rangeBetween(1 - days, 0)
-
-    def total(value: Column | str) -> Column:
-        return F.sum(value).over(period)
 
     # The days' squared distances from the pooled mean, weighted by their rows. Written with
     # covariances, this keeps the digits that subtracting sums of squares would cancel.
-    weight, mean = F.col("changes"), F.col("mean_change")
-    pooled_mean = F.try_divide(total(weight * mean), total(weight))
-    squares_between = F.count(mean).over(period) * (
-        F.covar_pop(weight * mean, mean).over(period)
-        - pooled_mean * F.covar_pop(weight, mean).over(period)
-    )
-    squares = F.greatest(total("squares_within") + squares_between, F.lit(0.0))
-    deviation = F.when(total(weight) > 1, F.sqrt(squares / (total(weight) - 1)))
-    mean_close = F.try_divide(total("close_sum"), total("closes"))
-    return daily.select(
+    pooled_mean = F.try_divide("change_sum", "changes")
+    between_days = F.col("days") * (F.col("sum_by_mean") - pooled_mean * F.col("count_by_mean"))
+    squares = F.greatest(F.col("squares") + between_days, F.lit(0.0))
+    deviation = F.when(F.col("changes") > 1, F.sqrt(squares / (F.col("changes") - 1)))
+    return pooled.select(
         *SYMBOL_DAY,
-        total("rows").alias("row_count"),
-        F.try_divide(total("turnover"), total("volume")).alias("vwap"),
-        F.try_divide(deviation, mean_close).alias("volatility"),
+        F.col("rows").alias("row_count"),
+        F.try_divide("turnover", "volume").alias("vwap"),
+        F.try_divide(deviation, F.try_divide("close_sum", "closes")).alias("volatility"),
     )
 
 
@@ -135,10 +130,11 @@ def volume_spikes(fact: DataFrame, baseline_days: int, factor: int) -> DataFrame
         .groupBy(*SYMBOL_DAY)
         .agg(F.sum("volume").alias("day_volume"), F.max(FACT.move()).alias("largest_move"))
     )
+    history = Window.partitionBy("symbol").orderBy("trade_date")
     compared = daily.withColumns(
         {
-            "baseline_total": F.sum("day_volume").over(_history().rowsBetween(-baseline_days, -1)),
-            "day_no": F.row_number().over(_history()),
+            "baseline_total": F.sum("day_volume").over(history.rowsBetween(-baseline_days, -1)),
+            "day_no": F.row_number().over(history),
         }
     )
     total = F.col("baseline_total")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions.prices import STAGED, risk_level
-from marketmart.operators.clipping import sigma_clip
+from marketmart.operators.clipping import clipping_limits
 from marketmart.operators.joins import lookup
 from marketmart.plans.prices import identified
 from marketmart.plans.risk import risk_levels
@@ -57,10 +57,11 @@ def risk_level_yearly_transitions(spark: SparkSession, input_dir: str) -> DataFr
 def clipped_risks(prices: DataFrame, deviations: float, passes: int) -> DataFrame:
     """Each symbol's volatility and tier over the rows whose price change survives clipping."""
     changes = prices.select("symbol", STAGED.close, STAGED.change().alias("change")).dropna()
-    kept = F.col("kept")
+    limits = clipping_limits(changes, "symbol", "change", deviations, passes)
+    kept = F.col("change").between(F.col("low"), F.col("high"))
     deviation = F.stddev_samp(F.when(kept, F.col("change")))
     return (
-        sigma_clip(changes, "symbol", "change", deviations, passes)
+        lookup(changes, limits, ["symbol"], "inner")
         .groupBy("symbol")
         .agg(
             F.count_if(kept).alias("kept_rows"),

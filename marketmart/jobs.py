@@ -21,9 +21,11 @@ from marketmart.models import (
 from marketmart.plans import (
     build,
     companies,
+    delivery,
     event_versions,
     events,
     exchanges,
+    headquarters,
     hierarchy,
     ingest,
     labor,
@@ -41,10 +43,13 @@ _ENTRY_POINTS = (
     # Loading and maintaining the warehouse
     build.warehouse_full_build,
     refresh.warehouse_incremental_refresh,
+    delivery.fact_stock_post_delivery,
+    delivery.labor_post_delivery,
     ingest.ingest_company_files,
     ingest.ingest_price_files,
     ingest.ingest_labor_files,
     ingest.ingest_file_report,
+    ingest.ingest_rejection_reasons,
     companies.dim_company_load,
     companies.company_append_listings,
     companies.company_headquarters_scd1,
@@ -64,6 +69,7 @@ _ENTRY_POINTS = (
     event_versions.event_scd2_apply_batch,
     event_versions.event_scd2_history,
     event_versions.event_as_of_snapshot,
+    headquarters.company_headquarters_history,
     prices.price_latest_version,
     stock_fact.fact_stock_load,
     stock_fact.fact_stock_incremental_append,
@@ -88,6 +94,7 @@ _ENTRY_POINTS = (
     profiles.top_revenue_growth,
     profiles.company_identity_groups,
     market.peak_trading_volume,
+    market.trading_calendar_activity,
     market.sector_monthly_performance,
     market.event_impact_by_sector_quarter,
     market.hierarchy_volume_rollup,
@@ -103,6 +110,7 @@ _ENTRY_POINTS = (
     home_areas.fact_unemployment_ranking,
     home_areas.growth_by_unemployment_bucket,
     home_areas.sector_unemployment_extremes,
+    home_areas.growth_unemployment_correlation,
     home_areas.event_local_unemployment,
     unemployment.area_unemployment_trend,
     unemployment.market_vs_unemployment_monthly,

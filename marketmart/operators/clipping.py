@@ -2,77 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.functions.numbers import varies
 from marketmart.operators.joins import lookup, matched, unmatched
+from marketmart.session import side_by_side
 from marketmart.sources.scratch import materialize
 
 
-def sigma_clip(
+def clipping_limits(
     rows: DataFrame,
     key: str,
     value: str,
     deviations: float,
     passes: int,
-    rows_per_task: int = 250_000,
+    array_limit: int = 100_000,
 ) -> DataFrame:
-    """Add ``kept``, which is false for the rows that up to ``passes`` passes remove.
+    """Per key, the limits ``low`` and ``high`` between which its values survive clipping.
 
-    A pass removes all rows more than ``deviations`` sample standard deviations from the mean of
-    their group's remaining rows. Key and value must not be null.
+    A pass removes all values more than ``deviations`` sample standard deviations from the mean of
+    those that remain. Clipping ends when a pass removes nothing, or after ``passes`` passes. Key
+    and value must not be null.
 
-    A group of up to ``rows_per_task`` rows is shuffled once and goes through all passes in one
-    task. A larger group's rows stay spread out, and each pass aggregates over them.
+    A group of up to ``array_limit`` values is shuffled once and goes through all passes as one
+    array. A larger group stays spread over tasks, and each pass is an aggregation over them.
     """
-    large = materialize(rows.groupBy(key).count().where(F.col("count") > rows_per_task))
+    if passes < 1 or deviations < 1:
+        raise ValueError("clipping needs at least one pass and at least one deviation")
+    values = rows.select(key, F.col(value).alias("value"))
+    large = materialize(values.groupBy(key).count().where(F.col("count") > array_limit))
     if large.isEmpty():
-        return _clip_in_tasks(rows, key, value, deviations, passes)
-    small_groups = _clip_in_tasks(unmatched(rows, large, [key]), key, value, deviations, passes)
-    spread = materialize(matched(rows, large, [key]))
-    return small_groups.unionByName(_clip_across_tasks(spread, key, value, deviations, passes))
-
-
-def _limits(value: Column, deviations: float, scope: Callable[[Column], Column]) -> Column:
-    """The lowest and highest value that one pass keeps; ``scope`` places the aggregates."""
-    lowest, highest = scope(F.min(value)), scope(F.max(value))
-    mean = scope(F.avg(value))
-    # Equal values have no deviation, although their computed mean may differ from them.
-    reach = F.when(lowest < highest, deviations * scope(F.stddev_samp(value)))
-    return F.struct(
-        F.greatest(lowest, mean - reach).alias("low"),
-        F.least(highest, mean + reach).alias("high"),
-        F.coalesce((mean - reach > lowest) | (mean + reach < highest), F.lit(False)).alias("cuts"),
+        return _clip_arrays(values, key, deviations, passes)
+    of_small, of_large = side_by_side(
+        rows.sparkSession,
+        lambda: _clip_arrays(unmatched(values, large, [key]), key, deviations, passes),
+        lambda: _clip_across_tasks(matched(values, large, [key]), key, deviations, passes),
     )
+    return of_small.unionByName(of_large)
 
 
-def _within_limits(value: Column) -> Column:
-    return value.between(F.col("_limits.low"), F.col("_limits.high"))
+def _clip_arrays(values: DataFrame, key: str, deviations: float, passes: int) -> DataFrame:
+    def one_pass(state: Column, _: Column) -> Column:
+        kept, n = state["kept"], F.size(state["kept"])
 
+        # Each sum is handed on through a finishing function, which computes it once per pass.
+        def clip_about_mean(total: Column) -> Column:
+            def square(x: Column) -> Column:
+                return (x - total / n) * (x - total / n)
 
-def _clip_in_tasks(
-    rows: DataFrame, key: str, value: str, deviations: float, passes: int
-) -> DataFrame:
-    remaining, group = F.col("_remaining"), Window.partitionBy(key)
-    limits = _limits(remaining, deviations, lambda aggregate: aggregate.over(group))
-    survivors = F.when(_within_limits(remaining), remaining)
-    clipped = rows.withColumn("_remaining", F.col(value))
-    for _ in range(passes):
-        clipped = clipped.withColumn("_limits", limits).withColumn("_remaining", survivors)
-    return clipped.select(*rows.columns, remaining.isNotNull().alias("kept"))
+            def survivors(squares: Column) -> Column:
+                return F.filter(kept, lambda x: square(x) * (n - 1) <= deviations**2 * squares)
 
+            return F.aggregate(kept, F.lit(0.0), lambda squares, x: squares + square(x), survivors)
 
-def _clip_across_tasks(
-    rows: DataFrame, key: str, value: str, deviations: float, passes: int
-) -> DataFrame:
-    limits = _limits(F.when(F.col("kept"), F.col(value)), deviations, lambda aggregate: aggregate)
-    kept = F.coalesce(_within_limits(F.col(value)), F.lit(False)).alias("kept")
-    clipped = rows.withColumn("kept", F.lit(True))
+        clipped = F.aggregate(kept, F.lit(0.0), lambda total, x: total + x, clip_about_mean)
+        next_state = F.struct(clipped.alias("kept"), n.alias("size_before"))
+        return F.when(n == state["size_before"], state).otherwise(next_state)
+
+    start = F.struct("kept", F.lit(0).alias("size_before"))
+    end = F.aggregate(F.sequence(F.lit(1), F.lit(passes)), start, one_pass)
+    return materialize(
+        values.groupBy(key)
+        .agg(F.collect_list("value").alias("kept"))
+        .withColumn("kept", end["kept"])
+        .select(key, F.array_min("kept").alias("low"), F.array_max("kept").alias("high"))
+    )
+
+
+def _clip_across_tasks(values: DataFrame, key: str, deviations: float, passes: int) -> DataFrame:
+    # Equal values have no reach, since their computed mean may differ from them by noise.
+    reach = F.when(varies("value"), deviations * F.stddev_samp("value"))
+    low = F.greatest(F.min("value"), F.avg("value") - reach)
+    high = F.least(F.max("value"), F.avg("value") + reach)
+    cuts = (low > F.min("value")) | (high < F.max("value"))
+    narrowed = [low.alias("low"), high.alias("high"), cuts.alias("cuts")]
+    within = F.col("value").between(F.col("low"), F.col("high"))
+
+    remaining = values = materialize(values)
     for _ in range(passes):
-        narrowed = materialize(clipped.groupBy(key).agg(limits.alias("_limits")))
-        if narrowed.where("_limits.cuts").isEmpty():
+        limits = materialize(remaining.groupBy(key).agg(*narrowed))
+        if limits.where("cuts").isEmpty():
             break
-        clipped = lookup(rows, narrowed, [key]).select(*rows.columns, kept)
-    return clipped
+        remaining = lookup(values, limits, [key], "inner").where(within)
+    return limits.drop("cuts")

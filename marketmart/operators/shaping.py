@@ -19,17 +19,16 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """
     present = dict(rows.dtypes)
 
-    def coerce(name: str, data_type: str) -> Column | str:
-        if present.get(name) == data_type:
-            return name
-        value = F.col(name) if name in present else F.lit(None)
-        if data_type.startswith("decimal"):
-            return value.try_cast(data_type).alias(name)
+    def coerce(name: str, data_type: str) -> str:
+        value = f"`{name}`" if name in present else "NULL"
         if data_type in _INTEGER_TYPES and present.get(name, "").startswith(_FRACTIONAL_TYPES):
-            value = F.round(value)
-        return value.cast(data_type).alias(name)
+            value = f"round({value})"
+        cast = "try_cast" if data_type.startswith("decimal") else "cast"
+        return f"{cast}({value} AS {data_type}) AS `{name}`"
 
-    return rows.select(*[coerce(name, data_type) for name, data_type in columns.items()])
+    if list(present.items()) == list(columns.items()):
+        return rows
+    return rows.selectExpr(*[coerce(name, data_type) for name, data_type in columns.items()])
 
 
 def add_columns(rows: DataFrame, columns: Mapping[str, str], **defaults: object) -> DataFrame:

@@ -95,8 +95,9 @@ class Versioning:
         """Turn every change that its keys ever had into their versions.
 
         Changes take effect in the order of ``sequence``, nulls first, each on its ``valid_from``.
-        One that repeats its predecessor is dropped. A change keeps its id if it has one and gets
-        one from ``next_id`` on if not, perhaps with gaps. Keys must not be null.
+        One that repeats its predecessor is dropped, unless it is a version from outside the feed,
+        whose sequence ends in null. A change keeps its id if it has one and gets one from
+        ``next_id`` on if not, perhaps with gaps. Keys must not be null.
 
         Neighbours are found by number in one distributed sort. A window per key would put the
         whole history of a much-changed key into one task.
@@ -106,7 +107,7 @@ class Versioning:
         state = F.struct(*self.keys, *self.tracked)
         before = ordered.select((F.col("_change") + 1).alias("_change"), state.alias("_before"))
         effective = ordered.join(before, "_change", "left").where(
-            ~state.eqNullSafe(F.col("_before"))
+            ~state.eqNullSafe(F.col("_before")) | F.col(sequence[-1]).isNull()
         )
 
         versions = number_rows(effective.drop("_before"), "_version", ["_change"], next_id)

@@ -83,13 +83,16 @@ def load_feed(change: Change, feed: Feed, records: DataFrame) -> None:
     )
 
 
-def _ingest(feed: Feed, staging: Staging, warehouse: Warehouse, csv_dir: str | None) -> DataFrame:
+def delivered_records(staging: Staging, feed: Feed, csv_dir: str | None) -> DataFrame:
+    """A feed's records from the CSV files in ``csv_dir``, or else from the landing table."""
     if csv_dir:
-        records = csv_records(staging.spark, csv_dir, feed)
-    else:
-        records = landed_records(staging.raw(LANDING_RECORDS).where(F.col("feed") == feed.name))
+        return csv_records(staging.spark, csv_dir, feed)
+    return landed_records(staging.raw(LANDING_RECORDS).where(F.col("feed") == feed.name))
+
+
+def _ingest(feed: Feed, staging: Staging, warehouse: Warehouse, csv_dir: str | None) -> DataFrame:
     with warehouse.change() as change:
-        load_feed(change, feed, records)
+        load_feed(change, feed, delivered_records(staging, feed, csv_dir))
     return change.read(feed.table).drop("file_name")
 
 
@@ -127,20 +130,32 @@ def ingest_labor_files(
     return _ingest(LABOR_FEED, staging, warehouse, csv_dir)
 
 
-def delivery_report(landing_records: DataFrame) -> DataFrame:
-    """``file_summaries`` for a landing table. A feed that is not declared accepts nothing."""
+def screened_records(landing_records: DataFrame) -> DataFrame:
+    """Every landed record with its ``outcome`` and ``reason``. An unknown feed accepts nothing."""
     records, name = landed_records(landing_records), F.col("feed")
     parts = [parse_records(records.where(name == feed.name), feed) for feed in FEEDS]
     undeclared = records.where(~name.isin(*[feed.name for feed in FEEDS]))
     parts.append(with_outcome(undeclared.withColumn("reason", F.lit("unknown_feed"))))
-    return file_summaries(union_all(parts))
+    return union_all([part.select(*landing_records.columns, "outcome", "reason") for part in parts])
 
 
 def ingest_file_report(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Log how many of each delivered file's records are accepted, rejected and skipped."""
-    report = delivery_report(Staging(spark, input_dir).raw(LANDING_RECORDS))
+    report = file_summaries(screened_records(Staging(spark, input_dir).raw(LANDING_RECORDS)))
     with Warehouse(spark, warehouse_dir).change() as change:
         change.upsert(LOAD_LOG, materialize(report), ["feed", "file_name"])
     return change.read(LOAD_LOG).select("feed", "file_name", "data_records", *_OUTCOMES)
+
+
+def ingest_rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each feed's rejected records by reason, to tell its supplier what to mend."""
+    return (
+        screened_records(Staging(spark, input_dir).raw(LANDING_RECORDS))
+        .groupBy("feed", "reason", "file_name")
+        .agg(F.count_if(F.col("outcome") == "rejected").alias("records"))
+        .where(F.col("records") > 0)
+        .groupBy("feed", "reason")
+        .agg(F.sum("records").alias("rejected"), F.count("*").alias("file_count"))
+    )

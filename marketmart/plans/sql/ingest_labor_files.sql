@@ -1,5 +1 @@
-SELECT
-    field[1] AS fips_code, field[2] AS state_area, bare[3]::DATE AS report_date,
-    bare[4]::INT AS population, bare[5]::INT AS labor_force, bare[6]::INT AS employment,
-    bare[7]::INT AS unemployment, bare[8]::DOUBLE AS unemployment_rate
-FROM accepted_records WHERE feed = 'labor'
+SELECT * FROM delivered_labor

@@ -1,4 +1 @@
-SELECT
-    field[2] AS symbol, bare[1]::DATE AS trade_date, bare[6]::DOUBLE AS open_price,
-    bare[3]::DOUBLE AS close_price, bare[7]::BIGINT AS volume
-FROM accepted_records WHERE feed = 'prices'
+SELECT * FROM delivered_prices

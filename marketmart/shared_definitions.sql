@@ -161,13 +161,6 @@ event_history AS (
         PARTITION BY symbol, trade_date ORDER BY issued_at NULLS FIRST, correction_id
     )
 ),
-latest_facts AS (
-    SELECT * FROM facts
-    QUALIFY row_number() OVER (
-        PARTITION BY symbol, trade_date
-        ORDER BY received_at DESC, volume DESC, close_price DESC, open_price DESC
-    ) = 1
-),
 moved_companies AS (
     SELECT company_id, symbol, if(move_id IS NULL, city, new_city) AS headquarters, move_id
     FROM company_rows LEFT JOIN (
@@ -207,30 +200,51 @@ feed_layouts(feed, kinds) AS (
         ('prices', ['date', 'text', 'double', 'text', 'text', 'double', 'bigint']),
         ('labor', ['text', 'text', 'date', 'count', 'count', 'count', 'count', 'double'])
 ),
+record_pieces AS (
+    SELECT
+        *, regexp_extract_all(record_text || ',', '("([^"]|"")*"|[^",\r\n]*),') AS pieces,
+        CASE
+            WHEN kinds IS NULL THEN 'unknown_feed'
+            WHEN array_to_string(pieces, '') <> record_text || ',' THEN 'broken_quoting'
+            WHEN len(pieces) <> len(kinds) THEN 'field_count'
+        END AS damage
+    FROM landing_records LEFT JOIN feed_layouts USING (feed)
+    WHERE record_no > 0 AND record_text <> ''
+),
 record_fields AS (
     SELECT
         record_id, feed, position, kinds[position] AS kind, pieces[position][:-2] AS piece,
         nullif(if(starts_with(piece, '"'), replace(piece[2:-2], '""', '"'), piece), '') AS text,
-        nullif(if(kind = 'count', replace(trim(text, ' '), ',', ''), trim(text, ' ')), '') AS bare
+        nullif(if(kind = 'count', replace(trim(text, ' '), ',', ''), trim(text, ' ')), '') AS bare,
+        bare IS NULL OR CASE kind
+            WHEN 'text' THEN true
+            WHEN 'double' THEN regexp_full_match(bare, '-?\d+(\.\d+)?')
+            WHEN 'bigint' THEN regexp_full_match(bare, '-?\d+')
+                AND TRY_CAST(bare AS BIGINT) IS NOT NULL
+            WHEN 'date' THEN regexp_full_match(bare, '\d{4}-\d{1,2}-\d{1,2}')
+                AND bare >= '0001' AND TRY_CAST(bare AS DATE) IS NOT NULL
+            ELSE regexp_full_match(bare, '-?\d+') AND TRY_CAST(bare AS INT) IS NOT NULL
+        END AS is_valid
     FROM (
         SELECT *, unnest(range(1, len(kinds) + 1)) AS position
-        FROM (
-            SELECT *, regexp_extract_all(record_text || ',', '("([^"]|"")*"|[^",\r\n]*),') AS pieces
-            FROM landing_records JOIN feed_layouts USING (feed) WHERE record_no > 0
-        )
-        WHERE len(pieces) = len(kinds) AND array_to_string(pieces, '') = record_text || ','
+        FROM record_pieces WHERE damage IS NULL
     )
 ),
 accepted_records AS MATERIALIZED (
     SELECT
         record_id, feed, list(text ORDER BY position) AS field, list(bare ORDER BY position) AS bare
-    FROM record_fields GROUP BY record_id, feed
-    HAVING bool_and(bare IS NULL OR CASE kind
-        WHEN 'text' THEN true
-        WHEN 'double' THEN regexp_full_match(bare, '-?\d+(\.\d+)?')
-        WHEN 'bigint' THEN regexp_full_match(bare, '-?\d+') AND TRY_CAST(bare AS BIGINT) IS NOT NULL
-        WHEN 'date' THEN regexp_full_match(bare, '\d{4}-\d{1,2}-\d{1,2}')
-            AND bare >= '0001' AND TRY_CAST(bare AS DATE) IS NOT NULL
-        ELSE regexp_full_match(bare, '-?\d+') AND TRY_CAST(bare AS INT) IS NOT NULL
-    END)
+    FROM record_fields GROUP BY record_id, feed HAVING bool_and(is_valid)
+),
+delivered_prices AS MATERIALIZED (
+    SELECT
+        field[2] AS symbol, bare[1]::DATE AS trade_date, bare[6]::DOUBLE AS open_price,
+        bare[3]::DOUBLE AS close_price, bare[7]::BIGINT AS volume
+    FROM accepted_records WHERE feed = 'prices'
+),
+delivered_labor AS MATERIALIZED (
+    SELECT
+        field[1] AS fips_code, field[2] AS state_area, bare[3]::DATE AS report_date,
+        bare[4]::INT AS population, bare[5]::INT AS labor_force, bare[6]::INT AS employment,
+        bare[7]::INT AS unemployment, bare[8]::DOUBLE AS unemployment_rate
+    FROM accepted_records WHERE feed = 'labor'
 )

@@ -103,8 +103,8 @@ FEEDS = (COMPANY_FEED, PRICE_FEED, LABOR_FEED)
 
 def landed_records(landing_records: DataFrame) -> DataFrame:
     """Records from a table with one row per record, where ``record_no`` 0 is a file's header."""
-    return landing_records.where(F.col("record_no") >= 0).withColumns(
-        {"is_header": F.col("record_no") == 0, "fields": split_record(F.col("record_text"))}
+    return landing_records.withColumns(
+        {"is_header": F.col("record_no") <= 0, "fields": split_record(F.col("record_text"))}
     )
 
 

@@ -39,7 +39,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage.
 
-    They are kept as Parquet, so that later passes read only the columns they need.
+    They are kept as Parquet, so that later passes read only the columns they need, and a join is
+    planned with their real size instead of a guess.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")

@@ -60,9 +60,10 @@ class Snapshot:
         if not paths:
             return literal_rows(self.spark, columns, [])
         folder = f"{self.root}/{table.name}"
-        fields = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+        quoted = {f"`{name}`": data_type for name, data_type in columns.items()}
+        fields = ", ".join(map(" ".join, quoted.items()))
         reader = self.spark.read.schema(f"{fields}, write string").option("basePath", folder)
-        return reader.parquet(*[f"{folder}/{path}" for path in paths]).select(*columns)
+        return reader.parquet(*[f"{folder}/{path}" for path in paths]).selectExpr(*quoted)
 
 
 class Change(Snapshot):
@@ -205,6 +206,11 @@ class Warehouse:
         snapshot = self.snapshot()
         return snapshot.read(table) if snapshot.has(table) else self.store(table, build)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have fragmented into evenly sized files."""
+        with self.change() as change:
+            change.rewrite(table, lambda rows: rows.hint("rebalance", *table.partition_by))
+
     def publish_views(self) -> None:
         """Make every stored table, as it is now, a view of this session under its own name."""
         snapshot = self.snapshot()
