@@ -25,10 +25,12 @@ def number_rows(
     of all earlier ranges. Rows that tie take consecutive numbers, so the same rows always get the
     same numbers if ``order_by`` tells all different rows apart.
     """
-    # The origin lets a huge run of ties span ranges. Unlike a random salt, a retry repeats it.
+    # The partition of origin lets a huge run of ties span ranges, and unlike a random salt it is
+    # the same on a retry. The position is shuffled along, or copies would compress to nothing and
+    # adaptive execution would merge their ranges again.
     placed = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
+        rows.withColumn("_origin", F.monotonically_increasing_id())
+        .repartitionByRange(*order_by, F.shiftright("_origin", _POSITION_BITS))
         .drop("_origin")
         .sortWithinPartitions(*order_by)
         .withColumn("_place", F.monotonically_increasing_id())

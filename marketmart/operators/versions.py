@@ -127,5 +127,5 @@ class Versioning:
                     "version_no": (F.col("_version") - F.col("_first") + 1).cast("int"),
                 }
             )
-            .drop("_change", "_version", "_first")
+            .select(*changes.columns, "valid_to", "is_current", "version_no")
         )

@@ -115,7 +115,9 @@ def csv_records(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     other. Only Spark's own CSV reader can find the records of a ``multi_line`` feed. It takes one
     task per file, and a quote that is never closed takes the next lines into quarantine with it.
     """
-    file_name = F.col("_metadata.file_name").alias("file_name")
+    # Spark gives the name as part of a URI, in which a plus sign is no space.
+    uri_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    file_name = F.url_decode(uri_name).alias("file_name")
     fields = split_record(F.col("record_text"))
     headers = (
         spark.read.text(folder)

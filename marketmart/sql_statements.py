@@ -11,10 +11,15 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def load(folder: Path = _PACKAGE) -> dict[str, str]:
-    """The statements under ``folder`` by job name, each with the shared definitions in front."""
+def with_definitions(query: str) -> str:
+    """A complete statement from a query that may use the shared definitions."""
     shared = (_PACKAGE / "shared_definitions.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{query})"
+
+
+def load(folder: Path = _PACKAGE) -> dict[str, str]:
+    """The complete statements under ``folder``, by job name."""
     return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_definitions(path.read_text(encoding="utf-8"))
         for path in sorted(folder.glob("*/sql/*.sql"))
     }

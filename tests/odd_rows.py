@@ -39,7 +39,7 @@ def _figures(exchange_name, market_cap, revenue_growth, fulltime_employees=None)
     }
 
 
-_ASH = company("AAA", "Ash Inc.", "Technology", "Chips", "Ohio", **_figures("NYQ", 10**12, 1.005, 7))
+_ASH = company("AAA", "Ash Inc.", "Technology", "Chips", "Ohio") | _figures("NYQ", 10**12, 1.005, 7)
 
 COMPANIES = [
     _ASH,

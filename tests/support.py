@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketmart.sources import staging
+from marketmart.sources.tables import Table
+from marketmart.sources.warehouse import Snapshot
 
 STAGING_TABLES = (
     staging.COMPANIES,
@@ -41,7 +43,7 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def write_table(path: Path, table, rows: Sequence[Mapping | tuple]) -> None:
+def write_table(path: Path, table: Table, rows: Sequence[Mapping | tuple]) -> None:
     """Write rows of a staging table, given as tuples or as mappings that may leave out nulls."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
     named = [dict(zip(table.columns, row)) if isinstance(row, tuple) else row for row in rows]
@@ -93,6 +95,14 @@ def _nearly_equal(ours: tuple, theirs: tuple) -> bool:
     )
 
 
+def assert_same_tables(actual: Snapshot, expected: Snapshot) -> None:
+    """Assert that two snapshots hold the same tables with the same rows."""
+    assert actual.manifest.keys() == expected.manifest.keys()
+    for name in expected.manifest:
+        table = Table(name, {})
+        assert_rows(actual.read(table), rows_of(expected.read(table)))
+
+
 def run_sql(statement: str, input_dir: str) -> duckdb.DuckDBPyConnection:
     """Run a DuckDB statement with the staging tables as views."""
     connection = duckdb.connect()
