@@ -6,6 +6,8 @@ per day, so none can outgrow the calendar.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -138,8 +140,8 @@ def volume_spikes(fact: DataFrame, baseline_days: int, factor: int) -> DataFrame
         }
     )
     total = F.col("baseline_total")
-    # Multiplied out, the comparison stays in integers and so is exact.
-    spikes = (total > 0) & (F.col("day_volume") * baseline_days > total * factor)
+    # Multiplied out in decimals, the comparison is exact and cannot overflow.
+    spikes = (total > 0) & (F.col("day_volume") * Decimal(baseline_days) > total * Decimal(factor))
     return compared.where((F.col("day_no") > baseline_days) & spikes).select(
         *SYMBOL_DAY, "day_volume", (total / baseline_days).alias("baseline_volume"), "largest_move"
     )

@@ -26,13 +26,14 @@ def lookup(
     feeds an aggregation on the same key shares one. So the key's hash is joined on as well. That
     changes no result, but it gives the join a partitioning of its own.
     """
-    types = dict(rows.dtypes)
+    types, equals = dict(rows.dtypes), "<=>" if match_nulls else "="
     renamed = {key: f"_lookup_{key}" for key in on}
-    pairs = [(F.col(key), F.col(renamed[key])) for key in on]
-    their_hash = F.xxhash64(*[F.col(renamed[key]).try_cast(types[key]) for key in on])
-    condition = [F.xxhash64(*on) == their_hash]
-    condition += [ours.eqNullSafe(their) if match_nulls else ours == their for ours, their in pairs]
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    ours = ", ".join(f"`{key}`" for key in on)
+    theirs = ", ".join(f"try_cast(`{renamed[key]}` AS {types[key]})" for key in on)
+    tests = [f"xxhash64({ours}) = xxhash64({theirs})"]
+    tests += [f"`{key}` {equals} `{renamed[key]}`" for key in on]
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*renamed.values())
 
 
 def matched(

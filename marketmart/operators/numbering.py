@@ -35,15 +35,14 @@ def number_rows(
         .sortWithinPartitions(*order_by)
         .withColumn("_place", F.monotonically_increasing_id())
     )
-    range_no = F.shiftright("_place", _POSITION_BITS).cast("int")
-    position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
-    number = _rows_in_earlier_ranges(placed, range_no) + position + start
-    return placed.select(number.alias(name), *rows.columns)
+    number = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1) + start
+    if len(placed.inputFiles()) > 1:
+        number += _rows_in_earlier_ranges(placed)
+    return placed.select(number.alias(name), "*").drop("_place")
 
 
-def _rows_in_earlier_ranges(placed: DataFrame, range_no: Column) -> Column:
-    if len(placed.inputFiles()) == 1:
-        return F.lit(0)
+def _rows_in_earlier_ranges(placed: DataFrame) -> Column:
+    range_no = F.shiftright("_place", _POSITION_BITS).cast("int")
     # One count per shuffle partition, however many rows there are.
     sizes = dict(placed.groupBy(range_no).count().collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))

@@ -60,10 +60,10 @@ class Snapshot:
         if not paths:
             return literal_rows(self.spark, columns, [])
         folder = f"{self.root}/{table.name}"
-        quoted = {f"`{name}`": data_type for name, data_type in columns.items()}
-        fields = ", ".join(map(" ".join, quoted.items()))
+        fields = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
         reader = self.spark.read.schema(f"{fields}, write string").option("basePath", folder)
-        return reader.parquet(*[f"{folder}/{path}" for path in paths]).selectExpr(*quoted)
+        rows = reader.parquet(*[f"{folder}/{path}" for path in paths])
+        return conform(rows.drop("write"), columns)
 
 
 class Change(Snapshot):
@@ -211,11 +211,20 @@ class Warehouse:
         with self.change() as change:
             change.rewrite(table, lambda rows: rows.hint("rebalance", *table.partition_by))
 
-    def publish_views(self) -> None:
-        """Make every stored table, as it is now, a view of this session under its own name."""
+    def publish_views(self, database: str | None = None) -> None:
+        """Make every stored table, as it is now, a view under its own name.
+
+        The views last as long as the session, or are kept in ``database`` if one is named.
+        """
         snapshot = self.snapshot()
         for name, entry in snapshot.manifest.items():
-            snapshot.read(Table(name, entry["columns"])).createOrReplaceTempView(name)
+            rows = snapshot.read(Table(name, entry["columns"]))
+            if database is None:
+                rows.createOrReplaceTempView(name)
+            else:
+                paths = entry["paths"] if rows.inputFiles() else []
+                query = _view_query(f"{self.root}/{name}", paths, entry["columns"])
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {query}")
 
     def _publish(self, start: dict[str, dict], change: Change) -> None:
         written = _altered(start, change.manifest)
@@ -238,6 +247,15 @@ def _altered(before: dict[str, dict], after: dict[str, dict]) -> dict[str, dict]
     return {name: entry for name, entry in after.items() if before.get(name) != entry}
 
 
+def _view_query(folder: str, paths: Sequence[str], columns: dict[str, str]) -> str:
+    values = {name: f"`{name}`" if paths else "NULL" for name in columns}
+    typed = ", ".join(f"cast({values[name]} AS {columns[name]}) AS `{name}`" for name in columns)
+    if not paths:
+        return f"SELECT {typed} LIMIT 0"
+    source = f"parquet.`{folder}/{{{','.join(paths)}}}` WITH (basePath = '{folder}')"
+    return f"SELECT {typed} FROM {source}"
+
+
 def _relative(file_path: str) -> str:
     return file_path[file_path.rindex("/write=") + 1 :]
 

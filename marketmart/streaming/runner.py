@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -13,11 +14,11 @@ from marketmart.sources.staging import Staging
 from marketmart.sources.tables import Table
 from marketmart.sources.warehouse import Change, Warehouse
 
-# A backlog is worked off in at least this many batches, of at most this many files.
-MIN_BATCHES = 3
+# A backlog is worked off in this many batches, or in more if they would have too many files.
+BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
-_ROWS_PER_PIECE = 200_000
+_ROWS_PER_PIECE = 50_000
 
 
 def file_stream(
@@ -36,7 +37,7 @@ def arrivals(staging: Staging, table: Table, warehouse: Warehouse) -> DataFrame:
     if not files.is_folder(staging.spark, folder):
         folder = _pieces(staging.raw(table), f"{warehouse.root}/_streams/{table.name}")
     backlog = len(staging.spark.read.format("binaryFile").load(folder).inputFiles())
-    files_per_batch = min(max(backlog // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(backlog / BATCHES), MAX_FILES_PER_BATCH) or 1
     return file_stream(staging.spark, folder, table, files_per_batch)
 
 
@@ -45,8 +46,8 @@ def _pieces(rows: DataFrame, prefix: str) -> str:
     spark, note = rows.sparkSession, f"{prefix}.json"
     if not files.exists(spark, note):
         suffix = uuid.uuid4().hex
-        per_batch = rows.count() // (MIN_BATCHES * _ROWS_PER_PIECE) + 1
-        rows.repartition(MIN_BATCHES * per_batch).write.parquet(f"{prefix}-{suffix}")
+        piece_rows = min(math.ceil(rows.count() / BATCHES), _ROWS_PER_PIECE)
+        rows.write.option("maxRecordsPerFile", piece_rows).parquet(f"{prefix}-{suffix}")
         files.create_record(spark, note, {"suffix": suffix})
     return f"{prefix}-{files.read_record(spark, note)['suffix']}"
 

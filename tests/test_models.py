@@ -222,3 +222,17 @@ def test_with_nothing_to_tell_apart_the_only_sector_is_proposed(spark, tmp_path,
     folder = write_staging(tmp_path, companies=profiles)
     result = sector_classifier.sector_from_summary_classifier(spark, folder)
     assert rows_of(result, "predicted_sector") == [(proposed,)] * 9
+
+
+def test_a_blank_sector_is_a_sector_and_a_summary_needs_no_words(spark, tmp_path):
+    texts = {"  ": "sells nothing", "Fuels": "drills wells", None: "1984"}
+    profiles = [
+        company(f"S{number}", sector=sector, long_business_summary=text)
+        for number in range(9)
+        for sector, text in texts.items()
+    ]
+    folder = write_staging(tmp_path, companies=profiles)
+    result = sector_classifier.sector_from_summary_classifier(spark, folder)
+    proposed = dict(rows_of(result, "stated_sector", "predicted_sector"))
+    assert proposed.pop(None) in ("", "FUELS")
+    assert proposed == {"": "", "FUELS": "FUELS"}

@@ -11,6 +11,7 @@ from marketmart.jobs import JOBS
 from marketmart.operators.grouping import top_per_group
 from marketmart.operators.joins import lookup, many_to_many
 from marketmart.operators.numbering import number_rows
+from marketmart.operators.versions import Versioning
 from marketmart.sources.staging import Staging
 from marketmart.sources.tables import FACT_STOCK
 from tests.support import executed_plan, settings
@@ -58,6 +59,13 @@ def test_a_lookup_is_split_also_before_an_aggregation_on_its_key(skewed):
     assert "skew=true" in executed_plan(joined.groupBy("k").agg(F.max("v"), F.max("count")))
 
 
+def test_a_key_with_many_versions_is_split_when_a_batch_closes_them(skewed):
+    versioning, day = Versioning("id", ("k",), ("v",)), dt.date(2024, 1, 1)
+    changes = skewed.groupBy("k").agg(F.max("v").alias("v"))
+    applied = versioning.apply(versioning.begin(skewed, day), changes, day, next_id=1)
+    assert largest_share(applied) < 0.1
+
+
 def test_numbering_spreads_identical_rows_over_tasks(skewed):
     numbered = number_rows(skewed.select("k"), "id", ["k"])
     assert largest_share(numbered, by=F.input_file_name()) < 0.1

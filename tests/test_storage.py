@@ -113,6 +113,17 @@ def test_an_added_column_survives_appends_and_compaction(spark, stored):
     assert stored.snapshot().mark(MEMBERS, "last_batch") == 7
 
 
+def test_views_in_a_database_serve_other_sessions(spark, stored):
+    with stored.change() as change:
+        change.upsert(MEMBERS, members(spark, [(2, "B", 2021)]), ["id"])
+        change.clear(OTHERS)
+    spark.sql("CREATE DATABASE published")
+    stored.publish_views("published")
+    other = spark.newSession()
+    assert_rows(other.table("published.members"), [ROWS[0], (2, "B", 2021), ROWS[2]])
+    assert other.table("published.others").dtypes == list(COLUMNS.items())
+
+
 def test_a_block_removes_its_own_intermediates_and_no_others(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = scratch.materialize(spark.range(3))

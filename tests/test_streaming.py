@@ -70,7 +70,7 @@ def test_a_batch_that_fails_halfway_is_stored_once_after_the_restart(spark, odd_
 
     stream = runner.arrivals(Staging(spark, odd_dir), STOCK_PRICES, warehouse)
     runner.apply_batches(stream, warehouse, STOCK_PRICES, store).awaitTermination()
-    assert warehouse.version() == runner.MIN_BATCHES
+    assert warehouse.version() == runner.BATCHES
     assert_rows(warehouse.read(STOCK_PRICES), ODD_ROWS["stock_prices"])
 
 
