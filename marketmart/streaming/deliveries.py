@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.functions.prices import STAGED, risk_level
-from marketmart.operators.joins import lookup, matched
+from marketmart.operators.joins import lookup
+from marketmart.operators.shaping import union_all
 from marketmart.plans.events import described, significant_moves, with_event_names
 from marketmart.plans.prices import fact_rows, identified, load_outcome, with_fact_names
 from marketmart.plans.stock_fact import company_names, with_price_change
@@ -125,12 +126,13 @@ def start_deduplication(
     """
 
     def append(change: Change, batch: DataFrame) -> None:
+        days = materialize(batch.select("trade_date").distinct())
         # Years have four digits, which bounds this list.
-        years = [row[0] for row in batch.select("trade_year").distinct().collect()]
+        years = [row[0] for row in days.select(F.year("trade_date")).distinct().collect()]
         stored = change.read(DISTINCT_PRICES).where(F.col("trade_year").isin(years))
-        seen = matched(stored, batch, ["trade_date"])
-        unseen = lookup(batch.distinct(), seen, batch.columns, "left_anti", match_nulls=True)
-        change.append(DISTINCT_PRICES, unseen)
+        earlier = lookup(stored, days, ["trade_date"], "left_semi").withColumn("seen", F.lit(True))
+        merged = union_all([batch, earlier]).groupBy(batch.columns).agg(F.max("seen").alias("seen"))
+        change.append(DISTINCT_PRICES, merged.where(F.col("seen").isNull()))
 
     prices = identified(with_parsed_date(deliveries, "trade_date"))
     figures = prices.withColumn("trade_year", F.year("trade_date")).select(*DISTINCT_PRICES.columns)

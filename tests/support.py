@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -135,3 +138,25 @@ def executed_plan(result: DataFrame) -> str:
     """Run the query and return its physical plan as adaptive execution left it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def overlapped(check: Callable[..., None]):
+    """Turn a check into a fixture that runs a test's selected cases a few at a time.
+
+    One small Spark job leaves most cores idle. The check's arguments are the test's parameters
+    and session fixtures. The test calls the fixture with its parameters to await its own case.
+    """
+
+    @pytest.fixture(scope="module", name=check.__name__)
+    def outcomes(request):
+        pool, futures = ThreadPoolExecutor(max_workers=5), {}
+        for item in request.session.items:
+            if check.__name__ in item.fixturenames:
+                case = item.callspec.params
+                fixtures = inspect.signature(check).parameters.keys() - case.keys()
+                shared = {name: request.getfixturevalue(name) for name in fixtures}
+                futures[frozenset(case.items())] = pool.submit(check, **case, **shared)
+        yield lambda **case: futures[frozenset(case.items())].result()
+        pool.shutdown(cancel_futures=True)
+
+    return outcomes

@@ -2,37 +2,22 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from marketmart import sql_statements
 from marketmart.jobs import JOBS
-from tests.support import assert_matches_sql, sample_data
+from tests.support import assert_matches_sql, overlapped, sample_data
 
 STATEMENTS = sql_statements.load()
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, empty_dir):
-    """The selected comparisons, running a few at a time, since one small job leaves cores idle."""
-    folders = {"sample": sample_data("sf0.01"), "odd": odd_dir, "empty": empty_dir}
-
-    def compare(name: str, tables: str) -> None:
-        result = JOBS[name](spark.newSession(), folders[tables])
-        assert_matches_sql(result, STATEMENTS[name], folders[tables])
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+@overlapped
+def compare_with_sql(spark, odd_dir, empty_dir, name, tables):
+    folder = {"sample": sample_data("sf0.01"), "odd": odd_dir, "empty": empty_dir}[tables]
+    assert_matches_sql(JOBS[name](spark.newSession(), folder), STATEMENTS[name], folder)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_job_matches_its_statement(compare_with_sql, name, tables):
+    compare_with_sql(name=name, tables=tables)

@@ -16,8 +16,9 @@ from marketmart.plans.unemployment_fact import FACT_ALL_MONTHS, FACT_VIOLATIONS
 from marketmart.quality.integrity import orphan_counts
 from marketmart.sources.staging import Staging
 from marketmart.sources.tables import DIM_COMPANY, DIM_EVENT, FACT_COMPANY_UNEMPLOYMENT, FACT_STOCK
+from marketmart.sources.warehouse import Warehouse
 from tests.odd_rows import correction, price
-from tests.support import assert_rows, assert_same_tables, frame, rows_of, write_staging
+from tests.support import assert_rows, assert_same_tables, frame, overlapped, rows_of, write_staging
 
 JANUARY, JUNE = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
 
@@ -27,6 +28,15 @@ def run(spark, odd_dir, warehouse):
     return lambda name, **options: JOBS[name](spark, odd_dir, warehouse.root, **options)
 
 
+@overlapped
+def run_twice(spark, odd_dir, name):
+    warehouse = Warehouse(spark)
+    JOBS[name](spark, odd_dir, warehouse.root)
+    first = warehouse.snapshot()
+    JOBS[name](spark, odd_dir, warehouse.root)
+    assert_same_tables(warehouse.snapshot(), first)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -46,11 +56,8 @@ def run(spark, odd_dir, warehouse):
         "labor_post_delivery",
     ],
 )
-def test_a_second_run_changes_no_table(run, warehouse, name):
-    run(name)
-    first = warehouse.snapshot()
-    run(name)
-    assert_same_tables(warehouse.snapshot(), first)
+def test_a_second_run_changes_no_table(run_twice, name):
+    run_twice(name=name)
 
 
 @pytest.mark.parametrize(

@@ -11,9 +11,17 @@ from marketmart import sql_statements
 from marketmart.jobs import JOBS
 from marketmart.sources.staging import STOCK_PRICES, Staging
 from marketmart.sources.tables import DIM_EVENT
+from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import deliveries, runner
 from tests.odd_rows import ODD_ROWS, correction, price
-from tests.support import STAGING_TABLES, assert_matches_sql, assert_rows, rows_of, write_table
+from tests.support import (
+    STAGING_TABLES,
+    assert_matches_sql,
+    assert_rows,
+    overlapped,
+    rows_of,
+    write_table,
+)
 
 FEEDS = {
     "stream_price_events": "stock_prices",
@@ -41,17 +49,24 @@ def forget_last_commit(warehouse) -> None:
     (commits / f".{last}.crc").unlink()
 
 
-@pytest.mark.parametrize("name", FEEDS)
-def test_a_stream_resumes_and_survives_a_repeated_batch(spark, odd_dir, warehouse, tmp_path, name):
+@overlapped
+def stop_and_resume(spark, odd_dir, tmp_path_factory, name):
+    folder = tmp_path_factory.mktemp(name)
+    warehouse = Warehouse(spark, folder / "warehouse")
     for table_name, rows in ODD_ROWS.items():
-        arrive(tmp_path, table_name, rows[1::2] if table_name == FEEDS[name] else rows)
-    JOBS[name](spark, tmp_path, warehouse.root)
+        arrive(folder, table_name, rows[1::2] if table_name == FEEDS[name] else rows)
+    JOBS[name](spark, folder, warehouse.root)
     forget_last_commit(warehouse)
-    arrive(tmp_path, FEEDS[name], ODD_ROWS[FEEDS[name]][::2])
-    result = JOBS[name](spark, tmp_path, warehouse.root)
+    arrive(folder, FEEDS[name], ODD_ROWS[FEEDS[name]][::2])
+    result = JOBS[name](spark, folder, warehouse.root)
     assert_matches_sql(result, sql_statements.load()[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_stream_resumes_and_survives_a_repeated_batch(stop_and_resume, name):
+    stop_and_resume(name=name)
+
+
 def test_a_batch_that_fails_halfway_is_stored_once_after_the_restart(spark, odd_dir, warehouse):
     stream = runner.arrivals(Staging(spark, odd_dir), STOCK_PRICES, warehouse)
 
