@@ -54,6 +54,7 @@ def fastest_growing(companies: DataFrame, n: int) -> DataFrame:
     reported = companies.where(F.col("symbol").isNotNull() & growth.isNotNull())
     best = top_per_group(reported, ["symbol"], [growth.desc(), F.asc_nulls_last("long_name")], 1)
     leaders = best.orderBy(growth.desc(), "symbol").limit(n)
+    # Only those n rows are brought together to be numbered.
     in_order = F.sort_array(F.collect_list(F.struct(-growth, "symbol", "long_name", growth)))
     return (
         leaders.agg(in_order.alias("leaders"))

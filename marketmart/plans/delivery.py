@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.operators.joins import matched, unmatched
 from marketmart.plans.ingest import LOADED_FILES, delivered_records, load_feed
-from marketmart.plans.labor import append_reports, state_labor_dimension, stored_locations
-from marketmart.plans.stock_fact import append_load, ensure_stock_fact
+from marketmart.plans.labor import (
+    append_labor_markets,
+    append_locations,
+    state_labor_dimension,
+    stored_locations,
+)
+from marketmart.plans.stock_fact import append_load, ensure_stock_fact, known_companies
 from marketmart.session import side_by_side
 from marketmart.sources.feeds import LABOR_FEED, PRICE_FEED, Feed
 from marketmart.sources.staging import Staging
-from marketmart.sources.tables import DIM_STATE_LABOR, FACT_STOCK, Table
+from marketmart.sources.tables import DIM_LOCATION, DIM_STATE_LABOR, FACT_STOCK, Table
 from marketmart.sources.warehouse import Change, Warehouse
 
-POSTED_FILES = Table("posted_files", {"feed": "string", "file_name": "string"})
 
+def claim_unposted(change: Change, feed: Feed, target: Table) -> DataFrame:
+    """The feed's staged rows that ``target`` has not taken yet, which now count as posted.
 
-def claim_unposted(change: Change, feed: Feed) -> DataFrame:
-    """The feed's staged rows that no table has taken yet. Their files now count as posted."""
+    A target that has been loaded afresh has lost its marks, and so gets all files again.
+    """
+    ledger = Table(f"{target.name}_posted_files", {"file_name": "string"})
+    if not change.mark(target, "has_ledger"):
+        change.clear(ledger)
+        change.set_marks(target, has_ledger=True)
     loaded = change.read(LOADED_FILES).where(F.col("feed") == feed.name)
-    unposted = unmatched(loaded, change.read(POSTED_FILES), list(POSTED_FILES.columns))
-    return matched(change.read(feed.table), change.append(POSTED_FILES, unposted), ["file_name"])
+    claimed = change.append(ledger, unmatched(loaded, change.read(ledger), ["file_name"]))
+    return matched(change.read(feed.table), claimed, ["file_name"])
 
 
 def fact_stock_post_delivery(
@@ -36,7 +48,8 @@ def fact_stock_post_delivery(
     ensure_stock_fact(staging, warehouse)
     with warehouse.change() as change:
         load_feed(change, PRICE_FEED, delivered_records(staging, PRICE_FEED, csv_dir))
-        append_load(change, claim_unposted(change, PRICE_FEED), staging.companies())
+        prices = claim_unposted(change, PRICE_FEED, FACT_STOCK)
+        append_load(change, prices, known_companies(change, staging.companies()))
     return change.read(FACT_STOCK).drop("correction_id", "issued_at", "trade_year")
 
 
@@ -60,5 +73,10 @@ def labor_post_delivery(
     with warehouse.change() as change:
         load_feed(change, LABOR_FEED, delivered_records(staging, LABOR_FEED, csv_dir))
         all_reports = labor.unionByName(change.read(LABOR_FEED.table).drop("file_name"))
-        append_reports(change, claim_unposted(change, LABOR_FEED), all_reports)
+        unposted = partial(claim_unposted, change, LABOR_FEED)
+        side_by_side(
+            spark,
+            lambda: append_locations(change, unposted(DIM_LOCATION)),
+            lambda: append_labor_markets(change, unposted(DIM_STATE_LABOR), all_reports),
+        )
     return change.read(DIM_STATE_LABOR)

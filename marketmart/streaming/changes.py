@@ -6,14 +6,12 @@ Each batch goes through the same step as the batch job, since that step already
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmart.operators.versions import END_OF_TIME
 from marketmart.plans.companies import apply_moves, stored_companies
-from marketmart.plans.event_versions import HISTORY_COLUMNS, replay_history, stored_events
+from marketmart.plans.event_versions import HISTORY_COLUMNS, ensure_events, replay_history
 from marketmart.plans.events import CYCLE_END, CYCLE_LOAD_DATE
 from marketmart.sources.staging import HEADQUARTERS_MOVES, PRICE_CORRECTIONS, Staging
 from marketmart.sources.tables import DIM_COMPANY, DIM_EVENT
@@ -29,14 +27,10 @@ def start_headquarters_moves(
 
 
 def start_event_history(
-    corrections: DataFrame,
-    warehouse: Warehouse,
-    open_end: dt.date = END_OF_TIME,
-    every: str | None = None,
+    corrections: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the version history in the stored event dimension current."""
-    replay = partial(replay_history, open_end=open_end)
-    return apply_batches(corrections, warehouse, DIM_EVENT, replay, every)
+    return apply_batches(corrections, warehouse, DIM_EVENT, replay_history, every)
 
 
 def stream_headquarters_scd1(
@@ -59,7 +53,7 @@ def stream_event_scd2(
 ) -> DataFrame:
     """Version events from a stream of corrections, placing late ones where they belong."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
-    stored_events(staging, warehouse, load_date, open_end)
+    ensure_events(staging, warehouse, load_date, open_end)
     corrections = arrivals(staging, PRICE_CORRECTIONS, warehouse)
-    start_event_history(corrections, warehouse, open_end).awaitTermination()
+    start_event_history(corrections, warehouse).awaitTermination()
     return warehouse.read(DIM_EVENT).select(*HISTORY_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketmart.functions.prices import STAGED, risk_level
 from marketmart.operators.joins import lookup
 from marketmart.operators.shaping import union_all
-from marketmart.plans.events import described, significant_moves, with_event_names
+from marketmart.plans.events import DEFAULT_RULES, EventRules, with_event_names
 from marketmart.plans.prices import fact_rows, identified, load_outcome, with_fact_names
 from marketmart.plans.stock_fact import company_names, with_price_change
 from marketmart.session import side_by_side
@@ -80,15 +80,18 @@ MONTHLY_VOLUME = Table(
 
 
 def start_event_detection(
-    deliveries: DataFrame, warehouse: Warehouse, every: str | None = None
+    deliveries: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    rules: EventRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Append each significant move to ``live_events``."""
-    moves = significant_moves(with_parsed_date(deliveries, "trade_date"))
+    moves = rules.significant_moves(with_parsed_date(deliveries, "trade_date"))
 
-    def append(change: Change, events: DataFrame) -> None:
-        change.append(LIVE_EVENTS, events)
+    def append(change: Change, batch: DataFrame) -> None:
+        change.append(LIVE_EVENTS, rules.describe(with_event_names(batch)))
 
-    return apply_batches(described(with_event_names(moves)), warehouse, LIVE_EVENTS, append, every)
+    return apply_batches(moves, warehouse, LIVE_EVENTS, append, every)
 
 
 def start_fact_append(

@@ -6,6 +6,7 @@ import datetime as dt
 
 from marketmart.plans import ingest
 from marketmart.plans.delivery import fact_stock_post_delivery
+from marketmart.plans.stock_fact import fact_stock_load
 from marketmart.sources.feeds import COMPANY_FEED, LABOR_FEED
 from tests.odd_rows import PRICE_HEADER
 from tests.support import assert_rows, rows_of, settings
@@ -87,3 +88,9 @@ def test_files_staged_earlier_are_still_posted_to_the_fact(spark, odd_dir, wareh
     fact = fact_stock_post_delivery(spark, odd_dir, warehouse.root, folder)
     of_symbol = fact.where("symbol = 'BBB'").select("load_no", "vwap")
     assert_rows(of_symbol, [(1, 2.0), (1, 2.0), (2, 2.0)])
+
+
+def test_a_reloaded_fact_gets_the_earlier_deliveries_again(spark, odd_dir, warehouse):
+    posted = fact_stock_post_delivery(spark, odd_dir, warehouse.root)
+    assert fact_stock_load(spark, odd_dir, warehouse.root).count() < posted.count()
+    assert_rows(fact_stock_post_delivery(spark, odd_dir, warehouse.root), rows_of(posted))

@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 
 from marketmart.jobs import JOBS
+from marketmart.operators.versions import END_OF_TIME
 from marketmart.plans import events
+from marketmart.plans.calendar import today
 from marketmart.plans.event_versions import CORRECTION_LOG, UNUSABLE_CORRECTIONS
 from marketmart.plans.exchanges import EXCHANGE_VIOLATIONS
 from marketmart.plans.labor import LOCATION_VIOLATIONS
@@ -17,7 +19,7 @@ from marketmart.quality.integrity import orphan_counts
 from marketmart.sources.staging import Staging
 from marketmart.sources.tables import DIM_COMPANY, DIM_EVENT, FACT_COMPANY_UNEMPLOYMENT, FACT_STOCK
 from marketmart.sources.warehouse import Warehouse
-from tests.odd_rows import correction, price
+from tests.odd_rows import company, correction, price
 from tests.support import assert_rows, assert_same_tables, frame, overlapped, rows_of, write_staging
 
 JANUARY, JUNE = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
@@ -113,29 +115,47 @@ def test_a_later_batch_cannot_bring_back_an_older_correction(spark, warehouse, t
     assert_rows(versions.select("close_price", "is_current"), [(11.0, False), (13.0, True)])
 
 
-def test_a_manual_revision_expires_one_event_and_adds_another(spark, warehouse, tmp_path):
-    prices = [price(symbol, "2023-01-02", 10.0, 11.0) for symbol in "AB"]
+@pytest.mark.parametrize(("symbol", "version_no"), [("B", 2), ("C", 1)])
+def test_a_manual_revision_expires_one_event_and_adds_another(
+    spark, warehouse, tmp_path, symbol, version_no
+):
+    prices = [price(name, str(JANUARY), 10.0, 11.0) for name in "AB"]
     staging = Staging(spark, write_staging(tmp_path, stock_prices=prices))
-    replacement = frame(spark, "event_name string, event_date date", [("C", JANUARY)])
+    replacement = frame(spark, "event_name string, event_date date", [(symbol, JANUARY)])
     warehouse.store(DIM_EVENT, lambda: events.numbered_events(staging.prices()))
     with warehouse.change() as change:
-        events.start_versioning(change, JANUARY, events.CYCLE_END)
-        events.revise_event(change, 2, replacement, JUNE, events.CYCLE_END)
-    columns = ("event_id", "event_name", "valid_from", "valid_to", "is_current")
+        events.start_versioning(change, JANUARY)
+        events.revise_event(change, 2, replacement, JUNE)
+    columns = ("event_id", "event_name", "version_no", "valid_from", "valid_to", "is_current")
     assert rows_of(warehouse.read(DIM_EVENT), *columns) == [
-        (1, "A", JANUARY, events.CYCLE_END, True),
-        (2, "B", JANUARY, JUNE, False),
-        (3, "C", JUNE, events.CYCLE_END, True),
+        (1, "A", 1, JANUARY, END_OF_TIME, True),
+        (2, "B", 1, JANUARY, JUNE, False),
+        (3, symbol, version_no, JUNE, END_OF_TIME, True),
     ]
 
 
+def test_later_versions_follow_the_rules_that_the_events_were_loaded_with(run):
+    run("dim_event_load", open_end=END_OF_TIME, high=100.0)
+    current = run("event_scd2_apply_batch").where("is_current")
+    assert rows_of(current.select("valid_to").distinct()) == [(END_OF_TIME,)]
+    assert current.where("impact = 'High Impact'").isEmpty()
+
+
+def test_a_later_load_takes_the_prices_of_companies_listed_since(spark, warehouse, tmp_path):
+    prices = [price("NEW", "2023-08-01", 10.0, 11.0, received="2023-08-01")]
+    folder = write_staging(tmp_path, stock_prices=prices, new_listings=[company("NEW", "new co")])
+    JOBS["company_append_listings"](spark, folder, warehouse.root)
+    JOBS["fact_stock_incremental_append"](spark, folder, warehouse.root)
+    assert rows_of(warehouse.read(FACT_STOCK), "long_name", "load_no") == [("New Co", 2)]
+
+
 def test_event_thresholds_are_parameters_and_no_load_date_means_today(run):
-    started = events.today()
+    started = today()
     loaded = run("dim_event_load", load_date=None, significant=0.25, high=1.0)
     tiers = loaded.selectExpr("absolute_change / open_price > 1", "impact").distinct()
     assert_rows(tiers, [(False, "Moderate Impact"), (True, "High Impact")])
     assert loaded.where("absolute_change / open_price <= 0.25").isEmpty()
-    assert started <= loaded.first().valid_from <= events.today()
+    assert started <= loaded.first().valid_from <= today()
 
 
 def test_a_snapshot_can_be_taken_of_any_day(run):
