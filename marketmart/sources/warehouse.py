@@ -107,22 +107,17 @@ class Change(Snapshot):
     def rewrite_keys(self, table: Table, keys: DataFrame, update: Update) -> None:
         """Pass only the files that hold any of ``keys`` through ``update``.
 
-        ``keys`` has some of the table's columns, and here null equals null. ``update`` gets every
-        row of those files, and must return the rows of other keys as they are.
+        ``keys`` has some of the table's columns, and here null equals null. With a partition column
+        among them, other partitions are not even searched. ``update`` gets every row of those
+        files, and must return the rows of other keys as they are.
         """
-        touched: set[str] = set()
-        if paths := self._entry(table)["paths"]:
-            stored = self.read(table)
-            located = stored.select(*keys.columns, "_metadata.file_path")
-            hits = matched(located, keys, keys.columns, match_nulls=True)
-            # One name per file: no more than Spark itself holds to plan a scan of the table.
-            touched = {_relative(row[0]) for row in hits.select("file_path").distinct().collect()}
-            reopened = {_write_folder(path) for path in touched}
-            spared = sorted(set(map(_relative, stored.inputFiles())) - touched)
-            paths = [path for path in paths if _write_folder(path) not in reopened]
-            paths += [path for path in spared if _write_folder(path) in reopened]
-        rows = conform(update(self._scan(table, sorted(touched))), self._entry(table)["columns"])
-        self._set(table, paths=[*paths, self._write(table, rows)])
+        paths = self._entry(table)["paths"]
+        touched, spared = self._files_by_keys(table, keys) if paths else ([], [])
+        reopened = {_write_folder(path) for path in touched}
+        kept = [path for path in paths if _write_folder(path) not in reopened]
+        kept += [path for path in spared if _write_folder(path) in reopened]
+        rows = conform(update(self._scan(table, touched)), self._entry(table)["columns"])
+        self._set(table, paths=[*kept, self._write(table, rows)])
 
     def upsert(self, table: Table, rows: DataFrame, on: Sequence[str]) -> None:
         """Store ``rows`` in place of any rows with the same keys. Here null equals null."""
@@ -137,13 +132,29 @@ class Change(Snapshot):
         self._set(table, marks=self._entry(table)["marks"] | marks)
 
     def next_id(self, table: Table) -> int:
-        """The first surrogate key above all that the table has held."""
-        highest = self.mark(table, "highest_id", 0)
-        if self._entry(table)["paths"]:
-            highest = max(highest, self.read(table).agg(F.max(table.key)).first()[0] or 0)
-            self.set_marks(table, highest_id=highest)
+        """The first surrogate key above all that the table has held. No file is read twice."""
+        highest, paths = self.mark(table, "highest_id", 0), self._entry(table)["paths"]
+        searched = set(self.mark(table, "searched_for_ids", []))
+        if unread := [path for path in paths if _write_folder(path) not in searched]:
+            highest = max(highest, self._scan(table, unread).agg(F.max(table.key)).first()[0] or 0)
+            folders = sorted({_write_folder(path) for path in paths})
+            self.set_marks(table, highest_id=highest, searched_for_ids=folders)
         return highest + 1
 
+    def _files_by_keys(self, table: Table, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The table's files that hold any of ``keys``, and those that hold none.
+
+        Only partition values and file names are collected, as Spark does to plan any scan.
+        """
+        stored = self.read(table)
+        located = stored.select(*keys.columns, "_metadata.file_path")
+        for name in set(table.partition_by) & set(keys.columns):
+            values = [row[0] for row in keys.select(name).distinct().collect()]
+            located = located.where(F.col(name).isin(values) | F.col(name).isNull())
+        hits = matched(located, keys, keys.columns, match_nulls=True).select("file_path").distinct()
+        touched = {_relative(row.file_path) for row in hits.collect()}
+        return sorted(touched), sorted(set(map(_relative, stored.inputFiles())) - touched)
+
     def _entry(self, table: Table) -> dict:
         self.used.add(table.name)
         return super()._entry(table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,9 +12,10 @@ from marketmart.cli import build_parser, main
 from marketmart.jobs import JOBS
 
 
-def test_help_lists_every_job():
-    listing = build_parser().format_help()
-    assert all(name in listing for name in JOBS)
+def test_the_help_and_the_readme_list_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for listing in (build_parser().format_help(), readme):
+        assert [name for name in JOBS if name not in listing] == []
 
 
 def test_options_take_the_types_of_the_job_parameters():

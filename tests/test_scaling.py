@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +76,24 @@ def test_numbering_spreads_identical_rows_over_tasks(skewed):
     assert tuple(summary) == (1, ROWS, ROWS)
 
 
+def test_numbering_survives_the_loss_of_an_executor_halfway(spark, skewed):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    executor = spark.sparkContext._jsc.sc().env()
+    many_ranges = {
+        "spark.sql.shuffle.partitions": 200,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, many_ranges), ThreadPoolExecutor() as pool:
+        numbering = pool.submit(number_rows, skewed.repartition(6, "v").select("k"), "id", ["k"])
+        while not (numbering.done() or any(shared.glob("intermediate-*/_temporary/0/task_*"))):
+            time.sleep(0.01)
+        # Some ranges are written, and the input of all others has to be computed again.
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        assert not numbering.done()
+    keys = sorted(row.k for row in skewed.collect())
+    assert sorted(numbering.result().collect()) == list(enumerate(keys, start=1))
+
+
 def test_a_multiplying_key_is_spread_over_tasks(spark, skewed):
     other = spark.range(20).select(F.lit(0).cast("bigint").alias("k"), "id")
     assert largest_share(many_to_many(skewed, other, ["k"], rows_per_slice=100)) < 0.1

@@ -85,6 +85,17 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, stored):
     assert untouched and untouched < set(result.inputFiles())
 
 
+def test_a_keyed_change_opens_neither_other_partitions_nor_files_searched_before(spark, stored):
+    with stored.change() as change:
+        change.next_id(MEMBERS)
+    (old_file,) = Path(stored.root).glob("members/*/year=2020/*.parquet")
+    old_file.write_text("damaged on purpose, so that opening it fails the test")
+    with stored.change() as change:
+        change.upsert(MEMBERS, members(spark, [(2, "B", 2021), (9, "i", 2021)]), ["id", "year"])
+        assert change.next_id(MEMBERS) == 10
+    assert_rows(stored.read(MEMBERS).where("year = 2021"), [(2, "B", 2021), (9, "i", 2021)])
+
+
 def test_insert_if_absent_continues_the_ids_and_can_be_rerun(spark, stored):
     offered = frame(spark, "name string", [("a",), ("z",), (None,)])
     for _ in range(2):
