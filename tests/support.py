@@ -71,7 +71,7 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in computed doubles rarely decides the order."""
-    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
+    exact = [(value is None, "" if isinstance(value, float) else str(value)) for value in row]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
 
 
