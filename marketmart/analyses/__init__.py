@@ -1,5 +1,5 @@
 """Reports on companies, trading and unemployment. None of them stores anything.
 
-Functions that take a ``fact`` work on the stored stock fact and on ``plans.prices.fact_rows``
-alike. The entry points use the latter, so that a report needs only the staging tables.
+A parameter ``fact`` takes the stored stock fact or rows shaped like it, and ``months`` takes their
+``monthly.symbol_months``. The entry points derive both from staging, so they need no warehouse.
 """

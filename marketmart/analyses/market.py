@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketmart.analyses.monthly import combined, mean_percent_change, staged_symbol_months
 from marketmart.functions.dates import enclosing_periods
-from marketmart.functions.prices import FACT, HIGH_IMPACT_MOVE, SIGNIFICANT_MOVE
+from marketmart.functions.prices import FACT
 from marketmart.operators.grouping import top_per_group
 from marketmart.operators.joins import lookup
 from marketmart.plans.calendar import time_dimension
@@ -15,18 +16,18 @@ from marketmart.plans.prices import calendar_rows, fact_rows, latest_versions, s
 from marketmart.sources.staging import Staging
 
 
-def peak_volumes(fact: DataFrame) -> DataFrame:
+def peak_volumes(months: DataFrame) -> DataFrame:
     """Each month's, quarter's and year's total and largest volume, ranked within its grain.
 
     The longer periods are summed from the months, of which the calendar has a few hundred.
     """
-    months = fact.groupBy(F.trunc("trade_date", "month").alias("month")).agg(
-        F.sum("volume").alias("total"), F.max("volume").alias("largest")
-    )
+    volumes = ("total_volume", "max_row_volume")
     periods = (
-        months.select(enclosing_periods("month"), "total", "largest")
+        months.groupBy("month_start")
+        .agg(*combined(*volumes))
+        .select(enclosing_periods("month_start"), *volumes)
         .groupBy("grain", "period_start")
-        .agg(F.sum("total").alias("total_volume"), F.max("largest").alias("max_row_volume"))
+        .agg(*combined(*volumes))
     )
     by_volume = Window.partitionBy("grain").orderBy(F.desc_nulls_last("total_volume"))
     return periods.withColumn("volume_rank", F.rank().over(by_volume))
@@ -34,7 +35,7 @@ def peak_volumes(fact: DataFrame) -> DataFrame:
 
 def peak_trading_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the peak trading volumes by month, quarter and year."""
-    return peak_volumes(staged_fact_rows(Staging(spark, input_dir)))
+    return peak_volumes(staged_symbol_months(Staging(spark, input_dir)))
 
 
 def calendar_activity(fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -53,44 +54,39 @@ def trading_calendar_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     return calendar_activity(staged_fact_rows(Staging(spark, input_dir)), time_dimension(spark))
 
 
-def sector_months(fact: DataFrame) -> DataFrame:
-    """Summarize fact rows that have a ``sector`` column by sector and month."""
-    return fact.groupBy("sector", F.trunc("trade_date", "month").alias("month_start")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("symbol").alias("symbol_count"),
-        F.sum("volume").alias("total_volume"),
-        F.avg(FACT.percent_change()).alias("avg_percent_change"),
-        FACT.vwap().alias("vwap"),
+def sector_months(months: DataFrame) -> DataFrame:
+    """Summarize trading by ``sector`` and month."""
+    return months.groupBy("sector", "month_start").agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("*").alias("symbol_count"),
+        F.sum("total_volume").alias("total_volume"),
+        mean_percent_change().alias("avg_percent_change"),
+        F.try_divide(F.sum("turnover"), F.sum("total_volume")).alias("vwap"),
     )
 
 
 def sector_monthly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each sector's symbols, volume, volume-weighted price and mean change by month."""
-    return sector_months(staged_fact_rows(Staging(spark, input_dir), "sector"))
+    return sector_months(staged_symbol_months(Staging(spark, input_dir), "sector"))
 
 
-def sector_event_rates(fact: DataFrame) -> DataFrame:
-    """Count the events among fact rows that have a ``sector`` column by sector and quarter."""
-    move = F.col("move")
-    counts = (
-        fact.withColumn("move", FACT.move())
-        .where(move.isNotNull())
-        .groupBy("sector", F.trunc("trade_date", "quarter").alias("quarter_start"))
+def sector_event_rates(months: DataFrame) -> DataFrame:
+    """Count the events among the rows that have a move, by ``sector`` and quarter."""
+    events = F.sum("events")
+    return (
+        months.where(F.col("priced_rows") > 0)
+        .groupBy("sector", F.trunc("month_start", "quarter").alias("quarter_start"))
         .agg(
-            F.count("*").alias("priced_rows"),
-            F.count_if(move > HIGH_IMPACT_MOVE).alias("high_events"),
-            F.count_if((move > SIGNIFICANT_MOVE) & (move <= HIGH_IMPACT_MOVE)).alias(
-                "moderate_events"
-            ),
+            *combined("priced_rows", "high_events"),
+            (events - F.sum("high_events")).alias("moderate_events"),
+            (events / F.sum("priced_rows")).alias("event_share"),
         )
     )
-    events = F.col("high_events") + F.col("moderate_events")
-    return counts.withColumn("event_share", events / F.col("priced_rows"))
 
 
 def event_impact_by_sector_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how often each sector has moderate and high-impact price events, quarter by quarter."""
-    return sector_event_rates(staged_fact_rows(Staging(spark, input_dir), "sector"))
+    return sector_event_rates(staged_symbol_months(Staging(spark, input_dir), "sector"))
 
 
 def volume_rollup(fact: DataFrame, companies: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ per day, so none can outgrow the calendar.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,10 +15,15 @@ from pyspark.sql import functions as F
 from marketmart.functions.numbers import correlation, slope
 from marketmart.functions.prices import FACT
 from marketmart.plans.calendar import is_weekend
-from marketmart.plans.prices import SYMBOL_DAY, staged_fact_rows
+from marketmart.plans.prices import SYMBOL_DAY, calendar_rows, of_listed_symbols
 from marketmart.sources.staging import Staging
 
 
+def _from_staging(staging: Staging, report: Callable[..., DataFrame], *options: int) -> DataFrame:
+    """Run a report for all symbols and then keep the listed ones, which reuses its partitioning."""
+    return of_listed_symbols(report(calendar_rows(staging.prices()), *options), staging.companies())
+
+
 def weighted_prices(fact: DataFrame) -> DataFrame:
     """Each symbol's volume-weighted open and total volume."""
     return fact.groupBy("symbol").agg(
@@ -27,7 +33,7 @@ def weighted_prices(fact: DataFrame) -> DataFrame:
 
 def vwap_by_symbol(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute each symbol's volume-weighted average opening price over its whole history."""
-    return weighted_prices(staged_fact_rows(Staging(spark, input_dir)))
+    return _from_staging(Staging(spark, input_dir), weighted_prices)
 
 
 def volume_sensitivity(fact: DataFrame) -> DataFrame:
@@ -46,16 +52,20 @@ def volume_sensitivity(fact: DataFrame) -> DataFrame:
 
 def price_volume_relationship(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure for each symbol how its daily percent price change relates to trading volume."""
-    return volume_sensitivity(staged_fact_rows(Staging(spark, input_dir)))
+    return _from_staging(Staging(spark, input_dir), volume_sensitivity)
+
+
+def traded_dates(fact: DataFrame) -> DataFrame:
+    """Each symbol's different ``dates``, in order."""
+    return fact.groupBy("symbol").agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
 
 
-def calendar_gaps(fact: DataFrame) -> DataFrame:
-    """The neighbouring dates of a symbol that have market days between them, and how many.
+def calendar_gaps(histories: DataFrame) -> DataFrame:
+    """The neighbours among ``traded_dates`` that have market days between them, and how many.
 
     Market days are the weekdays on which anything traded. They are counted once along the
     calendar, so a gap's size is the difference of two counts.
     """
-    histories = fact.groupBy("symbol").agg(F.sort_array(F.collect_set("trade_date")).alias("dates"))
     is_market_day = (~is_weekend("trade_date")).cast("int")
     # At most one row per calendar day, which bounds both the window and the broadcasts.
     days = F.broadcast(
@@ -78,7 +88,7 @@ def calendar_gaps(fact: DataFrame) -> DataFrame:
 
 def price_calendar_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the stretches of market days on which a symbol's price history has no row."""
-    return calendar_gaps(staged_fact_rows(Staging(spark, input_dir)))
+    return calendar_gaps(_from_staging(Staging(spark, input_dir), traded_dates))
 
 
 def trailing_measures(fact: DataFrame, days: int) -> DataFrame:
@@ -122,7 +132,7 @@ def trailing_measures(fact: DataFrame, days: int) -> DataFrame:
 
 def rolling_vwap_volatility(spark: SparkSession, input_dir: str, days: int = 30) -> DataFrame:
     """Track each symbol's volume-weighted price and volatility over trailing calendar days."""
-    return trailing_measures(staged_fact_rows(Staging(spark, input_dir)), days)
+    return _from_staging(Staging(spark, input_dir), trailing_measures, days)
 
 
 def volume_spikes(fact: DataFrame, baseline_days: int, factor: int) -> DataFrame:
@@ -151,4 +161,4 @@ def volume_spike_days(
     spark: SparkSession, input_dir: str, baseline_days: int = 20, factor: int = 3
 ) -> DataFrame:
     """Find the days when a symbol trades far above its recent volume, and how its price moved."""
-    return volume_spikes(staged_fact_rows(Staging(spark, input_dir)), baseline_days, factor)
+    return _from_staging(Staging(spark, input_dir), volume_spikes, baseline_days, factor)

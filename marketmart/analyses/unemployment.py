@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketmart.analyses.monthly import combined, mean_percent_change, staged_symbol_months
 from marketmart.functions.dates import month_number
 from marketmart.functions.numbers import correlation
-from marketmart.functions.prices import FACT
 from marketmart.operators.joins import lookup
-from marketmart.plans.prices import staged_fact_rows
 from marketmart.sources.staging import Staging
 
 
@@ -54,11 +53,10 @@ def area_unemployment_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     return area_trends(Staging(spark, input_dir).labor())
 
 
-def market_and_unemployment(fact: DataFrame, labor: DataFrame) -> DataFrame:
+def market_and_unemployment(months: DataFrame, labor: DataFrame) -> DataFrame:
     """Per month with fact rows, the volume and mean percent change beside the overall rate."""
-    market = fact.groupBy(F.trunc("trade_date", "month").alias("month_start")).agg(
-        F.sum("volume").alias("total_volume"),
-        F.avg(FACT.percent_change()).alias("avg_percent_change"),
+    market = months.groupBy("month_start").agg(
+        *combined("total_volume"), mean_percent_change().alias("avg_percent_change")
     )
     rates = overall_monthly_rates(labor)
     return market.join(rates, "month_start", "left").fillna({"labor_rows": 0})
@@ -67,10 +65,10 @@ def market_and_unemployment(fact: DataFrame, labor: DataFrame) -> DataFrame:
 def market_vs_unemployment_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
     """Set the market's monthly price change and volume beside the overall unemployment rate."""
     staging = Staging(spark, input_dir)
-    return market_and_unemployment(staged_fact_rows(staging), staging.labor())
+    return market_and_unemployment(staged_symbol_months(staging), staging.labor())
 
 
-def lag_correlations(fact: DataFrame, labor: DataFrame, max_lag: int) -> DataFrame:
+def lag_correlations(months: DataFrame, labor: DataFrame, max_lag: int) -> DataFrame:
     """Correlate each ``sector``'s monthly price change with the overall rate's later changes."""
     rates = overall_monthly_rates(labor).select(
         month_number("month_start").alias("month_no"), F.col("unemployment_rate").alias("rate")
@@ -80,9 +78,9 @@ def lag_correlations(fact: DataFrame, labor: DataFrame, max_lag: int) -> DataFra
         "month_no", (F.col("rate") - F.col("rate_before")).alias("rate_change")
     )
     lagged = (
-        fact.where(F.col("sector").isNotNull())
-        .groupBy("sector", F.trunc("trade_date", "month").alias("month_start"))
-        .agg(F.avg(FACT.percent_change()).alias("price_change"))
+        months.where(F.col("sector").isNotNull())
+        .groupBy("sector", "month_start")
+        .agg(mean_percent_change().alias("price_change"))
         .withColumn("lag_months", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
         .withColumn("month_no", month_number("month_start") + F.col("lag_months"))
     )
@@ -102,4 +100,4 @@ def sector_unemployment_lag_correlation(
 ) -> DataFrame:
     """Test whether a sector's share prices lead unemployment by up to ``max_lag`` months."""
     staging = Staging(spark, input_dir)
-    return lag_correlations(staged_fact_rows(staging, "sector"), staging.labor(), max_lag)
+    return lag_correlations(staged_symbol_months(staging, "sector"), staging.labor(), max_lag)

@@ -44,6 +44,8 @@ _ENTRY_POINTS = (
     build.warehouse_full_build,
     refresh.warehouse_incremental_refresh,
     delivery.fact_stock_post_delivery,
+    delivery.event_post_delivery,
+    delivery.company_post_delivery,
     delivery.labor_post_delivery,
     ingest.ingest_company_files,
     ingest.ingest_price_files,

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from marketmart.functions.numbers import varies
 from marketmart.functions.prices import FACT
 from marketmart.models.fitting import COLLINEARITY_LIMIT
-from marketmart.plans.prices import staged_fact_rows
+from marketmart.plans.prices import calendar_rows, of_listed_symbols
 from marketmart.sources.staging import Staging
 
 
-def volume_responses(fact: DataFrame) -> DataFrame:
-    """Per ``sector``, the least-squares fit of relative log volume on the log rise and log fall.
+def volume_responses(fact: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per sector, the least-squares fit of relative log volume on the log rise and log fall.
 
     Log volume is taken relative to the symbol's own mean. Its products with the predictors are
     therefore sums of covariances within symbols, so one pass gives the normal equations of every
@@ -21,7 +21,7 @@ def volume_responses(fact: DataFrame) -> DataFrame:
     """
     percent = FACT.percent_change()
     usable = (F.col(FACT.open) > 0) & (F.col(FACT.close) > 0) & (F.col("volume") > 0)
-    rows = fact.where(usable & F.col("sector").isNotNull()).withColumns(
+    rows = fact.where(usable).withColumns(
         {
             "rise": F.log1p(F.greatest(percent, F.lit(0.0))),
             "fall": F.log1p(F.greatest(-percent, F.lit(0.0))),
@@ -29,7 +29,7 @@ def volume_responses(fact: DataFrame) -> DataFrame:
         }
     )
     rise, fall, n = F.col("rise"), F.col("fall"), F.col("row_count")
-    symbols = rows.groupBy("sector", "symbol").agg(
+    symbols = rows.groupBy("symbol").agg(
         F.count("*").alias("row_count"),
         F.sum(rise).alias("rise"),
         F.sum(fall).alias("fall"),
@@ -39,7 +39,11 @@ def volume_responses(fact: DataFrame) -> DataFrame:
         _scatter_with_y(fall).alias("fall_y"),
         _scatter_with_y(F.col("y")).alias("y_y"),
     )
-    sums = symbols.groupBy("sector").agg(*[F.sum(c).alias(c) for c in symbols.columns[2:]])
+    sums = (
+        of_listed_symbols(symbols, companies.where(F.col("sector").isNotNull()), "sector")
+        .groupBy("sector")
+        .agg(*[F.sum(name).alias(name) for name in symbols.columns[1:]])
+    )
 
     # No row has both a rise and a fall, so their raw product is zero.
     rise_rise = F.col("rise_rise") - rise * rise / n
@@ -73,4 +77,5 @@ def _scatter_with_y(value: Column) -> Column:
 
 def price_move_volume_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit per sector how trading volume responds to price rises and to price falls."""
-    return volume_responses(staged_fact_rows(Staging(spark, input_dir), "sector"))
+    staging = Staging(spark, input_dir)
+    return volume_responses(calendar_rows(staging.prices()), staging.companies())

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.operators.joins import matched, unmatched
+from marketmart.plans.companies import offered_listings, stored_companies
+from marketmart.plans.events import CYCLE_CHANGE_DATE, append_events, dim_event_load, shown_events
 from marketmart.plans.ingest import LOADED_FILES, delivered_records, load_feed
 from marketmart.plans.labor import (
     append_labor_markets,
@@ -17,9 +20,16 @@ from marketmart.plans.labor import (
 )
 from marketmart.plans.stock_fact import append_load, ensure_stock_fact, known_companies
 from marketmart.session import side_by_side
-from marketmart.sources.feeds import LABOR_FEED, PRICE_FEED, Feed
+from marketmart.sources.feeds import COMPANY_FEED, LABOR_FEED, PRICE_FEED, Feed
 from marketmart.sources.staging import Staging
-from marketmart.sources.tables import DIM_LOCATION, DIM_STATE_LABOR, FACT_STOCK, Table
+from marketmart.sources.tables import (
+    DIM_COMPANY,
+    DIM_EVENT,
+    DIM_LOCATION,
+    DIM_STATE_LABOR,
+    FACT_STOCK,
+    Table,
+)
 from marketmart.sources.warehouse import Change, Warehouse
 
 
@@ -53,6 +63,39 @@ def fact_stock_post_delivery(
     return change.read(FACT_STOCK).drop("correction_id", "issued_at", "trade_year")
 
 
+def event_post_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    csv_dir: str | None = None,
+    change_date: dt.date = CYCLE_CHANGE_DATE,
+) -> DataFrame:
+    """Stage the delivered price files and add their events to the dimension, each file once."""
+    staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
+    if not warehouse.snapshot().has(DIM_EVENT):
+        dim_event_load(spark, input_dir, warehouse.root)
+    with warehouse.change() as change:
+        load_feed(change, PRICE_FEED, delivered_records(staging, PRICE_FEED, csv_dir))
+        append_events(change, claim_unposted(change, PRICE_FEED, DIM_EVENT), change_date)
+    return shown_events(change)
+
+
+def company_post_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    csv_dir: str | None = None,
+) -> DataFrame:
+    """Stage the delivered company files and add their unknown symbols to the company dimension."""
+    staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
+    stored_companies(staging, warehouse)
+    with warehouse.change() as change:
+        load_feed(change, COMPANY_FEED, delivered_records(staging, COMPANY_FEED, csv_dir))
+        profiles = claim_unposted(change, COMPANY_FEED, DIM_COMPANY)
+        change.insert_if_absent(DIM_COMPANY, offered_listings(profiles), ["symbol"])
+    return change.read(DIM_COMPANY).select("company_id", "symbol", "long_name", "headquarters")
+
+
 def labor_post_delivery(
     spark: SparkSession,
     input_dir: str,

@@ -46,8 +46,17 @@ def with_fact_names(prices: DataFrame) -> DataFrame:
 
 
 def calendar_rows(prices: DataFrame) -> DataFrame:
-    """The prices of calendar days, under the stock fact's column names."""
-    return with_fact_names(prices).where(in_calendar(F.col("trade_date")))
+    """The prices with a symbol and a calendar day, under the stock fact's column names."""
+    return with_fact_names(identified(prices)).where(in_calendar(F.col("trade_date")))
+
+
+def of_listed_symbols(totals: DataFrame, companies: DataFrame, *attributes: str) -> DataFrame:
+    """Of per-symbol totals of ``calendar_rows``, those with a company, with its ``attributes``.
+
+    This gives what totalling ``fact_rows`` would, without passing single prices through a join.
+    """
+    joined = totals.join(symbol_attributes(companies, *attributes), "symbol")
+    return joined.select(*totals.columns, *attributes)
 
 
 def fact_rows(prices: DataFrame, companies: DataFrame, *attributes: str) -> DataFrame:
@@ -64,14 +73,18 @@ def staged_fact_rows(staging: Staging, *attributes: str) -> DataFrame:
     return fact_rows(staging.prices(), staging.companies(), *attributes)
 
 
-def load_outcome(has_company: Column) -> Column:
+def date_fault() -> Column:
+    """Why a price's date keeps it out of the stock fact, or null if it does not."""
+    day = F.col("trade_date")
+    return F.when(day.isNull(), "no_date").when(~in_calendar(day), "outside_calendar")
+
+
+def load_outcome(has_company: Column, fault_of_date: Column) -> Column:
     """``loaded`` for a price that is a fact row, or else the first reason why it is not."""
     return (
         F.when(F.col("symbol").isNull(), "null_symbol")
         .when(~has_company, "unknown_symbol")
-        .when(F.col("trade_date").isNull(), "no_date")
-        .when(~in_calendar(F.col("trade_date")), "outside_calendar")
-        .otherwise("loaded")
+        .otherwise(F.coalesce(fault_of_date, F.lit("loaded")))
     )
 
 

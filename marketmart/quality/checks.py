@@ -15,12 +15,11 @@ from marketmart.operators.constraints import (
     repeated_keys,
     valid_date,
 )
-from marketmart.operators.joins import lookup
 from marketmart.operators.shaping import union_all
 from marketmart.plans.calendar import in_calendar
 from marketmart.plans.exchanges import offered_exchanges
 from marketmart.plans.hierarchy import offered_industries
-from marketmart.plans.prices import load_outcome, symbol_attributes
+from marketmart.plans.prices import date_fault, load_outcome, symbol_attributes
 from marketmart.sources.staging import COMPANIES, LABOR_STATS, STOCK_PRICES, Staging
 
 
@@ -91,12 +90,15 @@ def check_foreign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 def reconciliation(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """The rows, symbols and shares of the prices, by whether and why not they are fact rows."""
     listed = symbol_attributes(companies).withColumn("has_company", F.lit(True))
-    outcome = load_outcome(F.col("has_company").isNotNull()).alias("outcome")
+    totals = prices.groupBy("symbol", date_fault().alias("fault")).agg(
+        F.count("*").alias("rows"), F.sum("volume").alias("volume")
+    )
+    outcome = load_outcome(F.col("has_company").isNotNull(), F.col("fault"))
     return (
-        lookup(prices, listed, ["symbol"])
-        .groupBy(outcome)
+        totals.join(listed, "symbol", "left")
+        .groupBy(outcome.alias("outcome"))
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("rows").alias("row_count"),
             F.count_distinct("symbol").alias("symbol_count"),
             F.sum("volume").alias("total_volume"),
         )

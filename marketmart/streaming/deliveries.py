@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketmart.analyses.monthly import combined, symbol_months
 from marketmart.functions.prices import STAGED, risk_level
 from marketmart.operators.joins import lookup
 from marketmart.operators.shaping import union_all
 from marketmart.plans.events import DEFAULT_RULES, EventRules, with_event_names
-from marketmart.plans.prices import fact_rows, identified, load_outcome, with_fact_names
+from marketmart.plans.prices import (
+    calendar_rows,
+    date_fault,
+    identified,
+    load_outcome,
+    of_listed_symbols,
+    with_fact_names,
+)
 from marketmart.plans.stock_fact import company_names, with_price_change
 from marketmart.session import side_by_side
 from marketmart.sources.scratch import materialize
@@ -105,7 +113,7 @@ def start_fact_append(
 
     def append(change: Change, batch: DataFrame) -> None:
         dated = with_parsed_date(batch.withColumn("date_text", F.col("trade_date")), "trade_date")
-        outcome = load_outcome(F.col("has_company").isNotNull())
+        outcome = load_outcome(F.col("has_company").isNotNull(), date_fault())
         sorted_out = lookup(dated, names, ["symbol"]).withColumn("reason", outcome)
         loaded = F.col("reason") == "loaded"
         facts = with_price_change(with_fact_names(sorted_out.where(loaded)))
@@ -168,29 +176,21 @@ def start_monthly_volume(
 ) -> StreamingQuery:
     """Keep ``monthly_volume`` current by adding each batch's totals to the stored ones.
 
-    A stateful aggregation would turn off adaptive execution, which the join to the companies needs
-    to split a hot symbol.
+    The stored table is the only state. Each batch is totalled per symbol before it meets the
+    companies, which a single streaming aggregation could not do.
     """
     key = ("sector", "month_start")
+    figures = combined("row_count", "late_rows", "total_volume", "max_row_volume")
+    late = F.col("received_at").cast("date") > F.last_day("trade_date")
 
     def add(change: Change, prices: DataFrame) -> None:
-        late = F.col("received_at").cast("date") > F.last_day("trade_date")
-        totals = materialize(
-            fact_rows(prices, companies, "sector")
-            .groupBy("sector", F.trunc("trade_date", "month").alias("month_start"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(late).alias("late_rows"),
-                F.sum("volume").alias("total_volume"),
-                F.max("volume").alias("max_row_volume"),
-            )
-        )
-        merged = [F.sum(name).alias(name) for name in ("row_count", "late_rows", "total_volume")]
-        merged.append(F.max("max_row_volume").alias("max_row_volume"))
+        months = symbol_months(calendar_rows(prices), F.count_if(late).alias("late_rows"))
+        by_sector = of_listed_symbols(months, companies, "sector").groupBy(*key)
+        totals = materialize(by_sector.agg(*figures))
         change.rewrite_keys(
             MONTHLY_VOLUME,
             totals.select(*key),
-            lambda stored: stored.unionByName(totals).groupBy(*key).agg(*merged),
+            lambda stored: stored.unionByName(totals).groupBy(*key).agg(*figures),
         )
 
     prices = with_parsed_date(deliveries, "trade_date")

@@ -55,6 +55,8 @@ def run_twice(spark, odd_dir, name):
         "fact_stock_apply_corrections",
         "fact_stock_volume_backfill",
         "fact_stock_post_delivery",
+        "event_post_delivery",
+        "company_post_delivery",
         "labor_post_delivery",
     ],
 )
