@@ -45,7 +45,8 @@ _SENTENCE_ENDS = list(b".!?\"')")
 _BENDS = np.array([0.0, 0.15, 0.3, 0.5, 0.7, 0.9])
 _DOCUMENTS_PER_CHAIN = 4
 
-_SCORES = "struct<score: double, lines: array<struct<line_no: bigint, length: bigint, good: double>>>"
+_SCORES = """struct<
+    score: double, lines: array<struct<line_no: bigint, length: bigint, good: double>>>"""
 
 
 def fit_line_field(

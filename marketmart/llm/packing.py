@@ -135,8 +135,8 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
-            encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+            whole = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return [np.array(encoding.ids, _ID).tobytes() for encoding in whole]
         words, text_offsets = split_words(texts)
         coded = words.dictionary_encode()
         word_ids = pa.array(self._words(coded.dictionary.to_pylist()), pa.large_binary())

@@ -9,14 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.llm.embedding_duplicates import link_embeddings
 from marketmart.llm.frames import read_table, tokenizer_file
+from marketmart.llm.language_model import score_texts, train_language_model
+from marketmart.llm.lattice import Vocabulary
 from marketmart.llm.line_quality import fit_line_field, score_lines
 from marketmart.llm.near_duplicates import near_duplicate_groups
 from marketmart.llm.packing import pack_sequences, pieces_of
+from marketmart.llm.repeated_passages import find_repeated_passages
 from marketmart.llm.repetition import measure_repetition
 from marketmart.llm.secret_scan import BASE_RULES, find_secrets
+from marketmart.llm.segmentation import sample_segmentations
+from marketmart.llm.warc import read_captures, write_archives
+from marketmart.sources.scratch import new_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 GOOD_FROM_SCORE = 0.3
 
@@ -47,6 +55,14 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
 
 
+def sampled_segmentations(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document in three different sampled ways, and decode each again."""
+    vocabulary = Vocabulary.load(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    return sample_segmentations(read_table(spark, sf_dir, "documents"), vocabulary)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality, learning from the labels outside a held-out fifth."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, 5)
@@ -61,6 +77,29 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def passage_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove all 400-byte passages that occur twice, and report what each document loses."""
+    return find_repeated_passages(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every embedding its links at a cosine of 0.95 or more, and its component."""
+    return link_embeddings(read_table(spark, sf_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a model of the documents outside a held-out seventh."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, 7)
+    scores = score_texts(docs, train_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List every document's secrets, and count and digest those that the base rules find."""
 
@@ -84,7 +123,9 @@ SECRET_COUNTS_SQL = r"""
 SELECT doc_id,
        len(list_filter(
            regexp_extract_all(
-               body, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([\w+/.=-]+)', 2
+               body,
+               '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([\w+/.=-]+)',
+               2
            ),
            lambda found: length(found) >= 8
        )) AS n_assign,
@@ -141,3 +182,32 @@ SELECT doc_id,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM bodies LEFT JOIN covered USING (doc_id)
 """
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page in the shared folder, then find and read each through the index."""
+    pages, folder = read_table(spark, sf_dir, "pages"), new_folder(spark, "archives")
+    write_archives(pages, folder)
+    return read_captures(pages, folder, id_col="page_id").select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+           CASE WHEN strlen(payload) >= 1000
+                THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM pages
+)
+SELECT page_id,
+       strlen(payload) AS payload_bytes,
+       sha1(payload) AS payload_digest,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type,
+       refers_to
+FROM payloads
+"""

@@ -26,11 +26,11 @@ def assign_blocks(members: DataFrame, block_rows: int, settled: Column) -> DataF
     Two ``settled`` members need not meet. Buckets in which nobody needs to meet are dropped.
     """
     members = members.withColumn("_settled", settled)
-    unsettled_blocks = F.ceil(F.count_if(~F.col("_settled")) / block_rows).cast("int")
-    settled_blocks = F.ceil(F.count_if("_settled") / block_rows).cast("int")
+    open_blocks = F.ceil(F.count_if(~F.col("_settled")) / block_rows).cast("int").alias("_open")
+    settled_blocks = F.ceil(F.count_if("_settled") / block_rows).cast("int").alias("_shut")
     sizes = (
         members.groupBy("bucket")
-        .agg(unsettled_blocks.alias("_open"), settled_blocks.alias("_shut"), F.count("*").alias("n"))
+        .agg(open_blocks, settled_blocks, F.count("*").alias("n"))
         .where("n > 1 AND _open > 0")
         .drop("n")
     )
