@@ -210,5 +210,6 @@ def _matches(
         known[places[hits][widths[places[hits]] == length]] = True
         onward = np.flatnonzero((states > 0) & (remaining[places] > length))
         places, states = places[onward], states[onward]
-    unknown = np.flatnonzero(np.repeat(~known[leads], widths[leads]))
+    # Inner bytes of known characters get an edge too. No path reaches it, but no node is bare.
+    unknown = np.flatnonzero(~known)
     return [(unknown, 1, vocabulary.byte_ids[data[unknown]]), *matches]
