@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmart.sources.files import locate
+
 _SHARDS = "first_line string, shard string, n_captures bigint"
 _URL = re.compile(r"([a-z][a-z0-9+.-]*)://(?:[^/?]*@)?([^/?]*?)(?::(\d*))?(?=[/?]|$)([^?]*)\??(.*)")
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
@@ -69,15 +71,21 @@ def index_line(url: str | None, page_id: int | None, capture: Capture) -> str:
     return page_prefix(url, page_id) + " ".join(map(str, capture))
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with its scheme spelled out, so that Arrow takes it as Spark does."""
+    file_system, path = locate(spark, folder)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def write_index(lines: DataFrame, folder: str, lines_per_block: int) -> None:
-    """Sort the column ``line`` into shards under the URI ``folder``, and list them last.
+    """Sort the column ``line`` into shards under ``folder``, and list them last.
 
     Every attempt of a task writes files of its own, and only a finished one gets listed. All lines
     differ, so even the captures of a single URL spread over shards.
     """
     in_order = lines.select("line").repartitionByRange("line").sortWithinPartitions("line")
-    shards = in_order.mapInArrow(partial(_write_shard, folder, lines_per_block), _SHARDS)
-    shards.write.parquet(f"{folder}/shards")
+    write = partial(_write_shard, folder_uri(lines.sparkSession, folder), lines_per_block)
+    in_order.mapInArrow(write, _SHARDS).write.parquet(f"{folder}/shards")
 
 
 def _write_shard(

@@ -27,6 +27,7 @@ from marketmart.llm.arrays import MEGABYTE, text_chunks
 from marketmart.llm.capture_index import (
     Capture,
     IndexReader,
+    folder_uri,
     index_line,
     list_shards,
     page_prefix,
@@ -36,7 +37,7 @@ from marketmart.llm.capture_index import (
 )
 from marketmart.llm.frames import shuffle_partitions, store, text_or_empty
 from marketmart.operators.joins import lookup
-from marketmart.sources.files import exists, locate
+from marketmart.sources.files import exists
 
 # The standard's name for a revisit whose payload equals an earlier one.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -101,10 +102,9 @@ def write_archives(
     )
     rows = lookup(rows, store(originals.drop("n")), ["digest"]).drop("digest")
 
-    folder = _uri(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    lines = rows.mapInArrow(partial(_write, folder, date, archive_bytes), from_arrow_schema(_LINES))
-    write_index(store(lines), folder, lines_per_block)
+    write = partial(_write, folder_uri(spark, folder), date, archive_bytes)
+    write_index(store(rows.mapInArrow(write, from_arrow_schema(_LINES))), folder, lines_per_block)
 
 
 def read_captures(
@@ -120,7 +120,7 @@ def read_captures(
     """
     spark = requests.sparkSession
     shards = spark.sparkContext.broadcast(list_shards(spark, folder))
-    folder = _uri(spark, folder)
+    folder = folder_uri(spark, folder)
 
     def prefixes(urls: pa.Array, ids: pa.Array) -> pa.Array:
         if id_col is None:
@@ -151,12 +151,6 @@ def read_captures(
     )
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    """The folder with its scheme spelled out, so that Arrow takes it as Spark does."""
-    file_system, path = locate(spark, folder)
-    return file_system.makeQualified(path).toUri().toASCIIString()
-
-
 def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(itertools.islice(rows, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*some)), schema=schema)
