@@ -158,20 +158,26 @@ def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 BASE_RULE_MEASURES_SQL = r"""
 WITH bodies AS (
-    SELECT doc_id, coalesce(text, '') AS body,
+    SELECT doc_id, coalesce(text, '') AS body, md5(body) AS digest,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            list_filter(
                string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
            ) AS lines
     FROM documents
-), repeated_windows AS (
-    SELECT doc_id, place
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 3)) AS place FROM bodies)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[place : place + 4]) > 1
+), placed AS (
+    SELECT digest, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT DISTINCT digest, words FROM bodies)
+), windows AS (
+    SELECT digest, place, list(word) OVER (
+        PARTITION BY digest ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS five
+    FROM placed QUALIFY len(five) = 5
+), repeated AS (
+    SELECT digest, place FROM windows QUALIFY count(*) OVER (PARTITION BY digest, five) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT word_no) AS n
-    FROM (SELECT doc_id, unnest(range(place, place + 5)) AS word_no FROM repeated_windows)
-    GROUP BY doc_id
+    SELECT digest, count(DISTINCT word_no) AS n
+    FROM (SELECT digest, unnest(range(place, place + 5)) AS word_no FROM repeated)
+    GROUP BY digest
 )
 SELECT doc_id,
        len(words) AS n_words,
@@ -180,7 +186,7 @@ SELECT doc_id,
        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(n, 0) AS n_repeat_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
-FROM bodies LEFT JOIN covered USING (doc_id)
+FROM bodies LEFT JOIN covered USING (digest)
 """
 
 
