@@ -19,7 +19,7 @@ import numpy as np
 from marketmart.llm.arrays import scramble
 
 _BLOCKS = 3
-_FILTERS_PER_CODE = 3.0
+_FILTERS_PER_CODE = 1.0
 # The unrelated vectors that a filter is sized to let through, whatever the table's size.
 _CHANCE_MEMBERS = 0.25
 # Shorter vectors are padded with zeros, which changes no angle.
@@ -62,14 +62,14 @@ class CapFilters:
         first = _unit(first)
         aside = _unit(aside - first * np.vecdot(first, aside)[:, None])
         second = cosine * first + math.sin(angle) * aside
-        missed = np.ones(_TRIAL_PAIRS, bool)
+        missed = np.array([first, second])
         for number in itertools.count():
-            if missed.mean() <= 1 - recall:
+            if missed.shape[1] <= (1 - recall) * _TRIAL_PAIRS:
                 return replace(filters, n_codes=number)
             code = filters.code(number)
-            passes = (filters.decode(code, ends) for ends in (first, second))
+            passes = (filters.decode(code, ends) for ends in missed)
             shared = np.intersect1d(*(words * _TRIAL_PAIRS + rows for rows, words in passes))
-            missed[shared % _TRIAL_PAIRS] = False
+            missed = np.delete(missed, shared % _TRIAL_PAIRS, axis=1)
 
     def code(self, number: int) -> Code:
         """Per block, its axes in the whole space and its share of the directions, as columns."""
