@@ -6,12 +6,11 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.functions.text import match_key
-from marketmart.session import side_by_side
 from marketmart.sources.staging import Staging
 from marketmart.sources.tables import Table
 from marketmart.sources.warehouse import Warehouse
@@ -30,6 +29,8 @@ SECTOR_MODEL = Table(
 HELD_OUT_PERCENT = 20
 
 _SUMMARY = "long_business_summary"
+# Small, because every unused hash value gets this count too.
+_SMOOTHING = 0.01
 
 
 def sector_examples(companies: DataFrame) -> DataFrame:
@@ -47,27 +48,25 @@ def sector_examples(companies: DataFrame) -> DataFrame:
     )
 
 
-def fit_classifier(training: DataFrame) -> tuple[PipelineModel | None, str | None]:
+def fit_classifier(
+    training: DataFrame, features: int = 1 << 16
+) -> tuple[PipelineModel | None, str | None]:
     """A model from summaries to ``predicted_sector``, and the commonest sector.
 
-    There is no model unless there are two sectors and a word that two summaries share. A word
-    counts once per summary, so that long texts do not outvote short ones, and the complement form
-    of naive Bayes keeps large sectors from absorbing small ones.
+    There is no model unless there are two sectors. Words are hashed, so every word counts however
+    many there are. It counts once per summary, so that long texts do not outvote short ones, and
+    the complement form of naive Bayes keeps large sectors from absorbing small ones.
     """
-    words = RegexTokenizer(inputCol=_SUMMARY, outputCol="words", pattern=r"\p{L}+", gaps=False)
-    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=2, binary=True)
-    sectors, vocabulary = side_by_side(
-        training.sparkSession,
-        lambda: StringIndexer(inputCol="stated_sector", outputCol="label").fit(training),
-        lambda: counter.fit(words.transform(training)),
-    )
+    sectors = StringIndexer(inputCol="stated_sector", outputCol="label").fit(training)
     commonest = next(iter(sectors.labels), None)
-    if len(sectors.labels) < 2 or not vocabulary.vocabulary:
+    if len(sectors.labels) < 2:
         return None, commonest
-    encoded = sectors.transform(vocabulary.transform(words.transform(training)))
-    bayes = NaiveBayes(modelType="complement").fit(encoded)
+    words = RegexTokenizer(inputCol=_SUMMARY, outputCol="words", pattern=r"\p{L}+", gaps=False)
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
+    encoded = sectors.transform(hashed.transform(words.transform(training)))
+    bayes = NaiveBayes(modelType="complement", smoothing=_SMOOTHING).fit(encoded)
     names = IndexToString(inputCol="prediction", outputCol="predicted_sector")
-    return PipelineModel([words, vocabulary, bayes, names.setLabels(sectors.labels)]), commonest
+    return PipelineModel([words, hashed, bayes, names.setLabels(sectors.labels)]), commonest
 
 
 def sector_from_summary_classifier(

@@ -2,87 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.numbers import varies
-from marketmart.operators.joins import lookup, matched, unmatched
-from marketmart.session import side_by_side
+from marketmart.operators.joins import lookup
+from marketmart.operators.shaping import union_all
 from marketmart.sources.scratch import materialize
 
+# A value that lies exactly on the limit stays, even if rounding has drawn the limit in a little.
+_ROUNDING = 1e-11
+
 
 def clipping_limits(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    deviations: float,
-    passes: int,
-    array_limit: int = 100_000,
+    rows: DataFrame, key: str, value: str, deviations: float, passes: int
 ) -> DataFrame:
     """Per key, the limits ``low`` and ``high`` between which its values survive clipping.
 
     A pass removes all values more than ``deviations`` sample standard deviations from the mean of
     those that remain. Clipping ends when a pass removes nothing, or after ``passes`` passes. Key
-    and value must not be null.
-
-    A group of up to ``array_limit`` values is shuffled once and goes through all passes as one
-    array. A larger group stays spread over tasks, and each pass is an aggregation over them.
+    and value must not be null. Each pass is one aggregation over the keys that are still changing.
     """
     if passes < 1 or deviations < 1:
         raise ValueError("clipping needs at least one pass and at least one deviation")
-    values = rows.select(key, F.col(value).alias("value"))
-    large = materialize(values.groupBy(key).count().where(F.col("count") > array_limit))
-    if large.isEmpty():
-        return _clip_arrays(values, key, deviations, passes)
-    of_small, of_large = side_by_side(
-        rows.sparkSession,
-        lambda: _clip_arrays(unmatched(values, large, [key]), key, deviations, passes),
-        lambda: _clip_across_tasks(matched(values, large, [key]), key, deviations, passes),
-    )
-    return of_small.unionByName(of_large)
-
-
-def _clip_arrays(values: DataFrame, key: str, deviations: float, passes: int) -> DataFrame:
-    def one_pass(state: Column, _: Column) -> Column:
-        kept, n = state["kept"], F.size(state["kept"])
-
-        # Each sum is handed on through a finishing function, which computes it once per pass.
-        def clip_about_mean(total: Column) -> Column:
-            def square(x: Column) -> Column:
-                return (x - total / n) * (x - total / n)
-
-            def survivors(squares: Column) -> Column:
-                return F.filter(kept, lambda x: square(x) * (n - 1) <= deviations**2 * squares)
-
-            return F.aggregate(kept, F.lit(0.0), lambda squares, x: squares + square(x), survivors)
-
-        clipped = F.aggregate(kept, F.lit(0.0), lambda total, x: total + x, clip_about_mean)
-        next_state = F.struct(clipped.alias("kept"), n.alias("size_before"))
-        return F.when(n == state["size_before"], state).otherwise(next_state)
-
-    start = F.struct("kept", F.lit(0).alias("size_before"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(passes)), start, one_pass)
-    return materialize(
-        values.groupBy(key)
-        .agg(F.collect_list("value").alias("kept"))
-        .withColumn("kept", end["kept"])
-        .select(key, F.array_min("kept").alias("low"), F.array_max("kept").alias("high"))
-    )
-
-
-def _clip_across_tasks(values: DataFrame, key: str, deviations: float, passes: int) -> DataFrame:
     # Equal values have no reach, since their computed mean may differ from them by noise.
-    reach = F.when(varies("value"), deviations * F.stddev_samp("value"))
+    reach = F.when(varies("value"), deviations * (1 + _ROUNDING) * F.stddev_samp("value"))
     low = F.greatest(F.min("value"), F.avg("value") - reach)
     high = F.least(F.max("value"), F.avg("value") + reach)
     cuts = (low > F.min("value")) | (high < F.max("value"))
     narrowed = [low.alias("low"), high.alias("high"), cuts.alias("cuts")]
     within = F.col("value").between(F.col("low"), F.col("high"))
 
-    remaining = values = materialize(values)
+    remaining = values = materialize(rows.select(key, F.col(value).alias("value")))
+    settled = []
     for _ in range(passes):
         limits = materialize(remaining.groupBy(key).agg(*narrowed))
-        if limits.where("cuts").isEmpty():
+        settled.append(limits.where("NOT cuts"))
+        changing = limits.where("cuts")
+        if changing.isEmpty():
             break
-        remaining = lookup(values, limits, [key], "inner").where(within)
-    return limits.drop("cuts")
+        remaining = lookup(values, changing, [key], "inner").where(within)
+    return union_all([*settled, changing]).drop("cuts")

@@ -185,8 +185,8 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     assert_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
 
 
-@pytest.mark.parametrize(("array_limit", "passes"), [(1000, 10), (60, 10), (0, 2)])
-def test_clipping_equals_a_plain_loop_for_small_and_large_groups(spark, array_limit, passes):
+@pytest.mark.parametrize("passes", [10, 2])
+def test_clipping_equals_a_plain_loop(spark, passes):
     draw = random.Random(7)
     groups = {
         "single": [1.0],
@@ -202,7 +202,7 @@ def test_clipping_equals_a_plain_loop_for_small_and_large_groups(spark, array_li
         return values
 
     rows = frame(spark, "k string, v double", [(k, v) for k in groups for v in groups[k]])
-    limits = clipping_limits(rows, "k", "v", 3.0, passes, array_limit)
+    limits = clipping_limits(rows, "k", "v", 3.0, passes)
     kept = rows.join(limits, "k").where("v BETWEEN low AND high").select("k", "v")
     assert_rows(kept, [(key, value) for key in groups for value in survivors(groups[key])])
 
