@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.operators.shaping import counted, expanded, in_slices
+
 
 def lookup(
     rows: DataFrame,
@@ -58,7 +60,8 @@ def many_to_many(
     Adaptive execution goes by the size of a join's input and so misses keys that multiply. Here
     each side of a key is salted into slices of about ``rows_per_slice`` rows, and every slice
     meets each slice of the other side under a join key of its own. Ordinary keys have one slice
-    per side, and none of their rows is copied.
+    per side, and none of their rows is copied. Identical rows are counted and dealt out in turn,
+    so they spread as well, and every salt is the same on a retry.
     """
     slices = F.ceil(F.count("*") / rows_per_slice)
     grid = (
@@ -71,8 +74,9 @@ def many_to_many(
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        salted = side.withColumn(own, F.xxhash64(*side.columns, F.spark_partition_id()))
-        return (
+        sliced = in_slices(counted(side), rows_per_slice)
+        salted = sliced.withColumn(own, F.hash(*side.columns) + F.col("_slice"))
+        return expanded(
             lookup(salted, grid, on, "inner")
             .withColumn(own, F.pmod(own, f"{own}_slices"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))

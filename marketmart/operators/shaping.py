@@ -1,4 +1,4 @@
-"""Giving rows the columns and types that a table declares."""
+"""Giving rows the columns, types, multiplicity and layout that a table needs."""
 
 from __future__ import annotations
 
@@ -67,3 +67,30 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
+
+
+def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Sort rows into ranges for a write, so that each file holds few keys and each key few files.
+
+    The layout then no longer depends on the plan before it. End with a unique column, so that a hot
+    key spans several ranges.
+    """
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """Each different row once, with its number of ``_copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+
+
+def in_slices(rows: DataFrame, size: int = 1000) -> DataFrame:
+    """Divide counted rows into a numbered ``_slice`` for every ``size`` copies."""
+    slices = F.sequence(F.lit(0), F.ceil(F.col("_copies") / size) - 1)
+    share = F.least(F.col("_copies") - F.col("_slice") * size, F.lit(size))
+    return rows.withColumn("_slice", F.explode(slices)).withColumn("_copies", share)
+
+
+def expanded(rows: DataFrame) -> DataFrame:
+    """Repeat sliced rows as often as they were counted."""
+    repeated = rows.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.drop("_copies", "_slice")
