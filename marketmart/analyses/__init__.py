@@ -1,5 +1,6 @@
 """Reports on companies, trading and unemployment. None of them stores anything.
 
 A parameter ``fact`` takes the stored stock fact or rows shaped like it, and ``months`` takes their
-``monthly.symbol_months``. The entry points derive both from staging, so they need no warehouse.
+``monthly.symbol_months``. The entry points derive both from staging, or with ``warehouse_dir`` read
+the stored tables instead.
 """

@@ -7,10 +7,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.analyses.inputs import fact_rows_of, report_inputs
 from marketmart.functions.dates import enclosing_periods
 from marketmart.functions.prices import FACT
-from marketmart.plans.prices import identified, staged_fact_rows
-from marketmart.sources.staging import Staging
+from marketmart.plans.prices import identified
 
 # A quantile's rank is off by at most the row count divided by this.
 QUANTILE_ACCURACY = 4000
@@ -25,11 +25,13 @@ def _traded(prices: DataFrame) -> DataFrame:
     return identified(prices).where(F.col("volume") > 0)
 
 
-def approx_sector_median_cap(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_sector_median_cap(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate each sector's median market cap in one pass and without a sort."""
     median = F.percentile_approx("market_cap", 0.5, QUANTILE_ACCURACY).cast("double")
     return (
-        Staging(spark, input_dir)
+        report_inputs(spark, input_dir, warehouse_dir)
         .companies()
         .groupBy("sector")
         .agg(F.count("market_cap").alias("cap_count"), median.alias("median_market_cap"))
@@ -49,9 +51,11 @@ def move_quantiles(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_move_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_price_move_quantiles(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate typical and extreme daily moves per sector and year, to judge event thresholds."""
-    return move_quantiles(staged_fact_rows(Staging(spark, input_dir), "sector"))
+    return move_quantiles(fact_rows_of(report_inputs(spark, input_dir, warehouse_dir), "sector"))
 
 
 def active_symbols(prices: DataFrame) -> DataFrame:
@@ -76,9 +80,11 @@ def active_symbols(prices: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_symbols(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_active_symbols(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate how many different symbols traded in each month, quarter and year."""
-    return active_symbols(Staging(spark, input_dir).prices())
+    return active_symbols(report_inputs(spark, input_dir, warehouse_dir).prices())
 
 
 def heavy_symbols(prices: DataFrame, share: float) -> DataFrame:
@@ -100,6 +106,8 @@ def heavy_symbols(prices: DataFrame, share: float) -> DataFrame:
     )
 
 
-def approx_heavy_symbols(spark: SparkSession, input_dir: str, share: float = 0.002) -> DataFrame:
+def approx_heavy_symbols(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, share: float = 0.002
+) -> DataFrame:
     """Find the symbols that dominate each year's trading volume."""
-    return heavy_symbols(Staging(spark, input_dir).prices(), share)
+    return heavy_symbols(report_inputs(spark, input_dir, warehouse_dir).prices(), share)

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketmart.analyses.inputs import Inputs, fact_rows_of, report_inputs
 from marketmart.functions.numbers import (
     correlation,
     decimal_mean,
@@ -24,26 +25,27 @@ from marketmart.operators.grouping import flag_extremes
 from marketmart.operators.joins import lookup, many_to_many
 from marketmart.operators.numbering import number_rows
 from marketmart.plans.calendar import FIRST_DAY, LAST_DAY
-from marketmart.plans.prices import staged_fact_rows
 from marketmart.plans.unemployment_fact import REPORT_DATE, rate_bucket
-from marketmart.sources.staging import Staging
 
 
-def _sides(staging: Staging, report_date: dt.date) -> tuple[DataFrame, DataFrame]:
+def _sides(inputs: Inputs, report_date: dt.date) -> tuple[DataFrame, DataFrame]:
     """The profiles and the day's reports, both by ``state_area``, with figures as stored."""
     growth, rate = F.col("revenue_growth"), F.col("unemployment_rate")
-    companies = staging.companies().withColumnRenamed("city", "state_area")
+    companies = inputs.companies().withColumnRenamed("city", "state_area")
     return (
         companies.withColumn("revenue_growth", to_decimal(growth, 5, 2)),
-        staging.labor_on(report_date).withColumn("unemployment_rate", to_decimal(rate, 5, 2)),
+        inputs.labor_on(report_date).withColumn("unemployment_rate", to_decimal(rate, 5, 2)),
     )
 
 
 def fact_unemployment_ranking(
-    spark: SparkSession, input_dir: str, report_date: dt.date = REPORT_DATE
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    report_date: dt.date = REPORT_DATE,
 ) -> DataFrame:
     """Rank all companies by their home area's unemployment rate, then by market cap."""
-    companies, reports = _sides(Staging(spark, input_dir), report_date)
+    companies, reports = _sides(report_inputs(spark, input_dir, warehouse_dir), report_date)
     pairs = many_to_many(
         companies.select("symbol", "state_area", "market_cap"),
         reports.select("state_area", "unemployment_rate"),
@@ -57,10 +59,13 @@ def fact_unemployment_ranking(
 
 
 def growth_by_unemployment_bucket(
-    spark: SparkSession, input_dir: str, report_date: dt.date = REPORT_DATE
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    report_date: dt.date = REPORT_DATE,
 ) -> DataFrame:
     """Relate revenue growth to local unemployment: the mean growth per rate bucket."""
-    companies, reports = _sides(Staging(spark, input_dir), report_date)
+    companies, reports = _sides(report_inputs(spark, input_dir, warehouse_dir), report_date)
     growth = companies.groupBy("state_area").agg(
         F.count("*").alias("companies"),
         F.count("revenue_growth").alias("with_growth"),
@@ -85,10 +90,13 @@ def growth_by_unemployment_bucket(
 
 
 def sector_unemployment_extremes(
-    spark: SparkSession, input_dir: str, report_date: dt.date = REPORT_DATE
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    report_date: dt.date = REPORT_DATE,
 ) -> DataFrame:
     """Show which sectors sit in the areas with the most and the least unemployment."""
-    companies, reports = _sides(Staging(spark, input_dir), report_date)
+    companies, reports = _sides(report_inputs(spark, input_dir, warehouse_dir), report_date)
     sectors = (
         companies.where(F.col("sector").isNotNull())
         .groupBy("state_area", "sector")
@@ -113,21 +121,24 @@ def sector_unemployment_extremes(
 
 
 def growth_unemployment_correlation(
-    spark: SparkSession, input_dir: str, report_date: dt.date = REPORT_DATE
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    report_date: dt.date = REPORT_DATE,
 ) -> DataFrame:
     """Correlate revenue growth with the home area's unemployment rate, within each sector.
 
     Each profile counts once, against the mean of its area's reports on the report date.
     """
-    staging = Staging(spark, input_dir)
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
     rates = (
-        staging.labor_on(report_date)
+        inputs.labor_on(report_date)
         .groupBy(F.col("state_area").alias("city"))
         .agg(to_hundredths(F.avg("unemployment_rate")).alias("rate"))
     )
     growth, rate = F.col("revenue_growth"), F.col("rate")
     return (
-        lookup(staging.companies().where(F.col("sector").isNotNull()), rates, ["city"], "inner")
+        lookup(inputs.companies().where(F.col("sector").isNotNull()), rates, ["city"], "inner")
         .groupBy("sector")
         .agg(
             F.regr_count(growth, rate).alias("company_rows"),
@@ -168,11 +179,13 @@ def with_rate_in_force(rows: DataFrame, labor: DataFrame, area: str, day: str) -
     return found.withColumn("_report", in_force).select(*rows.columns, "_report.*")
 
 
-def event_local_unemployment(spark: SparkSession, input_dir: str) -> DataFrame:
+def event_local_unemployment(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Attach to every high-impact price event the rate last reported for the company's area."""
-    staging = Staging(spark, input_dir)
-    moves = staged_fact_rows(staging, "city").select(
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    moves = fact_rows_of(inputs, "city").select(
         "symbol", F.col("trade_date").alias("event_date"), FACT.move().alias("price_move"), "city"
     )
     events = moves.where(F.col("price_move") > HIGH_IMPACT_MOVE)
-    return with_rate_in_force(events, staging.labor(), "city", "event_date")
+    return with_rate_in_force(events, inputs.labor(), "city", "event_date")

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmart.analyses.monthly import combined, mean_percent_change, staged_symbol_months
+from marketmart.analyses.inputs import fact_rows_of, report_inputs
+from marketmart.analyses.monthly import combined, mean_percent_change, listed_symbol_months
 from marketmart.functions.dates import enclosing_periods
 from marketmart.functions.prices import FACT
 from marketmart.operators.grouping import top_per_group
 from marketmart.operators.joins import lookup
 from marketmart.plans.calendar import time_dimension
-from marketmart.plans.hierarchy import linked_companies, offered_industries
-from marketmart.plans.prices import calendar_rows, fact_rows, latest_versions, staged_fact_rows
-from marketmart.sources.staging import Staging
+from marketmart.plans.prices import fact_rows, latest_versions
 
 
 def peak_volumes(months: DataFrame) -> DataFrame:
@@ -33,9 +32,11 @@ def peak_volumes(months: DataFrame) -> DataFrame:
     return periods.withColumn("volume_rank", F.rank().over(by_volume))
 
 
-def peak_trading_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+def peak_trading_volume(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find the peak trading volumes by month, quarter and year."""
-    return peak_volumes(staged_symbol_months(Staging(spark, input_dir)))
+    return peak_volumes(listed_symbol_months(report_inputs(spark, input_dir, warehouse_dir)))
 
 
 def calendar_activity(fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -49,9 +50,12 @@ def calendar_activity(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     return calendar.join(days, "date").select(*calendar.columns, *days.columns[1:])
 
 
-def trading_calendar_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+def trading_calendar_activity(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Set each day's volume, advances and declines on the calendar, to slice by week or weekday."""
-    return calendar_activity(staged_fact_rows(Staging(spark, input_dir)), time_dimension(spark))
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return calendar_activity(fact_rows_of(inputs), time_dimension(spark))
 
 
 def sector_months(months: DataFrame) -> DataFrame:
@@ -65,9 +69,12 @@ def sector_months(months: DataFrame) -> DataFrame:
     )
 
 
-def sector_monthly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
+def sector_monthly_performance(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show each sector's symbols, volume, volume-weighted price and mean change by month."""
-    return sector_months(staged_symbol_months(Staging(spark, input_dir), "sector"))
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return sector_months(listed_symbol_months(inputs, "sector"))
 
 
 def sector_event_rates(months: DataFrame) -> DataFrame:
@@ -84,22 +91,21 @@ def sector_event_rates(months: DataFrame) -> DataFrame:
     )
 
 
-def event_impact_by_sector_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
+def event_impact_by_sector_quarter(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show how often each sector has moderate and high-impact price events, quarter by quarter."""
-    return sector_event_rates(staged_symbol_months(Staging(spark, input_dir), "sector"))
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return sector_event_rates(listed_symbol_months(inputs, "sector"))
 
 
-def volume_rollup(fact: DataFrame, companies: DataFrame) -> DataFrame:
+def volume_rollup(fact: DataFrame, linked: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Yearly rows, symbols and volume per industry, per sector and in all, for linked symbols.
 
     A symbol has one place in the hierarchy, so its yearly totals simply add up at every level.
     """
-    industries = (
-        linked_companies(companies)
-        .groupBy("symbol")
-        .agg(F.min("industry_name").alias("industry_name"))
-    )
-    places = lookup(industries, offered_industries(companies), ["industry_name"], "inner")
+    industries = linked.groupBy("symbol").agg(F.min("industry_name").alias("industry_name"))
+    places = lookup(industries, hierarchy, ["industry_name"], "inner")
     symbol_years = fact.groupBy("symbol", F.year("trade_date").alias("trade_year")).agg(
         F.count("*").alias("rows"), F.sum("volume").alias("volume")
     )
@@ -121,10 +127,12 @@ def volume_rollup(fact: DataFrame, companies: DataFrame) -> DataFrame:
     return totals.select("trade_year", level_name.alias("rollup_level"), *totals.columns[1:])
 
 
-def hierarchy_volume_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+def hierarchy_volume_rollup(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Roll yearly trading volume up from industry to sector to the whole market."""
-    staging = Staging(spark, input_dir)
-    return volume_rollup(calendar_rows(staging.prices()), staging.companies())
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return volume_rollup(inputs.calendar_prices(), inputs.linked_companies(), inputs.industries())
 
 
 def top_movers(fact: DataFrame, n: int) -> DataFrame:
@@ -139,7 +147,9 @@ def top_movers(fact: DataFrame, n: int) -> DataFrame:
     return ranked.select("trade_date", "direction", "rank_no", "symbol", change)
 
 
-def daily_top_movers(spark: SparkSession, input_dir: str, n: int = 5) -> DataFrame:
+def daily_top_movers(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, n: int = 5
+) -> DataFrame:
     """List each trading day's ``n`` biggest gainers and losers, by their latest prices."""
-    staging = Staging(spark, input_dir)
-    return top_movers(fact_rows(latest_versions(staging.prices()), staging.companies()), n)
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return top_movers(fact_rows(latest_versions(inputs.prices()), inputs.companies()), n)

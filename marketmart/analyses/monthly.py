@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.analyses.inputs import Inputs
 from marketmart.functions.prices import FACT, HIGH_IMPACT_MOVE, SIGNIFICANT_MOVE
-from marketmart.plans.prices import calendar_rows, of_listed_symbols
-from marketmart.sources.staging import Staging
+from marketmart.plans.prices import of_listed_symbols
 
 
 def symbol_months(fact: DataFrame, *aggregates: Column) -> DataFrame:
@@ -30,10 +30,10 @@ def symbol_months(fact: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def staged_symbol_months(staging: Staging, *attributes: str) -> DataFrame:
-    """``symbol_months`` of the staged prices that are fact rows, with company ``attributes``."""
-    months = symbol_months(calendar_rows(staging.prices()))
-    return of_listed_symbols(months, staging.companies(), *attributes)
+def listed_symbol_months(inputs: Inputs, *attributes: str) -> DataFrame:
+    """``symbol_months`` of the prices that are fact rows, with company ``attributes``."""
+    months = symbol_months(inputs.calendar_prices())
+    return of_listed_symbols(months, inputs.companies(), *attributes)
 
 
 def combined(*totals: str) -> list[Column]:

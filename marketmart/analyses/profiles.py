@@ -5,34 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.analyses.inputs import Inputs, report_inputs
 from marketmart.functions.text import match_key
 from marketmart.operators.components import connected_components
 from marketmart.operators.grouping import flag_extremes, top_per_group
 from marketmart.operators.joins import lookup
-from marketmart.plans.hierarchy import linked_companies, offered_industries
 from marketmart.plans.sectors import KEY_COMPANIES, largest_companies
-from marketmart.sources.staging import Staging
 
 
-def sector_industry_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the linked companies and average their head count along the hierarchy."""
-    companies = Staging(spark, input_dir).companies()
-    per_industry = linked_companies(companies).groupBy("industry_name")
+def industry_summary(inputs: Inputs) -> DataFrame:
+    """The linked companies and their mean head count per sector and industry."""
     return (
-        per_industry.agg(
+        inputs.linked_companies()
+        .groupBy("industry_name")
+        .agg(
             F.count("*").alias("number_of_companies"),
             F.avg("fulltime_employees").alias("average_employees"),
         )
-        .join(offered_industries(companies), "industry_name")
+        .join(inputs.industries(), "industry_name")
         .select("sector_name", "industry_name", "number_of_companies", "average_employees")
         .orderBy("sector_name", "industry_name")
     )
 
 
-def sector_market_cap_extremes(spark: SparkSession, input_dir: str) -> DataFrame:
+def sector_industry_summary(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count the linked companies and average their head count along the hierarchy."""
+    return industry_summary(report_inputs(spark, input_dir, warehouse_dir))
+
+
+def sector_market_cap_extremes(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Total each sector's market cap, and flag the highest and the lowest."""
     totals = (
-        Staging(spark, input_dir)
+        report_inputs(spark, input_dir, warehouse_dir)
         .companies()
         .where(F.col("sector").isNotNull())
         .groupBy("sector")
@@ -42,10 +50,10 @@ def sector_market_cap_extremes(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def top_companies_per_sector(
-    spark: SparkSession, input_dir: str, n: int = KEY_COMPANIES
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, n: int = KEY_COMPANIES
 ) -> DataFrame:
     """List each sector's ``n`` largest companies, the rows behind its sector profile."""
-    return largest_companies(Staging(spark, input_dir).companies(), n)
+    return largest_companies(report_inputs(spark, input_dir, warehouse_dir).companies(), n)
 
 
 def fastest_growing(companies: DataFrame, n: int) -> DataFrame:
@@ -64,9 +72,11 @@ def fastest_growing(companies: DataFrame, n: int) -> DataFrame:
     )
 
 
-def top_revenue_growth(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
+def top_revenue_growth(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, n: int = 10
+) -> DataFrame:
     """List the ``n`` companies with the highest revenue growth."""
-    return fastest_growing(Staging(spark, input_dir).companies(), n)
+    return fastest_growing(report_inputs(spark, input_dir, warehouse_dir).companies(), n)
 
 
 def identity_groups(profiles: DataFrame) -> DataFrame:
@@ -93,7 +103,8 @@ def identity_groups(profiles: DataFrame) -> DataFrame:
     return lookup(grouped, sizes, ["group_symbol"]).fillna({"group_size": 1})
 
 
-def company_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def company_identity_groups(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Group the symbols of one firm through share classes, renames and ticker changes."""
-    staging = Staging(spark, input_dir)
-    return identity_groups(staging.companies().unionByName(staging.new_listings()))
+    return identity_groups(report_inputs(spark, input_dir, warehouse_dir).all_profiles())

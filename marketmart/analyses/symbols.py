@@ -12,16 +12,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketmart.analyses.inputs import Inputs, report_inputs
 from marketmart.functions.numbers import correlation, slope
 from marketmart.functions.prices import FACT
 from marketmart.plans.calendar import is_weekend
-from marketmart.plans.prices import SYMBOL_DAY, calendar_rows, of_listed_symbols
-from marketmart.sources.staging import Staging
+from marketmart.plans.prices import SYMBOL_DAY, of_listed_symbols
 
 
-def _from_staging(staging: Staging, report: Callable[..., DataFrame], *options: int) -> DataFrame:
+def _for_listed(inputs: Inputs, report: Callable[..., DataFrame], *options: int) -> DataFrame:
     """Run a report for all symbols and then keep the listed ones, which reuses its partitioning."""
-    return of_listed_symbols(report(calendar_rows(staging.prices()), *options), staging.companies())
+    return of_listed_symbols(report(inputs.calendar_prices(), *options), inputs.companies())
 
 
 def weighted_prices(fact: DataFrame) -> DataFrame:
@@ -31,9 +31,11 @@ def weighted_prices(fact: DataFrame) -> DataFrame:
     )
 
 
-def vwap_by_symbol(spark: SparkSession, input_dir: str) -> DataFrame:
+def vwap_by_symbol(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Compute each symbol's volume-weighted average opening price over its whole history."""
-    return _from_staging(Staging(spark, input_dir), weighted_prices)
+    return _for_listed(report_inputs(spark, input_dir, warehouse_dir), weighted_prices)
 
 
 def volume_sensitivity(fact: DataFrame) -> DataFrame:
@@ -50,9 +52,11 @@ def volume_sensitivity(fact: DataFrame) -> DataFrame:
     )
 
 
-def price_volume_relationship(spark: SparkSession, input_dir: str) -> DataFrame:
+def price_volume_relationship(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Measure for each symbol how its daily percent price change relates to trading volume."""
-    return _from_staging(Staging(spark, input_dir), volume_sensitivity)
+    return _for_listed(report_inputs(spark, input_dir, warehouse_dir), volume_sensitivity)
 
 
 def traded_dates(fact: DataFrame) -> DataFrame:
@@ -86,9 +90,11 @@ def calendar_gaps(histories: DataFrame) -> DataFrame:
     )
 
 
-def price_calendar_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def price_calendar_gaps(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find the stretches of market days on which a symbol's price history has no row."""
-    return calendar_gaps(_from_staging(Staging(spark, input_dir), traded_dates))
+    return calendar_gaps(_for_listed(report_inputs(spark, input_dir, warehouse_dir), traded_dates))
 
 
 def trailing_measures(fact: DataFrame, days: int) -> DataFrame:
@@ -130,9 +136,11 @@ def trailing_measures(fact: DataFrame, days: int) -> DataFrame:
     )
 
 
-def rolling_vwap_volatility(spark: SparkSession, input_dir: str, days: int = 30) -> DataFrame:
+def rolling_vwap_volatility(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, days: int = 30
+) -> DataFrame:
     """Track each symbol's volume-weighted price and volatility over trailing calendar days."""
-    return _from_staging(Staging(spark, input_dir), trailing_measures, days)
+    return _for_listed(report_inputs(spark, input_dir, warehouse_dir), trailing_measures, days)
 
 
 def volume_spikes(fact: DataFrame, baseline_days: int, factor: int) -> DataFrame:
@@ -158,7 +166,12 @@ def volume_spikes(fact: DataFrame, baseline_days: int, factor: int) -> DataFrame
 
 
 def volume_spike_days(
-    spark: SparkSession, input_dir: str, baseline_days: int = 20, factor: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    baseline_days: int = 20,
+    factor: int = 3,
 ) -> DataFrame:
     """Find the days when a symbol trades far above its recent volume, and how its price moved."""
-    return _from_staging(Staging(spark, input_dir), volume_spikes, baseline_days, factor)
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return _for_listed(inputs, volume_spikes, baseline_days, factor)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmart.analyses.monthly import combined, mean_percent_change, staged_symbol_months
+from marketmart.analyses.inputs import report_inputs
+from marketmart.analyses.monthly import combined, mean_percent_change, listed_symbol_months
 from marketmart.functions.dates import month_number
 from marketmart.functions.numbers import correlation
 from marketmart.operators.joins import lookup
-from marketmart.sources.staging import Staging
 
 
 def area_monthly_rates(labor: DataFrame) -> DataFrame:
@@ -48,9 +48,11 @@ def area_trends(labor: DataFrame) -> DataFrame:
     ).drop("month_no")
 
 
-def area_unemployment_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_unemployment_trend(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Follow each area's unemployment rate against a year earlier and its trailing mean."""
-    return area_trends(Staging(spark, input_dir).labor())
+    return area_trends(report_inputs(spark, input_dir, warehouse_dir).labor())
 
 
 def market_and_unemployment(months: DataFrame, labor: DataFrame) -> DataFrame:
@@ -62,10 +64,12 @@ def market_and_unemployment(months: DataFrame, labor: DataFrame) -> DataFrame:
     return market.join(rates, "month_start", "left").fillna({"labor_rows": 0})
 
 
-def market_vs_unemployment_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+def market_vs_unemployment_monthly(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Set the market's monthly price change and volume beside the overall unemployment rate."""
-    staging = Staging(spark, input_dir)
-    return market_and_unemployment(staged_symbol_months(staging), staging.labor())
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return market_and_unemployment(listed_symbol_months(inputs), inputs.labor())
 
 
 def lag_correlations(months: DataFrame, labor: DataFrame, max_lag: int) -> DataFrame:
@@ -96,8 +100,8 @@ def lag_correlations(months: DataFrame, labor: DataFrame, max_lag: int) -> DataF
 
 
 def sector_unemployment_lag_correlation(
-    spark: SparkSession, input_dir: str, max_lag: int = 6
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, max_lag: int = 6
 ) -> DataFrame:
     """Test whether a sector's share prices lead unemployment by up to ``max_lag`` months."""
-    staging = Staging(spark, input_dir)
-    return lag_correlations(staged_symbol_months(staging, "sector"), staging.labor(), max_lag)
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return lag_correlations(listed_symbol_months(inputs, "sector"), inputs.labor(), max_lag)

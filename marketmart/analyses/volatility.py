@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketmart.analyses.inputs import report_inputs
 from marketmart.functions.prices import STAGED, risk_level
 from marketmart.operators.clipping import clipping_limits
 from marketmart.operators.joins import lookup
 from marketmart.plans.prices import identified
 from marketmart.plans.risk import risk_levels
-from marketmart.sources.staging import STOCK_PRICES, Staging
 
 
 def risk_exposure(companies: DataFrame, risks: DataFrame) -> DataFrame:
@@ -26,10 +26,12 @@ def risk_exposure(companies: DataFrame, risks: DataFrame) -> DataFrame:
     return tiers.withColumn("cap_share", F.try_divide("total_market_cap", exchange_total))
 
 
-def exchange_risk_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
+def exchange_risk_exposure(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show how each exchange's listed market cap divides among the risk tiers."""
-    staging = Staging(spark, input_dir)
-    return risk_exposure(staging.companies(), risk_levels(staging.raw(STOCK_PRICES), "symbol"))
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return risk_exposure(inputs.companies(), risk_levels(inputs.prices(), "symbol"))
 
 
 def risk_transitions(prices: DataFrame) -> DataFrame:
@@ -49,9 +51,11 @@ def risk_transitions(prices: DataFrame) -> DataFrame:
     )
 
 
-def risk_level_yearly_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
+def risk_level_yearly_transitions(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count how symbols move between risk tiers from one year to the next."""
-    return risk_transitions(Staging(spark, input_dir).prices())
+    return risk_transitions(report_inputs(spark, input_dir, warehouse_dir).prices())
 
 
 def clipped_risks(prices: DataFrame, deviations: float, passes: int) -> DataFrame:
@@ -73,7 +77,12 @@ def clipped_risks(prices: DataFrame, deviations: float, passes: int) -> DataFram
 
 
 def risk_volatility_clipped(
-    spark: SparkSession, input_dir: str, deviations: float = 3.0, passes: int = 10
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    deviations: float = 3.0,
+    passes: int = 10,
 ) -> DataFrame:
     """Rate each symbol's volatility without outlying days, so that no typo sets its risk tier."""
-    return clipped_risks(Staging(spark, input_dir).raw(STOCK_PRICES), deviations, passes)
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    return clipped_risks(inputs.prices(), deviations, passes)

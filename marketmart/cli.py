@@ -23,12 +23,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result to this new Parquet folder")
         types = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            kind, *_ = typing.get_args(types[parameter.name]) or [types[parameter.name]]
+            hint, required = types[parameter.name], parameter.default is parameter.empty
+            kind, *_ = typing.get_args(hint) or [hint]
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=dt.date.fromisoformat if kind is dt.date else kind,
+                nargs="+" if typing.get_origin(hint) is Sequence else None,
+                required=required,
                 default=parameter.default,
-                help="default: %(default)s",
+                help="required" if required else "default: %(default)s",
             )
     return parser
 

@@ -35,6 +35,11 @@ def split_record(record: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line could start a record that goes on in the next line."""
+    return line.rlike(rf'^(?:(?:{_FIELD}),)*+(?:"[^"]*+")*+"[^"]*+\z')
+
+
 def parse_value(text: Column, data_type: str) -> Column:
     """The text as a string, date, int, bigint or double; null if it is empty or no such value."""
     if data_type == "string":

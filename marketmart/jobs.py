@@ -29,14 +29,16 @@ from marketmart.plans import (
     hierarchy,
     ingest,
     labor,
+    price_updates,
     prices,
     refresh,
     risk,
     sectors,
     stock_fact,
+    stored_reports,
     unemployment_fact,
 )
-from marketmart.quality import audits, checks
+from marketmart.quality import audits, checks, stored_audit
 from marketmart.streaming import changes, deliveries
 
 _ENTRY_POINTS = (
@@ -56,6 +58,7 @@ _ENTRY_POINTS = (
     companies.company_append_listings,
     companies.company_headquarters_scd1,
     companies.company_mark_traded,
+    companies.company_manual_edit,
     hierarchy.dim_sector_load,
     hierarchy.dim_industry_load,
     hierarchy.hierarchy_insert_if_absent,
@@ -68,14 +71,16 @@ _ENTRY_POINTS = (
     labor.dim_state_labor_load,
     risk.dim_risk_load,
     events.dim_event_load,
+    events.event_manual_revision,
     event_versions.event_scd2_apply_batch,
     event_versions.event_scd2_history,
     event_versions.event_as_of_snapshot,
     headquarters.company_headquarters_history,
     prices.price_latest_version,
     stock_fact.fact_stock_load,
-    stock_fact.fact_stock_incremental_append,
-    stock_fact.fact_stock_apply_corrections,
+    price_updates.fact_stock_incremental_append,
+    price_updates.price_dimensions_refresh,
+    price_updates.fact_stock_apply_corrections,
     stock_fact.fact_stock_volume_backfill,
     unemployment_fact.fact_company_unemployment_load,
     unemployment_fact.fact_company_unemployment_all_months,
@@ -89,7 +94,10 @@ _ENTRY_POINTS = (
     audits.audit_link_counts,
     audits.audit_unlinked_companies,
     audits.audit_unmatched_industries,
+    stored_audit.warehouse_stored_audit,
     # Reports
+    stored_reports.warehouse_stored_reports,
+    headquarters.sector_unemployment_as_of,
     profiles.sector_industry_summary,
     profiles.sector_market_cap_extremes,
     profiles.top_companies_per_sector,

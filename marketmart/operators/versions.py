@@ -1,6 +1,6 @@
 """Slowly changing dimensions of type 2: every change closes a version and opens the next.
 
-A version holds from ``valid_from`` up to, but not including, ``valid_to``.
+A version holds from ``valid_from`` up to, but not including, ``valid_to``. A null end is open.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ VERSION_COLUMNS = {
 }
 
 
-def valid_on(day: dt.date) -> Column:
+def valid_on(day: dt.date | Column) -> Column:
     """Whether a version holds on the day."""
-    return (F.col("valid_from") <= day) & (F.col("valid_to") > day)
+    start, end = F.col("valid_from"), F.col("valid_to")
+    return (start.isNull() | (start <= day)) & (end.isNull() | (end > day))
 
 
 def expire(versions: DataFrame, condition: Column, day: dt.date) -> DataFrame:
@@ -48,10 +49,12 @@ class Versioning:
     id_column: str
     keys: tuple[str, ...]
     tracked: tuple[str, ...]
-    open_end: dt.date = END_OF_TIME
+    open_end: dt.date | None = END_OF_TIME
 
     def begin(self, rows: DataFrame, day: dt.date) -> DataFrame:
         """Make rows current from ``day``. Version columns that they already have stay."""
+        if self.open_end and self.open_end <= day:
+            raise ValueError(f"the open end {self.open_end} is not after the first day {day}")
         return add_columns(
             rows,
             VERSION_COLUMNS,

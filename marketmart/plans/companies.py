@@ -1,19 +1,27 @@
-"""The company dimension: its load, new listings, headquarters moves and the traded flag."""
+"""The company dimension: its load, new listings, moves, edits by hand and the traded flag."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.functions.text import clean_name
 from marketmart.operators.grouping import top_per_group
 from marketmart.operators.numbering import number_rows
-from marketmart.operators.shaping import add_columns, conform
-from marketmart.operators.updates import overwrite_with_latest, update_where_exists
-from marketmart.sources.staging import HEADQUARTERS_MOVES, STOCK_PRICES, Staging
-from marketmart.sources.tables import DIM_COMPANY
+from marketmart.operators.shaping import add_columns, conform, literal_rows
+from marketmart.operators.updates import overwrite_with_latest, update_from, update_where_exists
+from marketmart.sources.staging import COMPANIES, HEADQUARTERS_MOVES, STOCK_PRICES, Staging
+from marketmart.sources.tables import DIM_COMPANY, Table
 from marketmart.sources.warehouse import Change, Warehouse
 
+COMPANY_EDITS = Table(
+    "company_edits", {"company_id": "bigint", "headquarters": "string", "matched_rows": "bigint"}
+)
+
+_NAMES = ("short_name", "long_name")
+
 # A digest stands in for the summary, which is too long to be a sort key.
 _ID_ORDER = (
     "symbol",
@@ -27,13 +35,22 @@ _ID_ORDER = (
     "market_cap",
     "revenue_growth",
     "summary_digest",
+    "ebitda",
 )
 
 
 def company_attributes(companies: DataFrame) -> DataFrame:
     """Profiles as the dimension shows them: names cleaned, and the city as headquarters."""
-    cleaned = {name: clean_name(name) for name in ("short_name", "long_name")}
-    return companies.withColumns(cleaned).withColumnRenamed("city", "headquarters")
+    cleaned = {name: clean_name(name) for name in _NAMES}
+    delivered = {f"delivered_{name}": F.col(name) for name in _NAMES}
+    return companies.withColumns(cleaned | delivered).withColumnRenamed("city", "headquarters")
+
+
+def stored_profiles(dimension: DataFrame) -> DataFrame:
+    """Dimension rows as profiles again: names as delivered, and the headquarters as the city."""
+    delivered = {name: F.col(f"delivered_{name}") for name in _NAMES}
+    profiles = dimension.withColumns(delivered).withColumnRenamed("headquarters", "city")
+    return profiles.select(*COMPANIES.columns)
 
 
 def company_dimension(companies: DataFrame) -> DataFrame:
@@ -80,7 +97,8 @@ def dim_company_load(
     """Load the company dimension, with surrogate keys and consistently capitalized names."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
     stored = warehouse.store(DIM_COMPANY, lambda: company_dimension(staging.companies()))
-    return stored.drop("industry_id", "market_cap", "revenue_growth", "move_id", "moved_at")
+    described = ("sector", "industry", "exchange_name", "headquarters", "fulltime_employees")
+    return stored.select("company_id", "symbol", *_NAMES, *described, "long_business_summary")
 
 
 def company_append_listings(
@@ -120,3 +138,32 @@ def company_mark_traded(
     with warehouse.change() as change:
         change.rewrite(DIM_COMPANY, lambda rows: with_traded_flag(rows, staging.raw(STOCK_PRICES)))
     return change.read(DIM_COMPANY).select("symbol", "exchange_name", "has_prices")
+
+
+def company_manual_edit(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    company_ids: Sequence[int],
+    headquarters: str,
+) -> DataFrame:
+    """Set the headquarters of single company rows by hand, and show all rows before and after.
+
+    ``company_edits`` logs how many rows each edit matched. An unknown id changes nothing.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    before = stored_companies(Staging(spark, input_dir), warehouse)
+    wanted = [{"company_id": one, "headquarters": headquarters} for one in set(company_ids)]
+    edits = literal_rows(spark, COMPANY_EDITS.columns, wanted).drop("matched_rows")
+    with warehouse.change() as change:
+        hits = change.read(DIM_COMPANY).where(F.col("company_id").isin(list(company_ids)))
+        hits = hits.groupBy("company_id").agg(F.count("*").alias("matched_rows"))
+        change.append(COMPANY_EDITS, edits.join(hits, "company_id", "left").fillna(0))
+        change.rewrite_keys(
+            DIM_COMPANY,
+            edits.select("company_id"),
+            lambda stored: update_from(stored, edits, ["company_id"]),
+        )
+    earlier = before.selectExpr("company_id", "symbol", "headquarters AS previous_headquarters")
+    return earlier.join(change.read(DIM_COMPANY).select(*edits.columns), "company_id")

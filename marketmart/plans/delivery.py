@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.operators.joins import matched, unmatched
-from marketmart.plans.companies import offered_listings, stored_companies
-from marketmart.plans.events import CYCLE_CHANGE_DATE, append_events, dim_event_load, shown_events
-from marketmart.plans.ingest import LOADED_FILES, delivered_records, load_feed
+from marketmart.operators.versions import END_OF_TIME
+from marketmart.plans.calendar import today
+from marketmart.plans.companies import stored_companies
+from marketmart.plans.event_versions import ensure_events, post_prices
+from marketmart.plans.events import shown_events
+from marketmart.plans.ingest import LOADED_FILES, deliveries, load_feed
 from marketmart.plans.labor import (
     append_labor_markets,
     append_locations,
     state_labor_dimension,
     stored_locations,
 )
-from marketmart.plans.stock_fact import append_load, ensure_stock_fact, known_companies
+from marketmart.plans.listings import list_companies
+from marketmart.plans.price_updates import update_prices
+from marketmart.plans.stock_fact import ensure_stock_fact
 from marketmart.session import side_by_side
-from marketmart.sources.feeds import COMPANY_FEED, LABOR_FEED, PRICE_FEED, Feed
+from marketmart.sources.feeds import COMPANY_FEED, FILE, LABOR_FEED, PORTION, PRICE_FEED, Feed
 from marketmart.sources.staging import Staging
 from marketmart.sources.tables import (
     DIM_COMPANY,
@@ -36,15 +40,31 @@ from marketmart.sources.warehouse import Change, Warehouse
 def claim_unposted(change: Change, feed: Feed, target: Table) -> DataFrame:
     """The feed's staged rows that ``target`` has not taken yet, which now count as posted.
 
-    A target that has been loaded afresh has lost its marks, and so gets all files again.
+    A file is held back unless its header is the declared one, since its fields may mean something
+    else. Records that landed ahead of their header wait for it. A target that has been loaded
+    afresh has lost its marks, and so gets all files again.
     """
-    ledger = Table(f"{target.name}_posted_files", {"file_name": "string"})
+    ledger = _ledger(target)
     if not change.mark(target, "has_ledger"):
         change.clear(ledger)
         change.set_marks(target, has_ledger=True)
     loaded = change.read(LOADED_FILES).where(F.col("feed") == feed.name)
-    claimed = change.append(ledger, unmatched(loaded, change.read(ledger), ["file_name"]))
-    return matched(change.read(feed.table), claimed, ["file_name"])
+    trusted = loaded.where("header_as_declared")
+    trusted = trusted.union(matched(loaded.where("header IS NULL"), trusted, FILE))
+    claimed = change.append(ledger, unmatched(trusted, change.read(ledger), list(PORTION)))
+    return matched(change.read(feed.table), claimed, list(PORTION))
+
+
+def _ledger(target: Table) -> Table:
+    return Table(f"{target.name}_posted_files", PORTION)
+
+
+def post_locations(staging: Staging, warehouse: Warehouse) -> None:
+    """Stage the landed labor files and append them to the location dimension alone."""
+    stored_locations(staging, warehouse)
+    with warehouse.change() as change:
+        load_feed(change, LABOR_FEED, deliveries(staging, LABOR_FEED, None))
+        append_locations(change, claim_unposted(change, LABOR_FEED, DIM_LOCATION))
 
 
 def fact_stock_post_delivery(
@@ -53,13 +73,15 @@ def fact_stock_post_delivery(
     warehouse_dir: str | None = None,
     csv_dir: str | None = None,
 ) -> DataFrame:
-    """Stage the delivered price files and append them to the stock fact, each file once."""
+    """Stage the delivered price files and append them to the stock fact, each record once.
+
+    Stored risks are renewed with them.
+    """
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
     ensure_stock_fact(staging, warehouse)
     with warehouse.change() as change:
-        load_feed(change, PRICE_FEED, delivered_records(staging, PRICE_FEED, csv_dir))
-        prices = claim_unposted(change, PRICE_FEED, FACT_STOCK)
-        append_load(change, prices, known_companies(change, staging.companies()))
+        load_feed(change, PRICE_FEED, deliveries(staging, PRICE_FEED, csv_dir))
+        update_prices(change, staging.companies(), claim_unposted(change, PRICE_FEED, FACT_STOCK))
     return change.read(FACT_STOCK).drop("correction_id", "issued_at", "trade_year")
 
 
@@ -68,15 +90,20 @@ def event_post_delivery(
     input_dir: str,
     warehouse_dir: str | None = None,
     csv_dir: str | None = None,
-    change_date: dt.date = CYCLE_CHANGE_DATE,
+    change_date: dt.date | None = None,
+    load_date: dt.date | None = None,
+    open_end: dt.date = END_OF_TIME,
 ) -> DataFrame:
-    """Stage the delivered price files and add their events to the dimension, each file once."""
+    """Stage the delivered price files and add their events to the dimension, each record once.
+
+    A delivered move on a known day becomes its next version, from ``change_date`` or else today.
+    """
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
-    if not warehouse.snapshot().has(DIM_EVENT):
-        dim_event_load(spark, input_dir, warehouse.root)
+    ensure_events(staging, warehouse, load_date or change_date, open_end)
     with warehouse.change() as change:
-        load_feed(change, PRICE_FEED, delivered_records(staging, PRICE_FEED, csv_dir))
-        append_events(change, claim_unposted(change, PRICE_FEED, DIM_EVENT), change_date)
+        load_feed(change, PRICE_FEED, deliveries(staging, PRICE_FEED, csv_dir))
+        posted = claim_unposted(change, PRICE_FEED, DIM_EVENT)
+        post_prices(change, posted, "load_no", change_date or today())
     return shown_events(change)
 
 
@@ -86,13 +113,17 @@ def company_post_delivery(
     warehouse_dir: str | None = None,
     csv_dir: str | None = None,
 ) -> DataFrame:
-    """Stage the delivered company files and add their unknown symbols to the company dimension."""
+    """Stage the delivered company files and add their unknown symbols to the company dimension.
+
+    The newcomers are linked to the hierarchy, and reach all other stored tables that they bear on.
+    """
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
     stored_companies(staging, warehouse)
     with warehouse.change() as change:
-        load_feed(change, COMPANY_FEED, delivered_records(staging, COMPANY_FEED, csv_dir))
-        profiles = claim_unposted(change, COMPANY_FEED, DIM_COMPANY)
-        change.insert_if_absent(DIM_COMPANY, offered_listings(profiles), ["symbol"])
+        load_feed(change, COMPANY_FEED, deliveries(staging, COMPANY_FEED, csv_dir))
+        list_companies(change, claim_unposted(change, COMPANY_FEED, DIM_COMPANY).drop(*PORTION))
+        if change.has(FACT_STOCK):
+            update_prices(change, staging.companies())
     return change.read(DIM_COMPANY).select("company_id", "symbol", "long_name", "headquarters")
 
 
@@ -102,7 +133,7 @@ def labor_post_delivery(
     warehouse_dir: str | None = None,
     csv_dir: str | None = None,
 ) -> DataFrame:
-    """Stage the delivered labor files and append them to both labor dimensions, each file once.
+    """Stage the delivered labor files and append them to both labor dimensions, each record once.
 
     Returns the labor-market dimension, whose averages now cover the delivery too.
     """
@@ -114,12 +145,17 @@ def labor_post_delivery(
         lambda: warehouse.ensure(DIM_STATE_LABOR, lambda: state_labor_dimension(labor)),
     )
     with warehouse.change() as change:
-        load_feed(change, LABOR_FEED, delivered_records(staging, LABOR_FEED, csv_dir))
-        all_reports = labor.unionByName(change.read(LABOR_FEED.table).drop("file_name"))
-        unposted = partial(claim_unposted, change, LABOR_FEED)
+        load_feed(change, LABOR_FEED, deliveries(staging, LABOR_FEED, csv_dir))
+
+        def post_markets() -> None:
+            added = claim_unposted(change, LABOR_FEED, DIM_STATE_LABOR)
+            ledger = change.read(_ledger(DIM_STATE_LABOR))
+            posted = matched(change.read(LABOR_FEED.table), ledger, list(PORTION)).drop(*PORTION)
+            append_labor_markets(change, added, labor.unionByName(posted))
+
         side_by_side(
             spark,
-            lambda: append_locations(change, unposted(DIM_LOCATION)),
-            lambda: append_labor_markets(change, unposted(DIM_STATE_LABOR), all_reports),
+            lambda: append_locations(change, claim_unposted(change, LABOR_FEED, DIM_LOCATION)),
+            post_markets,
         )
     return change.read(DIM_STATE_LABOR)

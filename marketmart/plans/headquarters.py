@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.operators.joins import matched
+from marketmart.operators.joins import lookup, matched
 from marketmart.operators.shaping import conform, union_all
-from marketmart.operators.versions import Versioning
-from marketmart.plans.calendar import FIRST_DAY, LAST_DAY
+from marketmart.operators.versions import Versioning, valid_on
+from marketmart.plans.delivery import post_locations
 from marketmart.plans.prices import symbol_attributes
+from marketmart.session import side_by_side
 from marketmart.sources.staging import HEADQUARTERS_MOVES, Staging
-from marketmart.sources.tables import Table
+from marketmart.sources.tables import DIM_LOCATION, Table
 from marketmart.sources.warehouse import Warehouse
 
 HEADQUARTERS_HISTORY = Table(
@@ -31,18 +32,18 @@ HEADQUARTERS_HISTORY = Table(
 
 
 def headquarters_history(companies: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each symbol's successive headquarters, from the first to the last day of the calendar.
+    """Each symbol's successive headquarters. The first has no start and the last no end.
 
     The first is the city of its profile. Moves of unknown symbols and to the same city are none.
     """
-    origins = symbol_attributes(companies, "city").withColumn("valid_from", F.lit(FIRST_DAY))
+    origins = symbol_attributes(companies, "city")
     later = (
         matched(moves, companies, ["symbol"])
         .withColumnRenamed("new_city", "city")
         .withColumn("valid_from", F.col("changed_at").cast("date"))
     )
     changes = union_all([origins, later]).withColumn("stay_id", F.lit(None).cast("bigint"))
-    versioning = Versioning("stay_id", ("symbol",), ("city",), LAST_DAY)
+    versioning = Versioning("stay_id", ("symbol",), ("city",), open_end=None)
     stays = versioning.replay(changes, ("changed_at", "move_id"), next_id=1)
     return conform(stays.withColumnRenamed("city", "headquarters"), HEADQUARTERS_HISTORY.columns)
 
@@ -54,3 +55,48 @@ def company_headquarters_history(
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
     companies, moves = staging.companies(), staging.raw(HEADQUARTERS_MOVES)
     return warehouse.store(HEADQUARTERS_HISTORY, lambda: headquarters_history(companies, moves))
+
+
+def sector_rates_as_of(history: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per sector and report date, the mean rate of the areas where its symbols were based then.
+
+    Equal stays are counted before they meet the reports, so symbols and dates are never paired.
+    """
+    rates = (
+        locations.dropna(subset=["state_area", "report_date", "unemployment_rate"])
+        .groupBy(F.col("state_area").alias("headquarters"), "report_date")
+        .agg(F.avg("unemployment_rate").alias("rate"))
+    )
+    moved, symbols = (F.col("version_no") > 1).alias("moved"), F.col("count")
+    stays = (
+        lookup(history, symbol_attributes(companies, "sector"), ["symbol"])
+        .groupBy("headquarters", "sector", "valid_from", "valid_to", moved)
+        .count()
+    )
+    return (
+        lookup(stays, rates, ["headquarters"], "inner")
+        .where(valid_on(F.col("report_date")))
+        .groupBy("sector", "report_date")
+        .agg(
+            F.sum(symbols).alias("symbol_count"),
+            F.sum(symbols * F.col("moved").cast("int")).alias("moved_symbols"),
+            (F.sum(symbols * F.col("rate")) / F.sum(symbols)).alias("avg_unemployment_rate"),
+        )
+    )
+
+
+def sector_unemployment_as_of(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Follow each sector's home-area unemployment, placing companies where they were at the time.
+
+    The stored headquarters history and location dimension are first brought up to date with the
+    moves and the landed labor files.
+    """
+    staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
+    history, _ = side_by_side(
+        spark,
+        lambda: company_headquarters_history(spark, input_dir, warehouse.root),
+        lambda: post_locations(staging, warehouse),
+    )
+    return sector_rates_as_of(history, staging.companies(), warehouse.read(DIM_LOCATION))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from marketmart.functions.text import clean_name, match_key
 from marketmart.operators.joins import lookup, matched
 from marketmart.operators.shaping import conform
+from marketmart.operators.updates import update_from
 from marketmart.plans.companies import company_attributes, stored_companies
 from marketmart.session import side_by_side
+from marketmart.sources.scratch import materialize
 from marketmart.sources.staging import Staging
 from marketmart.sources.tables import DIM_COMPANY, DIM_INDUSTRY, DIM_SECTOR
 from marketmart.sources.warehouse import Change, Snapshot, Warehouse
@@ -90,6 +92,18 @@ def with_industry_ids(rows: DataFrame, companies: DataFrame, industries: DataFra
     return conform(keyed, dict(rows.dtypes) | {"industry_id": "bigint"})
 
 
+def link_unlinked(change: Change, profiles: DataFrame) -> None:
+    """Link the stored companies without an industry, through their own names and the profiles'."""
+    claim, companies = ["long_name", "industry"], change.read(DIM_COMPANY)
+    claims = companies.select(*claim).union(profiles.select(*claim))
+    unlinked = companies.where("industry_id IS NULL").select("company_id", "long_name")
+    linked = with_industry_ids(unlinked, claims, change.read(DIM_INDUSTRY))
+    found = materialize(linked.select("company_id", "industry_id").dropna())
+    if not found.isEmpty():
+        keys = found.select("company_id")
+        change.rewrite_keys(DIM_COMPANY, keys, lambda rows: update_from(rows, found, keys.columns))
+
+
 def _load_hierarchy(staging: Staging, warehouse: Warehouse) -> Snapshot:
     with warehouse.change() as change:
         extend_hierarchy(change, staging.companies())

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.operators.joins import unmatched
+from marketmart.operators.bags import surplus
+from marketmart.operators.joins import lookup, matched
 from marketmart.operators.shaping import union_all
 from marketmart.session import side_by_side
 from marketmart.sources.feeds import (
     COMPANY_FEED,
     FEEDS,
+    FILE,
     LABOR_FEED,
+    PORTION,
     PRICE_FEED,
     Feed,
     csv_records,
@@ -20,7 +23,7 @@ from marketmart.sources.feeds import (
     with_outcome,
 )
 from marketmart.sources.scratch import materialize
-from marketmart.sources.staging import LANDING_RECORDS, Staging
+from marketmart.sources.staging import LANDING_RECORDS, LATER_LANDING_RECORDS, Staging
 from marketmart.sources.tables import Table
 from marketmart.sources.warehouse import Change, Warehouse
 
@@ -37,7 +40,7 @@ LOAD_LOG = Table(
         "header_as_declared": "boolean",
     },
 )
-LOADED_FILES = Table("loaded_files", LOAD_LOG.columns)
+LOADED_FILES = Table("loaded_files", {**LOAD_LOG.columns, **PORTION, "was_known": "boolean"})
 QUARANTINED_RECORDS = Table(
     "quarantined_records",
     {
@@ -46,15 +49,16 @@ QUARANTINED_RECORDS = Table(
         "record_no": "int",
         "record_text": "string",
         "reason": "string",
+        "source": "string",
     },
 )
 
 
-def file_summaries(parsed: DataFrame) -> DataFrame:
-    """Per feed and file, its records by outcome and whether its header is the declared one."""
+def file_summaries(parsed: DataFrame, *file: str) -> DataFrame:
+    """Per feed and ``file``, its records by outcome and whether its header is the declared one."""
     outcome = F.col("outcome")
     header_fits = F.bool_and(F.when(outcome == "header", F.col("reason").isNull()))
-    return parsed.groupBy("feed", "file_name").agg(
+    return parsed.groupBy("feed", *file).agg(
         F.count_if(outcome.isin(*_OUTCOMES)).alias("data_records"),
         *[F.count_if(outcome == name).alias(name) for name in _OUTCOMES],
         F.min(F.when(outcome == "header", F.col("record_text"))).alias("header"),
@@ -62,38 +66,55 @@ def file_summaries(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_feed(change: Change, feed: Feed, records: DataFrame) -> None:
-    """Stage a feed's accepted records and quarantine its rejected ones.
+def load_feed(change: Change, feed: Feed, delivered: list[DataFrame]) -> None:
+    """Stage the accepted records of successive deliveries, and quarantine the rejected ones.
 
-    Each file is entered in ``loaded_files``, which also reports an unexpected header. A file whose
-    name is there already is passed over, so a rerun adds nothing.
+    A record is taken once, so a rerun adds nothing and the rest of a half-landed file is added.
+    Each file with new records is entered in ``loaded_files``, which also reports whether its
+    header is the declared one and whether it ``was_known`` and so has changed.
     """
-    loaded = change.read(LOADED_FILES).where(F.col("feed") == feed.name)
-    outcome = F.col("outcome")
+    seen = Table(f"seen_{feed.name}_records", {"identity": "binary"})
+    last_load, outcome = change.mark(feed.table, "load_no", 0), F.col("outcome")
+    records = union_all(
+        [
+            rows.withColumns({"feed": F.lit(feed.name), "load_no": F.lit(load_no)})
+            for load_no, rows in enumerate(delivered, start=last_load + 1)
+        ]
+    )
+    new = surplus(records, change.read(seen), ["identity"]) if change.has(seen) else records
     parsed = materialize(
-        parse_records(unmatched(records, loaded, ["file_name"]), feed)
-        .withColumn("record_text", F.when(outcome != "accepted", F.col("record_text")))
-        .withColumn("feed", F.lit(feed.name))
+        parse_records(new, feed).withColumn(
+            "record_text", F.when(outcome != "accepted", F.col("record_text"))
+        )
     )
+
+    headers = matched(parse_records(records.where("is_header"), feed), parsed, FILE)
+    known = change.read(LOADED_FILES).select("feed", *FILE, F.lit(True).alias("was_known"))
+    summaries = file_summaries(parsed.unionByName(headers), *PORTION)
+    entries = lookup(summaries, known.distinct(), ["feed", *FILE]).fillna({"was_known": False})
     side_by_side(
         change.spark,
         lambda: change.append(feed.table, parsed.where(outcome == "accepted")),
         lambda: change.append(QUARANTINED_RECORDS, parsed.where(outcome == "rejected")),
-        lambda: change.append(LOADED_FILES, file_summaries(parsed)),
+        lambda: change.append(LOADED_FILES, entries),
+        lambda: change.append(seen, parsed),
     )
+    change.set_marks(feed.table, load_no=last_load + len(delivered))
 
 
-def delivered_records(staging: Staging, feed: Feed, csv_dir: str | None) -> DataFrame:
-    """A feed's records from the CSV files in ``csv_dir``, or else from the landing table."""
+def deliveries(staging: Staging, feed: Feed, csv_dir: str | None) -> list[DataFrame]:
+    """A feed's records from the CSV files in ``csv_dir``, or else from each landing table."""
     if csv_dir:
-        return csv_records(staging.spark, csv_dir, feed)
-    return landed_records(staging.raw(LANDING_RECORDS).where(F.col("feed") == feed.name))
+        return [csv_records(staging.spark, csv_dir, feed)]
+    landed = [LANDING_RECORDS, *filter(staging.has, [LATER_LANDING_RECORDS])]
+    of_feed = F.col("feed") == feed.name
+    return [landed_records(staging.raw(table).where(of_feed), table.name) for table in landed]
 
 
 def _ingest(feed: Feed, staging: Staging, warehouse: Warehouse, csv_dir: str | None) -> DataFrame:
     with warehouse.change() as change:
-        load_feed(change, feed, delivered_records(staging, feed, csv_dir))
-    return change.read(feed.table).drop("file_name")
+        load_feed(change, feed, deliveries(staging, feed, csv_dir)[:1])
+    return change.read(feed.table).drop(*PORTION)
 
 
 def ingest_company_files(
@@ -132,7 +153,7 @@ def ingest_labor_files(
 
 def screened_records(landing_records: DataFrame) -> DataFrame:
     """Every landed record with its ``outcome`` and ``reason``. An unknown feed accepts nothing."""
-    records, name = landed_records(landing_records), F.col("feed")
+    records, name = landed_records(landing_records, LANDING_RECORDS.name), F.col("feed")
     parts = [parse_records(records.where(name == feed.name), feed) for feed in FEEDS]
     undeclared = records.where(~name.isin(*[feed.name for feed in FEEDS]))
     parts.append(with_outcome(undeclared.withColumn("reason", F.lit("unknown_feed"))))
@@ -143,7 +164,8 @@ def ingest_file_report(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Log how many of each delivered file's records are accepted, rejected and skipped."""
-    report = file_summaries(screened_records(Staging(spark, input_dir).raw(LANDING_RECORDS)))
+    screened = screened_records(Staging(spark, input_dir).raw(LANDING_RECORDS))
+    report = file_summaries(screened, "file_name")
     with Warehouse(spark, warehouse_dir).change() as change:
         change.upsert(LOAD_LOG, materialize(report), ["feed", "file_name"])
     return change.read(LOAD_LOG).select("feed", "file_name", "data_records", *_OUTCOMES)

@@ -68,11 +68,6 @@ def fact_rows(prices: DataFrame, companies: DataFrame, *attributes: str) -> Data
     return lookup(calendar_rows(prices), listed, ["symbol"], "inner")
 
 
-def staged_fact_rows(staging: Staging, *attributes: str) -> DataFrame:
-    """``fact_rows`` straight from staging, so that a report needs no stored warehouse."""
-    return fact_rows(staging.prices(), staging.companies(), *attributes)
-
-
 def date_fault() -> Column:
     """Why a price's date keeps it out of the stock fact, or null if it does not."""
     day = F.col("trade_date")

@@ -1,16 +1 @@
-WITH stays AS (
-    SELECT *, coalesce(changed_at::DATE, DATE '2000-01-01') AS valid_from
-    FROM (
-        SELECT symbol, city AS new_city FROM symbols WHERE symbol IS NOT NULL
-        UNION ALL BY NAME SELECT * FROM headquarters_moves SEMI JOIN companies USING (symbol)
-    )
-    QUALIFY move_id IS NULL OR new_city IS DISTINCT FROM lag(new_city) OVER (
-        PARTITION BY symbol ORDER BY changed_at NULLS FIRST, move_id
-    )
-)
-SELECT
-    row_number() OVER (ORDER BY symbol, changed_at NULLS FIRST, move_id) AS stay_id, symbol,
-    (row_number() OVER history)::INT AS version_no, new_city AS headquarters, move_id, valid_from,
-    lead(valid_from, 1, DATE '2030-12-31') OVER history AS valid_to,
-    lead(valid_from) OVER history IS NULL AS is_current
-FROM stays WINDOW history AS (PARTITION BY symbol ORDER BY changed_at NULLS FIRST, move_id)
+SELECT * FROM headquarters_stays

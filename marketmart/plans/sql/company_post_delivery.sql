@@ -1,6 +1,6 @@
 WITH delivered AS MATERIALIZED (
     SELECT field[1] AS symbol, field[3] AS long_name, field[7] AS city, bare[10]::BIGINT AS cap
-    FROM accepted_records WHERE feed = 'companies'
+    FROM valid_records WHERE feed = 'companies' AND is_posted
 ),
 listings AS (
     SELECT *, regexp_extract_all(trim(long_name, ' '), '[\pL\pN]+|[^\pL\pN]+') AS runs

@@ -1,6 +1,6 @@
 WITH loads AS (
     SELECT symbol, trade_date, open_price, close_price, volume, 1 AS load_no FROM prices
-    UNION ALL SELECT *, 2 FROM delivered_prices
+    UNION ALL SELECT * EXCLUDE (delivery), 2 FROM posted_prices
 )
 SELECT
     row_number() OVER (ORDER BY load_no, trade_date, symbol, open_price, close_price, volume)

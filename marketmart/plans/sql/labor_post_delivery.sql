@@ -1,6 +1,6 @@
 WITH reports AS (
     SELECT * EXCLUDE (report_id), 1 AS load_no FROM labor
-    UNION ALL SELECT *, 2 FROM delivered_labor
+    UNION ALL SELECT *, 2 FROM posted_labor
 ),
 means AS (
     SELECT

@@ -1,19 +1,20 @@
-"""Audits of how well companies link to industries."""
+"""Audits of how well companies link to industries, in staging or in a stored warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.plans.companies import company_dimension
-from marketmart.plans.hierarchy import linked_companies, offered_industries, with_industry_links
-from marketmart.sources.staging import Staging
+from marketmart.analyses.inputs import report_inputs
+from marketmart.operators.joins import unmatched
 
 
-def audit_linked_sample(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
+def audit_linked_sample(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, n: int = 10
+) -> DataFrame:
     """Show the first ``n`` linked companies with their industry, as a spot check."""
     shown = ("symbol", "long_name", "industry_name")
-    linked = linked_companies(Staging(spark, input_dir).companies())
+    linked = report_inputs(spark, input_dir, warehouse_dir).linked_companies()
     return (
         linked.where(F.col("industry_name").isNotNull())
         .select(*shown)
@@ -22,9 +23,11 @@ def audit_linked_sample(spark: SparkSession, input_dir: str, n: int = 10) -> Dat
     )
 
 
-def audit_link_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_link_counts(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count the companies that have an industry after the exact and after the loose pass."""
-    return linked_companies(Staging(spark, input_dir).companies()).agg(
+    return report_inputs(spark, input_dir, warehouse_dir).linked_companies().agg(
         F.count("*").alias("company_rows"),
         F.count("exact_industry").alias("linked_exactly"),
         F.count("industry_name").alias("linked_finally"),
@@ -32,26 +35,24 @@ def audit_link_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def audit_unlinked_companies(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_unlinked_companies(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the companies that the exact pass misses, and whether the loose pass recovers them.
 
     Ids depend only on the profiles, so these are the ids of a dimension loaded from them.
     """
-    companies = Staging(spark, input_dir).companies()
-    dimension = company_dimension(companies)
-    linked = with_industry_links(dimension, companies, offered_industries(companies))
+    linked = report_inputs(spark, input_dir, warehouse_dir).linked_companies(with_ids=True)
     return linked.where(F.col("exact_industry").isNull()).select(
         "company_id", "symbol", "long_name", F.col("industry_name").isNotNull().alias("recovered")
     )
 
 
-def audit_unmatched_industries(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_unmatched_industries(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """List the industries that the dimension lacks: null, and those never seen with a sector."""
-    return (
-        Staging(spark, input_dir)
-        .companies()
-        .groupBy("industry")
-        .agg(F.count("*").alias("company_rows"), F.count("sector").alias("with_sector"))
-        .where(F.col("industry").isNull() | (F.col("with_sector") == 0))
-        .drop("with_sector")
-    )
+    inputs = report_inputs(spark, input_dir, warehouse_dir)
+    named = inputs.companies().groupBy("industry").agg(F.count("*").alias("company_rows"))
+    held = inputs.industries().withColumnRenamed("industry_name", "industry")
+    return unmatched(named, held, ["industry"])

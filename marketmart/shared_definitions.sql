@@ -6,6 +6,7 @@ WITH parsed_dates AS (
     END AS day
     FROM (
         SELECT trade_date AS text FROM stock_prices
+        UNION SELECT trade_date FROM listing_prices
         UNION SELECT trade_date FROM price_corrections
         UNION SELECT report_date FROM labor_stats
     )
@@ -168,6 +169,23 @@ moved_companies AS (
         QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY changed_at DESC, move_id DESC) = 1
     ) USING (symbol)
 ),
+headquarters_stays AS (
+    SELECT
+        row_number() OVER (ORDER BY symbol, changed_at NULLS FIRST, move_id) AS stay_id, symbol,
+        (row_number() OVER history)::INT AS version_no, new_city AS headquarters, move_id,
+        changed_at::DATE AS valid_from, lead(changed_at::DATE) OVER history AS valid_to,
+        lead(move_id) OVER history IS NULL AS is_current
+    FROM (
+        SELECT * FROM (
+            SELECT symbol, city AS new_city FROM symbols WHERE symbol IS NOT NULL
+            UNION ALL BY NAME SELECT * FROM headquarters_moves SEMI JOIN companies USING (symbol)
+        )
+        QUALIFY move_id IS NULL OR new_city IS DISTINCT FROM lag(new_city) OVER (
+            PARTITION BY symbol ORDER BY changed_at NULLS FIRST, move_id
+        )
+    )
+    WINDOW history AS (PARTITION BY symbol ORDER BY changed_at NULLS FIRST, move_id)
+),
 sector_leaders AS (
     SELECT
         sector,
@@ -200,7 +218,23 @@ feed_layouts(feed, kinds) AS (
         ('prices', ['date', 'text', 'double', 'text', 'text', 'double', 'bigint']),
         ('labor', ['text', 'text', 'date', 'count', 'count', 'count', 'count', 'double'])
 ),
-record_pieces AS (
+landed AS (
+    SELECT *, 1 AS delivery FROM landing_records UNION ALL SELECT *, 2 FROM later_landing_records
+),
+trusted_files AS (
+    SELECT delivery, feed, file_name FROM landed WHERE record_no <= 0 GROUP BY ALL
+    HAVING bool_and(replace(coalesce(record_text, ''), '"', '') = CASE feed
+        WHEN 'prices' THEN 'Date,Symbol,Close,High,Low,Open,Volume'
+        WHEN 'companies' THEN 'Symbol,Shortname,Longname,Sector,Industry,Exchange,City,'
+            || 'Fulltimeemployees,Longbusinesssummary,Marketcap,Ebitda,Revenuegrowth'
+        WHEN 'labor' THEN 'FIPS Code,State/Area,Date,'
+            || 'Total Civilian Non-Institutional Population in State/Area,'
+            || 'Total Civilian Labor Force in State/Area,Total Employment in State/Area,'
+            || 'Total Unemployment in State/Area,'
+            || 'Percent (%) of Labor Force Unemployed in State/Area'
+    END)
+),
+landed_pieces AS (
     SELECT
         *, regexp_extract_all(record_text || ',', '("([^"]|"")*"|[^",\r\n]*),') AS pieces,
         CASE
@@ -208,12 +242,13 @@ record_pieces AS (
             WHEN array_to_string(pieces, '') <> record_text || ',' THEN 'broken_quoting'
             WHEN len(pieces) <> len(kinds) THEN 'field_count'
         END AS damage
-    FROM landing_records LEFT JOIN feed_layouts USING (feed)
+    FROM landed LEFT JOIN feed_layouts USING (feed)
     WHERE record_no > 0 AND record_text <> ''
 ),
-record_fields AS (
+landed_fields AS (
     SELECT
-        record_id, feed, position, kinds[position] AS kind, pieces[position][:-2] AS piece,
+        delivery, file_name, record_id, feed,
+        position, kinds[position] AS kind, pieces[position][:-2] AS piece,
         nullif(if(starts_with(piece, '"'), replace(piece[2:-2], '""', '"'), piece), '') AS text,
         nullif(if(kind = 'count', replace(trim(text, ' '), ',', ''), trim(text, ' ')), '') AS bare,
         bare IS NULL OR CASE kind
@@ -227,24 +262,32 @@ record_fields AS (
         END AS is_valid
     FROM (
         SELECT *, unnest(range(1, len(kinds) + 1)) AS position
-        FROM record_pieces WHERE damage IS NULL
+        FROM landed_pieces WHERE damage IS NULL
     )
 ),
-accepted_records AS MATERIALIZED (
+valid_records AS MATERIALIZED (
     SELECT
-        record_id, feed, list(text ORDER BY position) AS field, list(bare ORDER BY position) AS bare
-    FROM record_fields GROUP BY record_id, feed HAVING bool_and(is_valid)
+        delivery, record_id, feed, (delivery, feed, file_name) IN (FROM trusted_files) AS is_posted,
+        list(text ORDER BY position) AS field, list(bare ORDER BY position) AS bare
+    FROM landed_fields GROUP BY delivery, record_id, feed, file_name HAVING bool_and(is_valid)
 ),
-delivered_prices AS MATERIALIZED (
+valid_prices AS MATERIALIZED (
     SELECT
         field[2] AS symbol, bare[1]::DATE AS trade_date, bare[6]::DOUBLE AS open_price,
-        bare[3]::DOUBLE AS close_price, bare[7]::BIGINT AS volume
-    FROM accepted_records WHERE feed = 'prices'
+        bare[3]::DOUBLE AS close_price, bare[7]::BIGINT AS volume, delivery, is_posted
+    FROM valid_records WHERE feed = 'prices'
 ),
-delivered_labor AS MATERIALIZED (
+valid_labor AS MATERIALIZED (
     SELECT
         field[1] AS fips_code, field[2] AS state_area, bare[3]::DATE AS report_date,
         bare[4]::INT AS population, bare[5]::INT AS labor_force, bare[6]::INT AS employment,
-        bare[7]::INT AS unemployment, bare[8]::DOUBLE AS unemployment_rate
-    FROM accepted_records WHERE feed = 'labor'
-)
+        bare[7]::INT AS unemployment, bare[8]::DOUBLE AS unemployment_rate, delivery, is_posted
+    FROM valid_records WHERE feed = 'labor'
+),
+record_pieces AS (FROM landed_pieces WHERE delivery = 1),
+record_fields AS (SELECT * EXCLUDE (delivery, file_name) FROM landed_fields WHERE delivery = 1),
+accepted_records AS (FROM valid_records WHERE delivery = 1),
+delivered_prices AS (SELECT * EXCLUDE (delivery, is_posted) FROM valid_prices WHERE delivery = 1),
+delivered_labor AS (SELECT * EXCLUDE (delivery, is_posted) FROM valid_labor WHERE delivery = 1),
+posted_prices AS (SELECT * EXCLUDE (is_posted) FROM valid_prices WHERE is_posted),
+posted_labor AS (SELECT * EXCLUDE (delivery, is_posted) FROM valid_labor WHERE is_posted)

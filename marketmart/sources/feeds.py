@@ -1,19 +1,25 @@
 """The three CSV feeds: their layouts, and reading their records from a table or from files.
 
-Both readers return *records*: ``file_name``, ``is_header``, ``record_text`` and the record's
-``fields``, which are null if it could not be split.
+Both readers return *records*: ``is_header`` and ``record_text``, the ``source`` and ``file_name``
+that together identify the file, and an ``identity`` by which the record is known again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmart.functions.fields import parse_value, split_record
+from marketmart.functions.fields import ends_inside_quotes, parse_value, split_record
+from marketmart.operators.joins import lookup
+from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import Table
 
+FILE = ("source", "file_name")
+# The records of one file that one load has staged.
+PORTION = {"source": "string", "file_name": "string", "load_no": "int"}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -43,7 +49,7 @@ class Feed:
     def table(self) -> Table:
         """The typed staging table that the feed's accepted records go to."""
         columns = {field.column: field.data_type for field in self.fields if field.column}
-        return Table(f"staged_{self.name}", columns | {"file_name": "string"})
+        return Table(f"staged_{self.name}", columns | PORTION)
 
 
 # The headers, as the suppliers of the files write them.
@@ -101,53 +107,88 @@ LABOR_FEED = Feed(
 FEEDS = (COMPANY_FEED, PRICE_FEED, LABOR_FEED)
 
 
-def landed_records(landing_records: DataFrame) -> DataFrame:
+def _identity(*columns: str) -> Column:
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
+
+
+def landed_records(landing_records: DataFrame, source: str) -> DataFrame:
     """Records from a table with one row per record, where ``record_no`` 0 is a file's header."""
-    return landing_records.withColumns(
-        {"is_header": F.col("record_no") <= 0, "fields": split_record(F.col("record_text"))}
-    )
+    named = landing_records.withColumn("source", F.lit(source))
+    identity = _identity(*FILE, "record_id", "record_no", "record_text")
+    return named.withColumns({"is_header": F.col("record_no") <= 0, "identity": identity})
 
 
 def csv_records(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Records from a folder of CSV files that each start with a header. Blank lines are no records.
+    """Records from the CSV files under a folder, each with a header. Blank lines are no records.
 
-    Files with one record per line are read by many tasks each, and a damaged record harms no
-    other. Only Spark's own CSV reader can find the records of a ``multi_line`` feed. It takes one
-    task per file, and a quote that is never closed takes the next lines into quarantine with it.
+    A file's source is the folder that it lies in. A record is known again by its text, its file
+    and that file's header, so a file that has grown yields just its new records.
     """
-    # Spark gives the name as part of a URI, in which a plus sign is no space.
-    uri_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    file_name = F.url_decode(uri_name).alias("file_name")
-    fields = split_record(F.col("record_text"))
-    headers = (
-        spark.read.text(folder)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(file_name, "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_name")
-        .agg(F.min_by("value", "line").alias("record_text"))
-        .withColumns({"fields": fields, "is_header": F.lit(True)})
+    # Spark gives the path as a URI, in which a plus sign is no space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    source = F.regexp_replace(path, "/[^/]*$", "").alias("source")
+    file_name = F.substring_index(path, "/", -1).alias("file_name")
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+
+    def lines(**options: str) -> DataFrame:
+        read = spark.read.text(folder, recursiveFileLookup=True, **options)
+        return read.select(source, file_name, position.alias("position"), "value")
+
+    headers = materialize(
+        lines()
+        .where("position.file_block_start = 0")
+        .groupBy(*FILE)
+        .agg(F.min_by("value", "position").alias("header"))
     )
     if feed.multi_line:
-        names = [f"field_{position}" for position in range(len(feed.fields))]
-        schema = ", ".join(f"{name} string" for name in [*names, "damaged"])
-        parsed = spark.read.csv(
-            folder,
-            schema,
-            header=True,
-            multiLine=True,
-            escape='"',
-            columnNameOfCorruptRecord="damaged",
-        )
-        rejoined = F.to_csv(F.struct(*names), {"escape": '"'})
-        data = parsed.select(
-            file_name,
-            F.coalesce("damaged", rejoined).alias("record_text"),
-            F.nvl2("damaged", split_record(F.col("damaged")), F.array(*names)).alias("fields"),
-        )
+        data = _joined_lines(lines(lineSep="\n"), len(feed.fields))
     else:
-        lines = spark.read.csv(folder, "record_text string", header=True, sep="\n", quote="")
-        data = lines.select(file_name, "record_text", fields.alias("fields"))
-    return headers.unionByName(data.withColumn("is_header", F.lit(False)))
+        whole_lines = {"sep": "\n", "quote": "", "recursiveFileLookup": True}
+        data = spark.read.csv(folder, "record_text string", header=True, **whole_lines)
+        data = data.select(source, file_name, "record_text")
+    records = lookup(data, headers, FILE).withColumn("is_header", F.lit(False))
+    records = records.unionByName(headers.selectExpr("*", "header record_text", "true is_header"))
+    return records.withColumn("identity", _identity(*records.columns)).drop("header")
+
+
+def _joined_lines(lines: DataFrame, n_fields: int) -> DataFrame:
+    """The data records of files whose quoted fields may hold line breaks.
+
+    Such a record runs from a line with an odd number of quotes to the next one. It is joined only
+    if that gives ``n_fields`` well-quoted fields. Otherwise its lines stand alone, so a record that
+    was cut off takes no other with it. One task sorts a file's lines, and can spill them.
+    """
+    in_file, stretch = Window.partitionBy(*FILE).orderBy("position"), [*FILE, "stretch"]
+    is_odd = F.regexp_count("value", F.lit('"')) % 2 == 1
+    opens = F.last(F.when(F.col("odd"), ends_inside_quotes(F.col("value"))), ignorenulls=True)
+    lines = materialize(
+        lines.withColumns({"line_no": F.row_number().over(in_file), "odd": is_odd})
+        .where("line_no > 1")
+        .withColumns({"stretch": F.count_if("odd").over(in_file), "open": opens.over(in_file)})
+    )
+
+    def without_return(text: Column | str) -> Column:
+        return F.regexp_replace(text, r"\r\z", "").alias("record_text")
+
+    closing = lines.where("odd").withColumn("stretch", F.col("stretch") - 1)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines")
+    candidates = (
+        lines.where("open")
+        .union(closing)
+        .groupBy(*stretch)
+        .agg(in_order)
+        .select(*stretch, "lines.line_no", without_return(F.array_join("lines.value", "\n")))
+        .where(F.size(split_record(F.col("record_text"))) == n_fields)
+    )
+    # A line that closes one record cannot also open the next, so of a chain every other one holds.
+    chain = F.col("stretch") - F.row_number().over(Window.partitionBy(*FILE).orderBy("stretch"))
+    link = F.row_number().over(Window.partitionBy(*FILE, "chain").orderBy("stretch"))
+    chained = candidates.withColumn("chain", chain).withColumn("link", link)
+    joined = materialize(chained.where("link % 2 = 1"))
+
+    used = joined.select(*FILE, F.explode("line_no").alias("line_no"))
+    alone = lines.join(used, [*FILE, "line_no"], "left_anti").select(*FILE, without_return("value"))
+    return alone.where("record_text != ''").union(joined.select(*alone.columns))
 
 
 def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
@@ -169,7 +210,8 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     )
     for column, text in texts.items():
         reason = reason.when(F.col(column).isNull() & (text != ""), f"bad_{column}")
-    return with_outcome(records.withColumns(values).withColumn("reason", reason))
+    split = records.withColumn("fields", split_record(F.col("record_text")))
+    return with_outcome(split.withColumns(values).withColumn("reason", reason))
 
 
 def with_outcome(records: DataFrame) -> DataFrame:

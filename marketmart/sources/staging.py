@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.functions.dates import parse_date
-from marketmart.operators.shaping import conform
+from marketmart.operators.shaping import conform, union_all
+from marketmart.sources.files import exists
 from marketmart.sources.tables import Table
 
 COMPANIES = Table(
@@ -43,6 +44,9 @@ STOCK_PRICES = Table(
     },
 )
 
+# Prices of symbols that traded before their company's profile arrived.
+LISTING_PRICES = Table("listing_prices", STOCK_PRICES.columns)
+
 LABOR_STATS = Table(
     "labor_stats",
     {
@@ -86,6 +90,8 @@ LANDING_RECORDS = Table(
     },
 )
 
+LATER_LANDING_RECORDS = Table("later_landing_records", LANDING_RECORDS.columns)
+
 
 class MissingColumnsError(ValueError):
     """A staging table lacks columns that the warehouse needs."""
@@ -101,13 +107,21 @@ def with_parsed_date(rows: DataFrame, column: str) -> DataFrame:
 
 
 class Staging:
-    """A folder with one Parquet file or folder ``<name>.parquet`` per staging table."""
+    """A folder with one Parquet file or folder ``<name>.parquet`` per staging table.
+
+    ``with_listing_prices`` counts the listing prices, if the folder has any, as stock prices.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, with_listing_prices: bool = False) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._with_listing_prices = with_listing_prices
         self._opened: dict[Table, DataFrame] = {}
 
+    def has(self, table: Table) -> bool:
+        """Whether the table has been delivered."""
+        return exists(self.spark, self.path(table))
+
     def path(self, table: Table) -> str:
         """Where the table lies."""
         return f"{self.folder}/{table.name}.parquet"
@@ -117,6 +131,13 @@ class Staging:
 
         The file's own schema is checked first, as Parquet would read a missing column as nulls.
         """
+        return union_all([self._open(part) for part in self._parts(table)])
+
+    def _parts(self, table: Table) -> list[Table]:
+        extended = table is STOCK_PRICES and self._with_listing_prices and self.has(LISTING_PRICES)
+        return [table, LISTING_PRICES] if extended else [table]
+
+    def _open(self, table: Table) -> DataFrame:
         if table not in self._opened:
             stored = self.spark.read.parquet(self.path(table))
             missing = [name for name in table.columns if name not in stored.columns]
@@ -154,6 +175,6 @@ class Staging:
     def fingerprint(self, *tables: Table) -> str:
         """A text that changes when a file of these tables is added, removed or rewritten."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = listing.load([self.path(table) for table in tables])
+        files = listing.load([self.path(part) for table in tables for part in self._parts(table)])
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return files.agg(F.hex(digest)).first()[0]

@@ -77,7 +77,10 @@ DIM_COMPANY = Table(
         "fulltime_employees": "int",
         "long_business_summary": "string",
         "market_cap": "bigint",
+        "ebitda": "bigint",
         "revenue_growth": "double",
+        "delivered_short_name": "string",
+        "delivered_long_name": "string",
         "move_id": "bigint",
         "moved_at": "timestamp_ntz",
     },
@@ -98,6 +101,7 @@ DIM_LOCATION = Table(
         "labor_force": "int",
         "unemployment_rate": "double",
         "report_date": "date",
+        "unemployment": "int",
     },
     key="location_id",
     max_lengths={"fips_code": 10, "state_area": 255, "country": 255},
@@ -179,6 +183,8 @@ DIM_EVENT = Table(
         "valid_to": "date",
         "is_current": "boolean",
         "version_no": "int",
+        "volume": "bigint",
+        "received_at": "timestamp_ntz",
         "correction_id": "bigint",
         "issued_at": "timestamp_ntz",
         "event_year": "int",

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
 The ``start_`` functions take any streaming DataFrame and return the running query. The ``stream_``
-entry points work through the files that a staging table has so far, stop, and return the table.
-No job has a watermark, because no price or change is ever too late to count.
+entry points work through the files that a staging table, or the folder ``inbox``, has so far, stop,
+and return the table. No job has a watermark, because no row is ever too late to count.
 """

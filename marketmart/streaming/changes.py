@@ -10,9 +10,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketmart.operators.versions import END_OF_TIME
 from marketmart.plans.companies import apply_moves, stored_companies
-from marketmart.plans.event_versions import HISTORY_COLUMNS, ensure_events, replay_history
-from marketmart.plans.events import CYCLE_END, CYCLE_LOAD_DATE
+from marketmart.plans.event_versions import (
+    HISTORY_COLUMNS,
+    ensure_events,
+    replay_history,
+    versions_of,
+)
 from marketmart.sources.staging import HEADQUARTERS_MOVES, PRICE_CORRECTIONS, Staging
 from marketmart.sources.tables import DIM_COMPANY, DIM_EVENT
 from marketmart.sources.warehouse import Warehouse
@@ -34,12 +39,12 @@ def start_event_history(
 
 
 def stream_headquarters_scd1(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep company headquarters current from a stream of moves; the latest move always wins."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
     stored_companies(staging, warehouse)
-    moves = arrivals(staging, HEADQUARTERS_MOVES, warehouse)
+    moves = arrivals(staging, HEADQUARTERS_MOVES, warehouse, DIM_COMPANY, inbox)
     start_headquarters_moves(moves, warehouse).awaitTermination()
     return warehouse.read(DIM_COMPANY).select("symbol", "headquarters", "move_id")
 
@@ -48,12 +53,13 @@ def stream_event_scd2(
     spark: SparkSession,
     input_dir: str,
     warehouse_dir: str | None = None,
-    load_date: dt.date = CYCLE_LOAD_DATE,
-    open_end: dt.date = CYCLE_END,
+    inbox: str | None = None,
+    load_date: dt.date | None = None,
+    open_end: dt.date = END_OF_TIME,
 ) -> DataFrame:
     """Version events from a stream of corrections, placing late ones where they belong."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
     ensure_events(staging, warehouse, load_date, open_end)
-    corrections = arrivals(staging, PRICE_CORRECTIONS, warehouse)
+    corrections = arrivals(staging, PRICE_CORRECTIONS, warehouse, DIM_EVENT, inbox)
     start_event_history(corrections, warehouse).awaitTermination()
-    return warehouse.read(DIM_EVENT).select(*HISTORY_COLUMNS)
+    return versions_of(warehouse.snapshot()).select(*HISTORY_COLUMNS)

@@ -12,6 +12,7 @@ from marketmart.operators.joins import lookup
 from marketmart.operators.shaping import union_all
 from marketmart.plans.events import DEFAULT_RULES, EventRules, with_event_names
 from marketmart.plans.prices import (
+    SYMBOL_DAY,
     calendar_rows,
     date_fault,
     identified,
@@ -60,9 +61,9 @@ DISTINCT_PRICES = Table(
         "open_price": "double",
         "close_price": "double",
         "volume": "bigint",
-        "trade_year": "int",
+        "trade_month": "int",
     },
-    partition_by=("trade_year",),
+    partition_by=("trade_month",),
 )
 SYMBOL_MEASURES = Table(
     "symbol_measures",
@@ -133,20 +134,23 @@ def start_deduplication(
     """Append to ``distinct_prices`` the figures that a symbol and day have not had before.
 
     A copy may come any time later, so ``dropDuplicates`` would hold every row in state for ever.
-    The stored table is the memory instead, and a batch consults only its own years and days.
+    The stored table is the memory instead, and a batch opens only its own months and shuffles
+    only the stored rows of its own symbols and days.
     """
 
     def append(change: Change, batch: DataFrame) -> None:
-        days = materialize(batch.select("trade_date").distinct())
+        days = materialize(batch.select(*SYMBOL_DAY, "trade_month").distinct())
         # Years have four digits, which bounds this list.
-        years = [row[0] for row in days.select(F.year("trade_date")).distinct().collect()]
-        stored = change.read(DISTINCT_PRICES).where(F.col("trade_year").isin(years))
-        earlier = lookup(stored, days, ["trade_date"], "left_semi").withColumn("seen", F.lit(True))
+        months = [row[0] for row in days.select("trade_month").distinct().collect()]
+        stored = change.read(DISTINCT_PRICES).where(F.col("trade_month").isin(months))
+        earlier = lookup(stored, days, SYMBOL_DAY, "left_semi").withColumn("seen", F.lit(True))
         merged = union_all([batch, earlier]).groupBy(batch.columns).agg(F.max("seen").alias("seen"))
-        change.append(DISTINCT_PRICES, merged.where(F.col("seen").isNull()))
+        first_seen = merged.where(F.col("seen").isNull())
+        change.append(DISTINCT_PRICES, first_seen.hint("rebalance", "trade_month"))
 
     prices = identified(with_parsed_date(deliveries, "trade_date"))
-    figures = prices.withColumn("trade_year", F.year("trade_date")).select(*DISTINCT_PRICES.columns)
+    month = F.year("trade_date") * 100 + F.month("trade_date")
+    figures = prices.withColumn("trade_month", month).select(*DISTINCT_PRICES.columns)
     return apply_batches(figures, warehouse, DISTINCT_PRICES, append, every)
 
 
@@ -198,47 +202,50 @@ def start_monthly_volume(
 
 
 def stream_price_events(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Detect significant price moves as price files arrive, and append them to a table."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
-    start_event_detection(arrivals(staging, STOCK_PRICES, warehouse), warehouse).awaitTermination()
+    deliveries = arrivals(staging, STOCK_PRICES, warehouse, LIVE_EVENTS, inbox)
+    start_event_detection(deliveries, warehouse).awaitTermination()
     return warehouse.read(LIVE_EVENTS)
 
 
 def stream_fact_stock_append(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Load arriving prices as fact rows, setting aside those without a company or a day."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
-    deliveries = arrivals(staging, STOCK_PRICES, warehouse)
+    deliveries = arrivals(staging, STOCK_PRICES, warehouse, LIVE_FACT_STOCK, inbox)
     start_fact_append(deliveries, staging.companies(), warehouse).awaitTermination()
     return warehouse.read(LIVE_FACT_STOCK)
 
 
 def stream_price_dedup(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Drop resent price rows from the arriving feed while letting restated figures through."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
-    start_deduplication(arrivals(staging, STOCK_PRICES, warehouse), warehouse).awaitTermination()
-    return warehouse.read(DISTINCT_PRICES).drop("trade_year")
+    deliveries = arrivals(staging, STOCK_PRICES, warehouse, DISTINCT_PRICES, inbox)
+    start_deduplication(deliveries, warehouse).awaitTermination()
+    return warehouse.read(DISTINCT_PRICES).drop("trade_month")
 
 
 def stream_symbol_measures(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep each symbol's volume-weighted price, volatility and risk tier current."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
-    start_symbol_measures(arrivals(staging, STOCK_PRICES, warehouse), warehouse).awaitTermination()
+    deliveries = arrivals(staging, STOCK_PRICES, warehouse, SYMBOL_MEASURES, inbox)
+    start_symbol_measures(deliveries, warehouse).awaitTermination()
     return warehouse.read(SYMBOL_MEASURES)
 
 
 def stream_monthly_volume(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep monthly volume by sector current, booking late rows to their trading month."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
-    deliveries = arrivals(staging, STOCK_PRICES, warehouse)
+    deliveries = arrivals(staging, STOCK_PRICES, warehouse, MONTHLY_VOLUME, inbox)
     start_monthly_volume(deliveries, staging.companies(), warehouse).awaitTermination()
     return warehouse.read(MONTHLY_VOLUME)

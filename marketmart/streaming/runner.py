@@ -18,7 +18,9 @@ from marketmart.sources.warehouse import Change, Warehouse
 BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
-_ROWS_PER_PIECE = 50_000
+
+class ChangedInputError(RuntimeError):
+    """A file that a stream has already read is no longer the same."""
 
 
 def file_stream(
@@ -30,26 +32,28 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def arrivals(staging: Staging, table: Table, warehouse: Warehouse) -> DataFrame:
-    """A staging table as a stream. A folder is read in place; a single file is cut into pieces."""
-    folder = staging.path(table)
-    staging.require(table)
-    if not files.is_folder(staging.spark, folder):
-        folder = _pieces(staging.raw(table), f"{warehouse.root}/_streams/{table.name}")
-    backlog = len(staging.spark.read.format("binaryFile").load(folder).inputFiles())
-    files_per_batch = min(math.ceil(backlog / BATCHES), MAX_FILES_PER_BATCH) or 1
-    return file_stream(staging.spark, folder, table, files_per_batch)
-
+def arrivals(
+    staging: Staging, feed: Table, warehouse: Warehouse, target: Table, inbox: str | None = None
+) -> DataFrame:
+    """The files in the folder ``inbox``, or else those of the staging table, as a stream.
 
-def _pieces(rows: DataFrame, prefix: str) -> str:
-    """A folder with the rows in several files. A restarted stream gets the same one again."""
-    spark, note = rows.sparkSession, f"{prefix}.json"
-    if not files.exists(spark, note):
-        suffix = uuid.uuid4().hex
-        piece_rows = min(math.ceil(rows.count() / BATCHES), _ROWS_PER_PIECE)
-        rows.write.option("maxRecordsPerFile", piece_rows).parquet(f"{prefix}-{suffix}")
-        files.create_record(spark, note, {"suffix": suffix})
-    return f"{prefix}-{files.read_record(spark, note)['suffix']}"
+    A stream reads each file once. So if the staging table is a single file that has changed since
+    the stream of ``target`` read it, this raises ``ChangedInputError`` rather than miss its rows.
+    """
+    spark, path = staging.spark, inbox or staging.path(feed)
+    if not inbox:
+        staging.require(feed)
+    if inbox or files.is_folder(spark, path):
+        backlog = len(spark.read.format("binaryFile").load(path).inputFiles())
+        files_per_batch = min(math.ceil(backlog / BATCHES), MAX_FILES_PER_BATCH) or 1
+        return file_stream(spark, path, feed, files_per_batch)
+    fingerprint = staging.fingerprint(feed)
+    with warehouse.change() as change:
+        if change.mark(target, "streamed_file", fingerprint) != fingerprint:
+            raise ChangedInputError(f"{path} has changed; add rows as new files of a folder")
+        change.set_marks(target, streamed_file=fingerprint)
+    # A stream takes a single file only as a pattern.
+    return file_stream(spark, f"{staging.folder}/{{{feed.name}}}.parquet", feed)
 
 
 def apply_batches(
@@ -63,7 +67,8 @@ def apply_batches(
 
     The batch number is stored with the table in that same change, so a batch that Spark repeats
     after a failure is not applied twice. With ``every``, such as ``"1 minute"``, the query keeps
-    running; without it, it stops when the files present at its start are done.
+    running; without it, it stops when the files present at its start are done. A table that is
+    loaded afresh loses its checkpoint with its marks, so its stream starts from the beginning.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -75,10 +80,14 @@ def apply_batches(
                 # A stateful query must still compute the batch to advance its state.
                 batch.write.format("noop").mode("append").save()
 
+    with warehouse.change() as change:
+        if not change.mark(table, "stream_id"):
+            change.set_marks(table, stream_id=uuid.uuid4().hex)
+    checkpoint = f"{warehouse.root}/_streams/{table.name}-{change.mark(table, 'stream_id')}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{table.name}")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(apply_once)
         .trigger(**trigger)
         .start()
