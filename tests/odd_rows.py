@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from marketmart.sources.feeds import COMPANY_FEED, LABOR_FEED
+
 
 def at(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
@@ -165,6 +167,8 @@ PRICE_CORRECTIONS = [
 ]
 
 PRICE_HEADER = "Date,Symbol,Close,High,Low,Open,Volume"
+COMPANY_HEADER = ",".join(field.header for field in COMPANY_FEED.fields)
+LABOR_HEADER = ",".join(field.header for field in LABOR_FEED.fields)
 
 _FILES = {
     ("prices", "p1.csv"): [
@@ -205,10 +209,23 @@ _FILES = {
         '007,Ohio,2024-01-01,"2,147,483,648",1,1,1,1',
         '007,Ohio,2024-01-01,1,1,1,1,"3,5"',
     ],
+    ("companies", "c2.csv"): [COMPANY_HEADER, "ZZZ,,z,Fuels,Gas,,,,,,,", "AAA,,known,,,,,,,,,"],
+    ("labor", "l2.csv"): [LABOR_HEADER, "007,Ohio,2024-04-01,9,8,7,1,2.5", "08,Texas,,,,,,1000"],
     ("weather", "w.csv"): ["Day,Rain", "2024-01-01,3", ""],
 }
 
-_RECORDS = [(*file, *record) for file, texts in _FILES.items() for record in enumerate(texts)]
+_LATER_FILES = {
+    ("prices", "p1.csv"): [PRICE_HEADER, "2024-01-02,AAA,11.5,,,11,1", "2023-1-2,AAA,9,,,10,1"],
+    ("prices", "in/p1.csv"): ["Date,Symbol,Open,High,Low,Close,Volume", "2024-01-02,AAA,1,,,2,3"],
+    ("labor", "l2.csv"): [LABOR_HEADER, "007,Ohio,2024-04-01,9,8,7,1,2.5", "9,Reno,2024-4-1,,,,,7"],
+}
+
+
+def landed(files: dict) -> list[tuple]:
+    """Rows of a landing table from the record texts of each feed and file."""
+    records = [(*file, *record) for file, texts in files.items() for record in enumerate(texts)]
+    return [(number, *record) for number, record in enumerate(records)]
+
 
 ODD_ROWS = {
     "companies": COMPANIES,
@@ -217,5 +234,6 @@ ODD_ROWS = {
     "labor_stats": LABOR_STATS,
     "headquarters_moves": HEADQUARTERS_MOVES,
     "price_corrections": PRICE_CORRECTIONS,
-    "landing_records": [(number, *record) for number, record in enumerate(_RECORDS)],
+    "landing_records": landed(_FILES),
+    "later_landing_records": landed(_LATER_FILES),
 }

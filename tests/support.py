@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 import math
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketmart.jobs import JOBS
 from marketmart.sources import staging
 from marketmart.sources.tables import Table
 from marketmart.sources.warehouse import Snapshot
@@ -30,8 +33,23 @@ STAGING_TABLES = (
     staging.HEADQUARTERS_MOVES,
     staging.PRICE_CORRECTIONS,
     staging.LANDING_RECORDS,
+    staging.LATER_LANDING_RECORDS,
+    staging.LISTING_PRICES,
 )
 
+# The dates that the SQL statements assume, and every job with those of them that it takes.
+DATES = {
+    "first_load_ends": dt.date(2023, 7, 1),
+    "load_date": dt.date(2024, 1, 1),
+    "day": dt.date(2024, 3, 15),
+    "change_date": dt.date(2024, 6, 1),
+    "open_end": dt.date(2025, 12, 31),
+}
+DATED_JOBS = {
+    name: partial(job, **{key: DATES[key] for key in DATES.keys() & job.__annotations__.keys()})
+    for name, job in JOBS.items()
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -43,6 +61,8 @@ _ARROW_TYPES = {
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -23,6 +23,10 @@ def test_options_take_the_types_of_the_job_parameters():
     options = build_parser().parse_args(arguments)
     assert (options.load_date, options.high) == (dt.date(2024, 2, 3), 0.1)
     assert options.warehouse_dir is None
+    edit = ["company_manual_edit", "in", "--company-ids", "7", "2", "--headquarters", "Erie"]
+    assert build_parser().parse_args(edit).company_ids == [7, 2]
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(edit[:-2])
 
 
 def test_a_result_is_written_but_never_over_an_existing_folder(spark, odd_dir, tmp_path):

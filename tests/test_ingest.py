@@ -42,7 +42,7 @@ def test_price_files_are_staged_quarantined_and_logged(spark, empty_dir, warehou
         ],
     )
     assert_rows(
-        warehouse.read(ingest.LOADED_FILES),
+        warehouse.read(ingest.LOADED_FILES).select(*ingest.LOAD_LOG.columns),
         [
             ("prices", "a.csv", 3, 0, 2, 1, PRICE_HEADER, True),
             ("prices", "b +.csv", 2, 0, 0, 2, "Day,Ticker", False),
@@ -74,6 +74,17 @@ def test_company_summaries_may_span_lines(spark, empty_dir, warehouse, tmp_path)
     assert rows_of(warehouse.read(ingest.LOADED_FILES), "header_as_declared") == [(True,)]
 
 
+def test_a_damaged_company_record_takes_no_other_with_it(spark, empty_dir, warehouse, tmp_path):
+    stray, cut_off = 'A,a"b,,,,,,,,,,', 'B,,,,,,,,"cut off'
+    good = ["C,,,,,,,,plain,,,", 'D,,,,,,,,"two\n\n,lines,",,,', 'E,"a\nb",,,,,,,"c\nd",,,']
+    folder = deliver(tmp_path, "c.csv", header_of(COMPANY_FEED), stray, cut_off, *good, cut_off)
+    staged = ingest.ingest_company_files(spark, empty_dir, warehouse.root, folder)
+    expected = [("C", "plain"), ("D", "two\n\n,lines,"), ("E", "c\nd")]
+    assert rows_of(staged, "symbol", "long_business_summary") == expected
+    quarantined = rows_of(warehouse.read(ingest.QUARANTINED_RECORDS), "record_text", "reason")
+    assert quarantined == [(text, "broken_quoting") for text in (stray, cut_off, cut_off)]
+
+
 def test_a_rerun_adds_only_new_files(spark, empty_dir, warehouse, tmp_path):
     record = '007,Ohio,2024-1-2,"1,234",3,2,1,33.3'
     for count, name in enumerate(["first.csv", "second.csv"], start=1):

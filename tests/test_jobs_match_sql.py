@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marketmart import sql_statements
-from marketmart.jobs import JOBS
-from tests.support import assert_matches_sql, overlapped, sample_data
+from tests.support import DATED_JOBS, assert_matches_sql, overlapped, sample_data
 
 STATEMENTS = sql_statements.load()
 
@@ -14,7 +13,7 @@ STATEMENTS = sql_statements.load()
 @overlapped
 def compare_with_sql(spark, odd_dir, empty_dir, name, tables):
     folder = {"sample": sample_data("sf0.01"), "odd": odd_dir, "empty": empty_dir}[tables]
-    assert_matches_sql(JOBS[name](spark.newSession(), folder), STATEMENTS[name], folder)
+    assert_matches_sql(DATED_JOBS[name](spark.newSession(), folder), STATEMENTS[name], folder)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])

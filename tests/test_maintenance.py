@@ -20,22 +20,30 @@ from marketmart.sources.staging import Staging
 from marketmart.sources.tables import DIM_COMPANY, DIM_EVENT, FACT_COMPANY_UNEMPLOYMENT, FACT_STOCK
 from marketmart.sources.warehouse import Warehouse
 from tests.odd_rows import company, correction, price
-from tests.support import assert_rows, assert_same_tables, frame, overlapped, rows_of, write_staging
+from tests.support import (
+    DATED_JOBS,
+    assert_rows,
+    assert_same_tables,
+    frame,
+    overlapped,
+    rows_of,
+    write_staging,
+)
 
 JANUARY, JUNE = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
 
 
 @pytest.fixture
 def run(spark, odd_dir, warehouse):
-    return lambda name, **options: JOBS[name](spark, odd_dir, warehouse.root, **options)
+    return lambda name, **options: DATED_JOBS[name](spark, odd_dir, warehouse.root, **options)
 
 
 @overlapped
 def run_twice(spark, odd_dir, name):
     warehouse = Warehouse(spark)
-    JOBS[name](spark, odd_dir, warehouse.root)
+    DATED_JOBS[name](spark, odd_dir, warehouse.root)
     first = warehouse.snapshot()
-    JOBS[name](spark, odd_dir, warehouse.root)
+    DATED_JOBS[name](spark, odd_dir, warehouse.root)
     assert_same_tables(warehouse.snapshot(), first)
 
 
@@ -113,7 +121,7 @@ def test_a_later_batch_cannot_bring_back_an_older_correction(spark, warehouse, t
     for number, close, issued in [(2, 13.0, "2024-03-01"), (1, 12.0, "2024-02-01")]:
         feed = [correction(number, "A", "2023-01-02", 10.0, close, issued)]
         folder = write_staging(tmp_path / issued, stock_prices=prices, price_corrections=feed)
-        versions = JOBS["event_scd2_apply_batch"](spark, folder, warehouse.root)
+        versions = DATED_JOBS["event_scd2_apply_batch"](spark, folder, warehouse.root)
     assert_rows(versions.select("close_price", "is_current"), [(11.0, False), (13.0, True)])
 
 
@@ -146,18 +154,25 @@ def test_later_versions_follow_the_rules_that_the_events_were_loaded_with(run):
 def test_a_later_load_takes_the_prices_of_companies_listed_since(spark, warehouse, tmp_path):
     prices = [price("NEW", "2023-08-01", 10.0, 11.0, received="2023-08-01")]
     folder = write_staging(tmp_path, stock_prices=prices, new_listings=[company("NEW", "new co")])
-    JOBS["company_append_listings"](spark, folder, warehouse.root)
-    JOBS["fact_stock_incremental_append"](spark, folder, warehouse.root)
+    DATED_JOBS["company_append_listings"](spark, folder, warehouse.root)
+    DATED_JOBS["fact_stock_incremental_append"](spark, folder, warehouse.root)
     assert rows_of(warehouse.read(FACT_STOCK), "long_name", "load_no") == [("New Co", 2)]
 
 
-def test_event_thresholds_are_parameters_and_no_load_date_means_today(run):
+def test_event_thresholds_are_parameters_and_no_load_date_means_today(spark, odd_dir):
     started = today()
-    loaded = run("dim_event_load", load_date=None, significant=0.25, high=1.0)
+    loaded = JOBS["dim_event_load"](spark, odd_dir, significant=0.25, high=1.0)
     tiers = loaded.selectExpr("absolute_change / open_price > 1", "impact").distinct()
     assert_rows(tiers, [(False, "Moderate Impact"), (True, "High Impact")])
     assert loaded.where("absolute_change / open_price <= 0.25").isEmpty()
     assert started <= loaded.first().valid_from <= today()
+    assert loaded.first().valid_to == END_OF_TIME
+
+
+def test_an_open_end_must_lie_after_the_load_date(run, warehouse):
+    with pytest.raises(ValueError, match="open end"):
+        run("dim_event_load", load_date=JUNE, open_end=JUNE)
+    assert warehouse.version() == 0
 
 
 def test_a_snapshot_can_be_taken_of_any_day(run):

@@ -16,8 +16,9 @@ from marketmart.operators.joins import lookup, many_to_many
 from marketmart.operators.numbering import number_rows
 from marketmart.operators.versions import Versioning
 from marketmart.sources.staging import Staging
-from marketmart.sources.tables import FACT_STOCK
-from tests.support import executed_plan, settings
+from marketmart.sources.tables import DIM_EVENT, FACT_STOCK
+from tests.odd_rows import company, correction, price
+from tests.support import executed_plan, settings, write_staging
 
 ROWS = 120_000
 
@@ -99,6 +100,38 @@ def test_a_multiplying_key_is_spread_over_tasks(spark, skewed):
     assert largest_share(many_to_many(skewed, other, ["k"], rows_per_slice=100)) < 0.1
 
 
+def test_identical_rows_of_one_file_are_spread_too(spark, skewed):
+    side = spark.range(400, numPartitions=1).select(F.lit(0).alias("k"))
+    product = many_to_many(side, side, ["k"], rows_per_slice=20)
+    assert product.count() == 400 * 400 and largest_share(product) < 0.1
+
+
+def test_a_correction_rewrites_only_its_symbols_files_and_only_once(spark, warehouse, tmp_path):
+    symbols = [f"S{number}" for number in range(200)]
+    days = [str(dt.date(2022, 11, 1) + dt.timedelta(offset)) for offset in range(120)]
+    folder = write_staging(
+        tmp_path,
+        companies=list(map(company, symbols)),
+        stock_prices=[price(symbol, day, 10.0, 11.0) for day in days for symbol in symbols],
+        price_corrections=[correction(1, "S7", days[0], 10.0, 12.0, "2024-02-01")],
+    )
+
+    def files_after(name: str, table=FACT_STOCK) -> set[str]:
+        JOBS[name](spark, folder, warehouse.root)
+        return set(warehouse.read(table).inputFiles())
+
+    with settings(spark, AS_IF_LARGE):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+            with_broadcasts = files_after("fact_stock_load")
+        loaded = files_after("fact_stock_load")
+        corrected = files_after("fact_stock_apply_corrections")
+    assert 10 < len(loaded) == pytest.approx(len(with_broadcasts), rel=0.25)
+    assert 0 < len(loaded - corrected) <= 4
+    assert files_after("fact_stock_apply_corrections") == corrected
+    first, second = (files_after("event_scd2_apply_batch", DIM_EVENT) for _ in range(2))
+    assert first == second
+
+
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(skewed):
     plan = executed_plan(top_per_group(skewed, ["k"], ["v"], 5))
     assert "row_number(), 5, Partial" in plan.split("Exchange")[-1]

@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketmart import sql_statements
-from marketmart.jobs import JOBS
 from marketmart.sources.staging import STOCK_PRICES, Staging
 from marketmart.sources.tables import DIM_EVENT
 from marketmart.sources.warehouse import Warehouse
 from marketmart.streaming import deliveries, runner
 from tests.odd_rows import ODD_ROWS, correction, price
 from tests.support import (
+    DATED_JOBS,
     STAGING_TABLES,
     assert_matches_sql,
     assert_rows,
@@ -55,10 +55,10 @@ def stop_and_resume(spark, odd_dir, tmp_path_factory, name):
     warehouse = Warehouse(spark, folder / "warehouse")
     for table_name, rows in ODD_ROWS.items():
         arrive(folder, table_name, rows[1::2] if table_name == FEEDS[name] else rows)
-    JOBS[name](spark, folder, warehouse.root)
+    DATED_JOBS[name](spark, folder, warehouse.root)
     forget_last_commit(warehouse)
     arrive(folder, FEEDS[name], ODD_ROWS[FEEDS[name]][::2])
-    result = JOBS[name](spark, folder, warehouse.root)
+    result = DATED_JOBS[name](spark, folder, warehouse.root)
     assert_matches_sql(result, sql_statements.load()[name], odd_dir)
 
 
@@ -67,8 +67,10 @@ def test_a_stream_resumes_and_survives_a_repeated_batch(stop_and_resume, name):
     stop_and_resume(name=name)
 
 
-def test_a_batch_that_fails_halfway_is_stored_once_after_the_restart(spark, odd_dir, warehouse):
-    stream = runner.arrivals(Staging(spark, odd_dir), STOCK_PRICES, warehouse)
+def test_a_batch_that_fails_halfway_is_stored_once_after_the_restart(spark, warehouse, tmp_path):
+    for start in range(runner.BATCHES):
+        arrive(tmp_path, "stock_prices", ODD_ROWS["stock_prices"][start :: runner.BATCHES])
+    stream = runner.arrivals(Staging(spark, tmp_path), STOCK_PRICES, warehouse, STOCK_PRICES)
 
     def store(change, batch):
         change.append(STOCK_PRICES, batch)
@@ -81,11 +83,11 @@ def test_a_batch_that_fails_halfway_is_stored_once_after_the_restart(spark, odd_
     with pytest.raises(StreamingQueryException):
         query = runner.apply_batches(stream, warehouse, STOCK_PRICES, fail_in_second_batch)
         query.awaitTermination()
-    assert warehouse.version() == 1
+    assert warehouse.snapshot().mark(STOCK_PRICES, "last_batch") == 0
 
-    stream = runner.arrivals(Staging(spark, odd_dir), STOCK_PRICES, warehouse)
+    stream = runner.arrivals(Staging(spark, tmp_path), STOCK_PRICES, warehouse, STOCK_PRICES)
     runner.apply_batches(stream, warehouse, STOCK_PRICES, store).awaitTermination()
-    assert warehouse.version() == runner.BATCHES
+    assert warehouse.snapshot().mark(STOCK_PRICES, "last_batch") == runner.BATCHES - 1
     assert_rows(warehouse.read(STOCK_PRICES), ODD_ROWS["stock_prices"])
 
 
@@ -108,7 +110,7 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
 def test_every_price_that_is_no_fact_row_is_quarantined_as_delivered(spark, odd_dir, warehouse):
     deliveries.stream_fact_stock_append(spark, odd_dir, warehouse.root)
     quarantined = warehouse.read(deliveries.QUARANTINED_PRICES)
-    dropped = JOBS["fact_stock_reconciliation"](spark, odd_dir).where("outcome <> 'loaded'")
+    dropped = DATED_JOBS["fact_stock_reconciliation"](spark, odd_dir).where("outcome <> 'loaded'")
     assert_rows(quarantined.groupBy("reason").count(), rows_of(dropped, "outcome", "row_count"))
     assert set(rows_of(quarantined.drop("reason"))) <= set(ODD_ROWS["stock_prices"])
 
@@ -119,7 +121,7 @@ def test_a_late_correction_makes_others_count_or_lapse(spark, warehouse, tmp_pat
     def history_after(number: int, close: float, issued: str) -> list[tuple]:
         row = correction(number, "A", "2023-01-02", 10.0, close, issued)
         arrive(tmp_path, "price_corrections", [row])
-        JOBS["stream_event_scd2"](spark, tmp_path, warehouse.root)
+        DATED_JOBS["stream_event_scd2"](spark, tmp_path, warehouse.root)
         return rows_of(warehouse.read(DIM_EVENT), "version_no", "correction_id", "event_id")
 
     assert history_after(30, 11.0, "2024-04-01") == [(1, None, 1)]
