@@ -66,7 +66,7 @@ def link_embeddings(
     filters = F.arrow_udf(filters_of, "array<bigint>")("vector")
     indexed = store(originals.withColumn("filters", filters))
     members = indexed.select("id", F.explode("filters").alias("bucket"))
-    members = lookup(assign_blocks(members, block_rows, F.lit(False)), indexed, ["id"], "inner")
+    members = lookup(assign_blocks(members, block_rows), indexed, ["id"], "inner")
     smaller = F.filter("filters", lambda name: name < F.col("bucket"))
     tiles = deal_tiles(members.withColumn("filters", smaller))
     found = store(tiles.mapInArrow(partial(_verify, min_cosine), _FOUND))

@@ -2,45 +2,52 @@
 
 1. Texts with equal shingles collapse into one representative.
 2. Representatives that agree in a band of their signatures share a bucket.
-3. Each is verified against the leaders of its buckets. That links most of a group of near copies
+3. Each is verified against two leaders of its buckets. That links most of a group of near copies
    with a number of comparisons proportional to its size.
-4. Buckets that still hold several groups are compared in tiles, across groups only. The likeliest
-   partners are verified first and the groups merged, until no candidate is left untried.
+4. Buckets that still hold several groups are verified in full, across groups only.
+
+Verification happens in tiles that return a spanning forest, so no candidate is skipped and yet no
+pair is ever a row.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from marketmart.llm.arrays import (
     GOLDEN,
     MEGABYTE,
-    binaries,
+    bounded_slices,
     flat_bytes,
     lists,
     records,
     scramble,
-    text_slices,
 )
 from marketmart.llm.frames import per_text, store, text_or_empty
-from marketmart.llm.probminhash import Shingles, probability_jaccard, signatures
+from marketmart.llm.probminhash import (
+    Shingles,
+    probability_jaccard,
+    signatures,
+    similarity_bounds,
+)
 from marketmart.llm.tiles import assign_blocks, deal_tiles, read_tiles
 from marketmart.operators.components import connected_components
 from marketmart.operators.joins import lookup, matched
 
-_SIGNATURE = "struct<fingerprint: binary, buckets: array<bigint>, sketch: binary>"
-_FIRST_PARTNERS = 8
-# Lets a similarity that is exactly the threshold pass despite rounding.
+_SIGNATURE = "struct<fingerprint: binary, buckets: array<bigint>>"
+# A text takes one place in a block for each so many bytes, and at least one.
+_BYTES_PER_PLACE = 8192
+# Margins that let a similarity of exactly the threshold pass despite rounding.
 _ROUNDING = 1e-9
+_BOUND_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -66,12 +73,6 @@ class Banding:
         """The length of a signature."""
         return self.bands * self.band_size
 
-    @property
-    def min_agreement(self) -> float:
-        """Five standard deviations below the equal registers expected at the threshold."""
-        expected = self.registers * self.threshold
-        return expected - 5 * math.sqrt(expected * (1 - self.threshold))
-
 
 def near_duplicate_groups(
     docs: DataFrame, banding: Banding = Banding(), id_col: str = "doc_id", text_col: str = "text"
@@ -126,112 +127,81 @@ def _sign(banding: Banding, texts: pa.Array) -> pa.Array:
     placed = scramble(registers + np.arange(banding.registers, dtype=np.uint64) * GOLDEN)
     buckets = placed.reshape(-1, banding.band_size).sum(axis=1).view(np.int64)
     digests = [xxh3_128_digest(b"".join(shingles.run(number))) for number in range(len(texts))]
-    rows = np.arange(len(texts) + 1)
     return records(
         fingerprint=pa.array(digests, pa.binary()),
-        buckets=lists(buckets, rows * banding.bands),
-        sketch=binaries(registers.astype(np.uint8).reshape(-1), rows * banding.registers),
+        buckets=lists(buckets, np.arange(len(texts) + 1) * banding.bands),
     )
 
 
 def _link_originals(signed: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """The connected components of all verified candidate pairs."""
+    """Links that connect just what all verified candidate pairs would."""
     members = signed.select("id", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    leaders = leaders.where("leader < last").drop("last")
-    members = store(lookup(members, leaders, ["bucket"], "inner"))
+    members = store(_led_by_smallest(members, "id"))
     # Documents that share no bucket, which is most of them, take no further part.
     texts = store(matched(texts, members, ["id"]).distinct())
-    sketches = store(matched(signed.select("id", "sketch"), members, ["id"]).distinct())
-
-    tried = store(_leader_pairs(members))
-    components = connected_components(_verified(tried, texts, banding))
-    partners = _FIRST_PARTNERS
-    while True:
-        ranked = store(_ranked_partners(members, components, sketches, banding, partners + 1))
-        pairs = _unordered(ranked).join(tried, ["low", "high"], "left_anti")
-        if not (pairs := store(pairs)).isEmpty():
-            components = connected_components(components.union(_verified(pairs, texts, banding)))
-            tried = tried.union(pairs)
-        if ranked.where(F.col("place") > partners).isEmpty():
-            return components
-        partners *= _FIRST_PARTNERS
-
 
-def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = lookup(rows, components.withColumnRenamed("node", "id"), ["id"])
-    return found.withColumn("group_id", F.coalesce("root", "id")).drop("root")
+    # A document meets its smallest leader, and the one with whom it shares most buckets.
+    shared = members.where("id != leader").groupBy("id", "leader").count()
+    closest = F.min_by("leader", F.struct(-F.col("count"), "leader"))
+    chosen = shared.groupBy("id").agg(F.array(F.min("leader"), closest).alias("leaders"))
+    visits = chosen.select("id", F.explode("leaders").alias("bucket"))
+    visits = visits.select("bucket", F.explode(F.array("id", "bucket")).alias("id")).distinct()
+    visits = store(visits.withColumn("group_id", F.col("id")))
+    components = connected_components(_verified(visits, F.expr("id != bucket"), texts, banding))
+
+    # The buckets of one group largely coincide, so those that it leads are verified as one.
+    mixed = _led_by_smallest(_with_groups(members.drop("leader"), components), "group_id")
+    mixed = store(mixed.select(F.col("leader").alias("bucket"), "id", "group_id").distinct())
+    largest = F.max_by("group_id", F.struct("count", "group_id")).alias("largest")
+    sizes = mixed.groupBy("bucket", "group_id").count()
+    mixed = lookup(mixed, sizes.groupBy("bucket").agg(largest), ["bucket"], "inner")
+    return components.union(_verified(mixed, F.expr("group_id = largest"), texts, banding))
 
 
-def _unordered(pairs: DataFrame) -> DataFrame:
-    ends = F.least("id", "partner").alias("low"), F.greatest("id", "partner").alias("high")
-    return pairs.select(*ends).distinct()
+def _led_by_smallest(members: DataFrame, column: str) -> DataFrame:
+    """The members of buckets with different values of the column, and the least as ``leader``."""
+    extremes = F.min(column).alias("leader"), F.max(column).alias("last")
+    leaders = members.groupBy("bucket").agg(*extremes).where("leader < last").drop("last")
+    return lookup(members, leaders, ["bucket"], "inner")
 
 
-def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Pair each document with its smallest leader, and with the one it shares most buckets with."""
-    shared = members.where("id != leader").groupBy("id", "leader").count()
-    closest = F.min_by("leader", F.struct(-F.col("count"), "leader"))
-    chosen = shared.groupBy("id").agg(F.array(F.min("leader"), closest).alias("leaders"))
-    return _unordered(chosen.select("id", F.explode("leaders").alias("partner")))
+def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
+    found = lookup(rows, components.withColumnRenamed("node", "id"), ["id"])
+    return found.withColumn("group_id", F.coalesce("root", "id")).drop("root")
 
 
-def _ranked_partners(
-    members: DataFrame, components: DataFrame, sketches: DataFrame, banding: Banding, count: int
-) -> DataFrame:
-    """Each document's ``count`` likeliest candidates in other groups, with their ``place``."""
-    members = store(_with_groups(members.select("bucket", "id"), components))
-    sizes = members.groupBy("bucket", "group_id").count()
-    largest = F.max_by("group_id", F.struct("count", "group_id")).alias("largest")
-    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-    members = lookup(members, mixed.drop("groups"), ["bucket"], "inner")
-    blocks = assign_blocks(members, banding.block_rows, F.col("group_id") == F.col("largest"))
-    found = deal_tiles(lookup(blocks.drop("largest"), sketches, ["id"], "inner")).mapInArrow(
-        partial(_compare_sketches, banding, count), "id bigint, partner bigint, agreement int"
-    )
-    best_first = Window.partitionBy("id").orderBy(F.desc("agreement"), "partner")
-    ranked = found.distinct().withColumn("place", F.row_number().over(best_first))
-    return ranked.where(F.col("place") <= count)
+def _verified(members: DataFrame, settled: Column, texts: DataFrame, banding: Banding) -> DataFrame:
+    """Links between the groups of similar members of a bucket, unless both are ``settled``."""
+    members = lookup(members, texts, ["id"], "inner").withColumn("text", text_or_empty("text"))
+    places = F.greatest(F.octet_length("text") / _BYTES_PER_PLACE, F.lit(1))
+    tiles = deal_tiles(assign_blocks(store(members), banding.block_rows, settled, places))
+    return store(tiles.mapInArrow(partial(_verify_tiles, banding), "one bigint, other bigint"))
 
 
-def _compare_sketches(
-    banding: Banding, count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    needed = banding.min_agreement
+def _verify_tiles(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, tiles in read_tiles(batches):
-        ids, groups = batch["id"].to_numpy(), batch["group_id"].to_numpy()
-        sketches = flat_bytes(batch["sketch"])[0].reshape(len(batch), -1)
-        found = []
-        for left, right in tiles:
-            agreement = (sketches[left, None] == sketches[None, right]).sum(axis=2, dtype=np.int32)
-            agreement[(agreement < needed) | (groups[left, None] == groups[None, right])] = 0
-            if not agreement.any():
-                continue
-            sides = [(left, right, agreement), (right, left, agreement.T)]
-            for own, other, scores in sides[: 1 + (left != right)]:
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-                rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1))
-                columns = best[rows, places]
-                found.append((ids[own][rows], ids[other][columns], scores[rows, columns]))
-        if found:
-            columns = [np.concatenate(parts) for parts in zip(*found)]
-            yield pa.record_batch(columns, ["id", "partner", "agreement"])
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """The pairs whose whole texts reach the threshold."""
-
-    def similarity(first: pa.Array, second: pa.Array) -> pa.Array:
-        values = []
-        for part in text_slices(first, MEGABYTE):
-            both = pa.concat_arrays([first[part], second[part]]).dictionary_encode()
-            shingles = Shingles.of(both.dictionary, banding.shingle_words)
-            for one, other in both.indices.to_numpy().reshape(2, -1).T:
-                values.append(probability_jaccard(shingles.run(one), shingles.run(other)))
-        return pa.array(values, pa.float64())
-
-    for end in ("high", "low"):
-        side = texts.select(F.col("id").alias(end), text_or_empty("text").alias(f"{end}_text"))
-        pairs = lookup(pairs, side, [end], "inner")
-    measured = F.arrow_udf(similarity, "double")("low_text", "high_text")
-    return pairs.where(measured >= banding.threshold - _ROUNDING).select("low", "high")
+        groups, links = batch["group_id"].to_numpy(), []
+        bounds = [left.start for left, _ in tiles] + [len(batch)]
+        for some in bounded_slices(flat_bytes(batch["text"])[1][bounds], MEGABYTE):
+            first, last = bounds[some.start], bounds[some.stop]
+            shingles = Shingles.of(batch["text"][first:last], banding.shingle_words)
+            for left, right in tiles[some]:
+                own = shingles.texts(left.start - first, right.stop - first)
+                links += _spanning_links(own, groups[left.start : right.stop], banding.threshold)
+        if links:
+            yield pa.record_batch(list(zip(*links)), ["one", "other"])
+
+
+def _spanning_links(
+    shingles: Shingles, groups: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Merge the groups of similar texts, and link each group that was absorbed to its new one."""
+    possible, merged = similarity_bounds(shingles) >= threshold - _BOUND_ROUNDING, groups.copy()
+    for one in range(1, len(groups)):
+        untried = np.flatnonzero(possible[one, :one])
+        while len(untried := untried[merged[untried] != merged[one]]):
+            other, untried = untried[0], untried[1:]
+            if probability_jaccard(shingles.run(one), shingles.run(other)) >= threshold - _ROUNDING:
+                kept, absorbed = sorted(merged[[one, other]])
+                merged[merged == absorbed] = kept
+    return zip(groups[merged != groups].tolist(), merged[merged != groups].tolist())

@@ -23,6 +23,8 @@ from marketmart.llm.arrays import (
     split_words,
 )
 
+_SHINGLES_PER_PRODUCT = 8192
+
 
 class Shingles(NamedTuple):
     """Each text's different shingles as a run of ascending hashes, and how often each occurs."""
@@ -60,6 +62,12 @@ class Shingles(NamedTuple):
         part = slice(self.offsets[number], self.offsets[number + 1])
         return self.hashes[part], self.counts[part]
 
+    def texts(self, start: int, stop: int) -> Shingles:
+        """The shingles of some consecutive texts."""
+        offsets = self.offsets[start : stop + 1]
+        part = slice(offsets[0], offsets[-1])
+        return Shingles(self.hashes[part], self.counts[part], offsets - offsets[0])
+
 
 def weight_of(counts: np.ndarray) -> np.ndarray:
     """A shingle's weight grows with its count, but slowly, so that a refrain cannot dominate."""
@@ -116,3 +124,26 @@ def probability_jaccard(
     x, y = x[order], y[order]
     x_above, y_below = all_x.sum() - x.cumsum(), all_y.sum() - y.sum() + y.cumsum()
     return float((1 / (x_above / x + y_below / y)).sum())
+
+
+def similarity_bounds(shingles: Shingles) -> np.ndarray:
+    """For every two texts, an upper bound on their similarity that is exact for equal weights.
+
+    If the shared shingles carry the shares p and q of the two texts' weights, the similarity is at
+    most 1 / (1 / p + 1 / q - 1). All those shares come from one matrix product.
+    """
+    size, text_at = len(shingles.offsets) - 1, owners(shingles.offsets)
+    weights = weight_of(shingles.counts)
+    weights /= np.bincount(text_at, weights)[text_at]
+    codes = pa.array(shingles.hashes).dictionary_encode().indices.to_numpy()
+    recurs = np.bincount(codes) > 1
+    columns = np.where(recurs, np.cumsum(recurs) - 1, -1)[codes]
+
+    shares = np.zeros((size, size))
+    for start in range(0, recurs.sum(), _SHINGLES_PER_PRODUCT):
+        some = np.flatnonzero((columns >= start) & (columns < start + _SHINGLES_PER_PRODUCT))
+        held = np.zeros((size, columns[some].max() - start + 1), np.float32)
+        held[text_at[some], columns[some] - start] = weights[some]
+        shares += held @ np.sign(held).T
+    both = shares * shares.T
+    return both / np.maximum(shares + shares.T - both, np.finfo(float).tiny)

@@ -20,17 +20,22 @@ from marketmart.operators.joins import lookup
 _TILE = ("bucket", "low_block", "high_block")
 
 
-def assign_blocks(members: DataFrame, block_rows: int, settled: Column) -> DataFrame:
-    """Number the blocks of rows with a ``bucket`` and an ``id``.
+def assign_blocks(
+    members: DataFrame, block_rows: int, settled: Column | bool = False, places: Column | int = 1
+) -> DataFrame:
+    """Number the blocks of rows with a ``bucket`` and an ``id``, each taking up ``places`` rows.
 
     Two ``settled`` members need not meet. Buckets in which nobody needs to meet are dropped.
     """
-    members = members.withColumn("_settled", settled)
-    open_blocks = F.ceil(F.count_if(~F.col("_settled")) / block_rows).cast("int").alias("_open")
-    settled_blocks = F.ceil(F.count_if("_settled") / block_rows).cast("int").alias("_shut")
+
+    def blocks(among: Column) -> Column:
+        taken = F.sum(F.when(among, F.least(F.lit(places), F.lit(block_rows))).otherwise(0))
+        return F.ceil(taken / block_rows).cast("int")
+
+    members, shut = members.withColumn("_settled", F.lit(settled)), F.col("_settled")
     sizes = (
         members.groupBy("bucket")
-        .agg(open_blocks, settled_blocks, F.count("*").alias("n"))
+        .agg(blocks(~shut).alias("_open"), blocks(shut).alias("_shut"), F.count("*").alias("n"))
         .where("n > 1 AND _open > 0")
         .drop("n")
     )
