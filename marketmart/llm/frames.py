@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.arrays import MEGABYTE, text_slices
-from marketmart.sources.scratch import materialize
+from marketmart.sources.scratch import materialize, new_folder, short_lived_intermediates
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -54,17 +55,32 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark release the shuffle files behind them.
+    """Write ``rows`` to the shared folder, and return them without their lineage."""
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
+
+
+def store_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the tables that it stored on the way there."""
+    folder = new_folder(spark, "result")
+    with short_lived_intermediates(spark), _releasing_shuffles(spark):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
 
-    The written table replaces their lineage, so nothing can need those files again. Left alone
-    they would fill the executors' disks until the application next collects its garbage.
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release a query's shuffle files as soon as it ends.
+
+    A written table replaces its lineage, so nothing can need those files again. Left alone they
+    would fill the executors' disks until the application next collects its garbage.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    if before == "true":
-        return materialize(rows)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")

@@ -31,7 +31,7 @@ from marketmart.llm.arrays import (
     records,
     scramble,
 )
-from marketmart.llm.frames import per_text, store, text_or_empty
+from marketmart.llm.frames import per_text, store, store_only_result, text_or_empty
 from marketmart.llm.probminhash import (
     Shingles,
     probability_jaccard,
@@ -87,15 +87,7 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
-    signature = per_text(partial(_sign, banding), _SIGNATURE, "text")
-    signed = store(texts.select("id", signature.alias("of")).select("id", "of.*"))
-
-    smallest = signed.groupBy("fingerprint").agg(F.min("id").alias("original"))
-    signed = store(lookup(signed, smallest, ["fingerprint"], "inner"))
-    copies = signed.where("id != original").select("id", "original")
-    links = _link_originals(signed.where("id = original"), texts, banding)
-
-    groups = _with_groups(signed.select("id").distinct(), connected_components(links.union(copies)))
+    groups = store_only_result(docs.sparkSession, lambda: _groups(texts, banding))
     kept = F.col("id") == F.col("group_id")
     return groups.select(F.col("id").alias(id_col), "group_id", kept.alias("kept"))
 
@@ -109,7 +101,7 @@ def drop_near_duplicates(
     Rows without an id belong to no group and all stay.
     """
     groups = near_duplicate_groups(docs, banding, id_col, text_col)
-    dropped = store(groups.where(~F.col("kept")).select(F.col(id_col).alias("id")))
+    dropped = groups.where(~F.col("kept")).select(F.col(id_col).alias("id"))
     rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
     by_text = Window.partitionBy("id").orderBy(F.col("row")[text_col].asc_nulls_last())
     survivors = (
@@ -121,6 +113,17 @@ def drop_near_duplicates(
     return survivors.select("row.*").union(docs.where(F.col(id_col).isNull()))
 
 
+def _groups(texts: DataFrame, banding: Banding) -> DataFrame:
+    signature = per_text(partial(_sign, banding), _SIGNATURE, "text")
+    signed = store(texts.select("id", signature.alias("of")).select("id", "of.*"))
+
+    smallest = signed.groupBy("fingerprint").agg(F.min("id").alias("original"))
+    signed = store(lookup(signed, smallest, ["fingerprint"], "inner"))
+    copies = signed.where("id != original").select("id", "original")
+    links = _link_originals(signed.where("id = original"), texts, banding)
+    return _with_groups(signed.select("id").distinct(), connected_components(links.union(copies)))
+
+
 def _sign(banding: Banding, texts: pa.Array) -> pa.Array:
     shingles = Shingles.of(texts, banding.shingle_words)
     registers = signatures(shingles, banding.registers)

@@ -42,7 +42,7 @@ from marketmart.llm.arrays import (
     whole_groups,
 )
 from marketmart.llm.difference_cover import repeated_windows, repeated_windows_in_task
-from marketmart.llm.frames import shuffle_partitions, store
+from marketmart.llm.frames import shuffle_partitions, store, store_only_result
 from marketmart.operators.joins import lookup
 from marketmart.operators.numbering import number_rows
 
@@ -115,7 +115,8 @@ def _with_cuts(
 
     # The text's hash tells apart rows that share an id or have none.
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("key")
-    found = _repeated_spans(docs.select(key, as_bytes(F.col(text_col)).alias("text")), passages)
+    texts = docs.select(key, as_bytes(F.col(text_col)).alias("text"))
+    found = store_only_result(docs.sparkSession, lambda: _repeated_spans(texts, passages))
     rows = lookup(docs.select(key, F.struct("*").alias("row")), found, ["key"])
 
     def cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -149,7 +150,7 @@ def _repeated_spans(texts: DataFrame, passages: Passages) -> DataFrame:
         (last_window + passages.min_bytes).alias("end"),
     )
     hits = lookup(stretches, runs, _STRETCH, "inner")
-    return store(hits.groupBy("key").agg(F.collect_set(span).alias("found")))
+    return hits.groupBy("key").agg(F.collect_set(span).alias("found"))
 
 
 def _stretches(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
