@@ -30,7 +30,7 @@ HELD_OUT_PERCENT = 20
 
 _SUMMARY = "long_business_summary"
 # Small, because every unused hash value gets this count too.
-_SMOOTHING = 0.01
+_SMOOTHING = 0.2
 
 
 def sector_examples(companies: DataFrame) -> DataFrame:
