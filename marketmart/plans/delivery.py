@@ -63,7 +63,7 @@ def post_locations(staging: Staging, warehouse: Warehouse) -> None:
     """Stage the landed labor files and append them to the location dimension alone."""
     stored_locations(staging, warehouse)
     with warehouse.change() as change:
-        load_feed(change, LABOR_FEED, deliveries(staging, LABOR_FEED, None))
+        load_feed(change, LABOR_FEED, deliveries(change, staging, LABOR_FEED, None))
         append_locations(change, claim_unposted(change, LABOR_FEED, DIM_LOCATION))
 
 
@@ -80,7 +80,7 @@ def fact_stock_post_delivery(
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
     ensure_stock_fact(staging, warehouse)
     with warehouse.change() as change:
-        load_feed(change, PRICE_FEED, deliveries(staging, PRICE_FEED, csv_dir))
+        load_feed(change, PRICE_FEED, deliveries(change, staging, PRICE_FEED, csv_dir))
         update_prices(change, staging.companies(), claim_unposted(change, PRICE_FEED, FACT_STOCK))
     return change.read(FACT_STOCK).drop("correction_id", "issued_at", "trade_year")
 
@@ -101,7 +101,7 @@ def event_post_delivery(
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
     ensure_events(staging, warehouse, load_date or change_date, open_end)
     with warehouse.change() as change:
-        load_feed(change, PRICE_FEED, deliveries(staging, PRICE_FEED, csv_dir))
+        load_feed(change, PRICE_FEED, deliveries(change, staging, PRICE_FEED, csv_dir))
         posted = claim_unposted(change, PRICE_FEED, DIM_EVENT)
         post_prices(change, posted, "load_no", change_date or today())
     return shown_events(change)
@@ -120,7 +120,7 @@ def company_post_delivery(
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
     stored_companies(staging, warehouse)
     with warehouse.change() as change:
-        load_feed(change, COMPANY_FEED, deliveries(staging, COMPANY_FEED, csv_dir))
+        load_feed(change, COMPANY_FEED, deliveries(change, staging, COMPANY_FEED, csv_dir))
         list_companies(change, claim_unposted(change, COMPANY_FEED, DIM_COMPANY).drop(*PORTION))
         if change.has(FACT_STOCK):
             update_prices(change, staging.companies())
@@ -145,7 +145,7 @@ def labor_post_delivery(
         lambda: warehouse.ensure(DIM_STATE_LABOR, lambda: state_labor_dimension(labor)),
     )
     with warehouse.change() as change:
-        load_feed(change, LABOR_FEED, deliveries(staging, LABOR_FEED, csv_dir))
+        load_feed(change, LABOR_FEED, deliveries(change, staging, LABOR_FEED, csv_dir))
 
         def post_markets() -> None:
             added = claim_unposted(change, LABOR_FEED, DIM_STATE_LABOR)

@@ -40,7 +40,9 @@ LOAD_LOG = Table(
         "header_as_declared": "boolean",
     },
 )
-LOADED_FILES = Table("loaded_files", {**LOAD_LOG.columns, **PORTION, "was_known": "boolean"})
+LOADED_FILES = Table(
+    "loaded_files", {**LOAD_LOG.columns, **PORTION, "stamp": "bigint", "was_known": "boolean"}
+)
 QUARANTINED_RECORDS = Table(
     "quarantined_records",
     {
@@ -73,7 +75,7 @@ def load_feed(change: Change, feed: Feed, delivered: list[DataFrame]) -> None:
     Each file with new records is entered in ``loaded_files``, which also reports whether its
     header is the declared one and whether it ``was_known`` and so has changed.
     """
-    seen = Table(f"seen_{feed.name}_records", {"identity": "binary"})
+    seen = Table(f"seen_{feed.name}_records", {**PORTION, "identity": "binary"})
     last_load, outcome = change.mark(feed.table, "load_no", 0), F.col("outcome")
     records = union_all(
         [
@@ -81,7 +83,11 @@ def load_feed(change: Change, feed: Feed, delivered: list[DataFrame]) -> None:
             for load_no, rows in enumerate(delivered, start=last_load + 1)
         ]
     )
-    new = surplus(records, change.read(seen), ["identity"]) if change.has(seen) else records
+    known = change.read(LOADED_FILES).select("feed", *FILE, F.lit(True).alias("was_known"))
+    new = records
+    # Records are compared only if a file comes again, and only with those of such files.
+    if change.has(seen) and not (again := materialize(matched(known, records, FILE))).isEmpty():
+        new = surplus(records, matched(change.read(seen), again, FILE), ["identity"])
     parsed = materialize(
         parse_records(new, feed).withColumn(
             "record_text", F.when(outcome != "accepted", F.col("record_text"))
@@ -89,8 +95,7 @@ def load_feed(change: Change, feed: Feed, delivered: list[DataFrame]) -> None:
     )
 
     headers = matched(parse_records(records.where("is_header"), feed), parsed, FILE)
-    known = change.read(LOADED_FILES).select("feed", *FILE, F.lit(True).alias("was_known"))
-    summaries = file_summaries(parsed.unionByName(headers), *PORTION)
+    summaries = file_summaries(parsed.unionByName(headers), *PORTION, "stamp")
     entries = lookup(summaries, known.distinct(), ["feed", *FILE]).fillna({"was_known": False})
     side_by_side(
         change.spark,
@@ -102,18 +107,20 @@ def load_feed(change: Change, feed: Feed, delivered: list[DataFrame]) -> None:
     change.set_marks(feed.table, load_no=last_load + len(delivered))
 
 
-def deliveries(staging: Staging, feed: Feed, csv_dir: str | None) -> list[DataFrame]:
+def deliveries(
+    change: Change, staging: Staging, feed: Feed, csv_dir: str | None
+) -> list[DataFrame]:
     """A feed's records from the CSV files in ``csv_dir``, or else from each landing table."""
+    of_feed = F.col("feed") == feed.name
     if csv_dir:
-        return [csv_records(staging.spark, csv_dir, feed)]
+        return [csv_records(staging.spark, csv_dir, feed, change.read(LOADED_FILES).where(of_feed))]
     landed = [LANDING_RECORDS, *filter(staging.has, [LATER_LANDING_RECORDS])]
-    of_feed = F.col("feed") == feed.name
     return [landed_records(staging.raw(table).where(of_feed), table.name) for table in landed]
 
 
 def _ingest(feed: Feed, staging: Staging, warehouse: Warehouse, csv_dir: str | None) -> DataFrame:
     with warehouse.change() as change:
-        load_feed(change, feed, deliveries(staging, feed, csv_dir)[:1])
+        load_feed(change, feed, deliveries(change, staging, feed, csv_dir)[:1])
     return change.read(feed.table).drop(*PORTION)
 
 

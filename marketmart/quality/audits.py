@@ -27,7 +27,8 @@ def audit_link_counts(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count the companies that have an industry after the exact and after the loose pass."""
-    return report_inputs(spark, input_dir, warehouse_dir).linked_companies().agg(
+    linked = report_inputs(spark, input_dir, warehouse_dir).linked_companies()
+    return linked.agg(
         F.count("*").alias("company_rows"),
         F.count("exact_industry").alias("linked_exactly"),
         F.count("industry_name").alias("linked_finally"),

@@ -1,7 +1,8 @@
 """The three CSV feeds: their layouts, and reading their records from a table or from files.
 
 Both readers return *records*: ``is_header`` and ``record_text``, the ``source`` and ``file_name``
-that together identify the file, and an ``identity`` by which the record is known again.
+that together identify the file, and an ``identity`` by which the record is known again. Those of CSV
+files also have a ``stamp``, which changes with the file's path, length and modification time.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions.fields import ends_inside_quotes, parse_value, split_record
-from marketmart.operators.joins import lookup
+from marketmart.operators.joins import lookup, matched
 from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import Table
 
@@ -113,42 +114,49 @@ def _identity(*columns: str) -> Column:
 
 def landed_records(landing_records: DataFrame, source: str) -> DataFrame:
     """Records from a table with one row per record, where ``record_no`` 0 is a file's header."""
-    named = landing_records.withColumn("source", F.lit(source))
+    origin = {"source": F.lit(source), "stamp": F.lit(None).cast("bigint")}
+    named = landing_records.withColumns(origin)
     identity = _identity(*FILE, "record_id", "record_no", "record_text")
     return named.withColumns({"is_header": F.col("record_no") <= 0, "identity": identity})
 
 
-def csv_records(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def csv_records(spark: SparkSession, folder: str, feed: Feed, loaded: DataFrame) -> DataFrame:
     """Records from the CSV files under a folder, each with a header. Blank lines are no records.
 
     A file's source is the folder that it lies in. A record is known again by its text, its file
-    and that file's header, so a file that has grown yields just its new records.
+    and that file's header, so a file that has grown yields just its new records. Files whose
+    ``stamp`` is among the ``loaded`` ones are not opened.
     """
+    facts = ("file_path", "file_size", "file_modification_time")
+    stamp = F.xxhash64(*[f"_metadata.{name}" for name in facts]).alias("stamp")
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(stamp)
+    # One number per file of the folder, which Spark has listed anyway to plan the scan.
+    is_due = ~stamp.isin([row.stamp for row in matched(listing, loaded, ["stamp"]).collect()])
     # Spark gives the path as a URI, in which a plus sign is no space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     source = F.regexp_replace(path, "/[^/]*$", "").alias("source")
     file_name = F.substring_index(path, "/", -1).alias("file_name")
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
 
-    def lines(**options: str) -> DataFrame:
-        read = spark.read.text(folder, recursiveFileLookup=True, **options)
-        return read.select(source, file_name, position.alias("position"), "value")
+    def lines(wanted: Column, **options: str) -> DataFrame:
+        read = spark.read.text(folder, recursiveFileLookup=True, **options).where(wanted)
+        return read.select(source, file_name, stamp, position.alias("position"), "value")
 
     headers = materialize(
-        lines()
-        .where("position.file_block_start = 0")
-        .groupBy(*FILE)
+        lines(is_due & (F.col("_metadata.file_block_start") == 0))
+        .groupBy(*FILE, "stamp")
         .agg(F.min_by("value", "position").alias("header"))
     )
     if feed.multi_line:
-        data = _joined_lines(lines(lineSep="\n"), len(feed.fields))
+        data = _joined_lines(lines(is_due, lineSep="\n"), len(feed.fields))
     else:
         whole_lines = {"sep": "\n", "quote": "", "recursiveFileLookup": True}
         data = spark.read.csv(folder, "record_text string", header=True, **whole_lines)
-        data = data.select(source, file_name, "record_text")
+        data = data.where(is_due).select(source, file_name, "record_text")
     records = lookup(data, headers, FILE).withColumn("is_header", F.lit(False))
     records = records.unionByName(headers.selectExpr("*", "header record_text", "true is_header"))
-    return records.withColumn("identity", _identity(*records.columns)).drop("header")
+    identity = _identity(*FILE, "header", "is_header", "record_text")
+    return records.withColumn("identity", identity).drop("header")
 
 
 def _joined_lines(lines: DataFrame, n_fields: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import os
 
 from marketmart.plans import ingest
 from marketmart.plans.delivery import fact_stock_post_delivery
@@ -93,6 +95,18 @@ def test_a_rerun_adds_only_new_files(spark, empty_dir, warehouse, tmp_path):
         assert_rows(staged, [("007", "Ohio", DAY, 1234, 3, 2, 1, 33.3)] * count)
 
 
+def test_an_unchanged_file_is_not_opened_again(spark, empty_dir, warehouse, tmp_path):
+    path = tmp_path / "delivery" / "a.csv.gz"
+    os.mkdir(folder := str(path.parent))
+    path.write_bytes(gzip.compress(f"{PRICE_HEADER}\n2024-01-02,A,2,,,1,5\n".encode()))
+    assert ingest.ingest_price_files(spark, empty_dir, warehouse.root, folder).count() == 1
+    # Damaged on purpose, with the same length and time, so that opening it fails the test.
+    before = path.stat()
+    path.write_bytes(b"x" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert ingest.ingest_price_files(spark, empty_dir, warehouse.root, folder).count() == 1
+
+
 def test_files_staged_earlier_are_still_posted_to_the_fact(spark, odd_dir, warehouse, tmp_path):
     folder = deliver(tmp_path, "a.csv", PRICE_HEADER, "2024-01-02,BBB,3,,,2,5")
     ingest.ingest_price_files(spark, odd_dir, warehouse.root, folder)

@@ -101,7 +101,7 @@ def test_a_multiplying_key_is_spread_over_tasks(spark, skewed):
 
 
 def test_identical_rows_of_one_file_are_spread_too(spark, skewed):
-    side = spark.range(400, numPartitions=1).select(F.lit(0).alias("k"))
+    side = spark.range(400, numPartitions=1).selectExpr("id DIV 400 AS k")
     product = many_to_many(side, side, ["k"], rows_per_slice=20)
     assert product.count() == 400 * 400 and largest_share(product) < 0.1
 
