@@ -8,8 +8,6 @@ No decision depends on another worker's pieces, so every task packs its own and
 from __future__ import annotations
 
 import itertools
-import string
-import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,21 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from marketmart.llm.arrays import MEGABYTE, binaries, flat_bytes, split_words, text_chunks
+from marketmart.llm.arrays import MEGABYTE, text_chunks
+from marketmart.llm.encoding import TOKEN_ID, Encoder
 from marketmart.llm.frames import text_or_empty
 
-_ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
 _SEQUENCES_PER_BATCH = 256
-_CLOSING_MARKS = ".,;:!?#$%&*"
-_PROBE = "Plain  words,\nLOUD ones!! it's 42 naïve"
 
 
 @dataclass(frozen=True)
@@ -103,17 +96,17 @@ def pack_sequences(
         "doc_tokens: bigint, offset: bigint>>"
     )
     arrow_schema = to_arrow_schema(schema)
-    # One vocabulary file, and a bounded memory of words that each worker fills across its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_path).read_text("utf-8"), {}))
+    # One vocabulary file, beside which each worker keeps its encoder from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer_path).read_bytes()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = text_chunks(batches, 4 * MEGABYTE)
+        chunks = text_chunks(batches, 8 * MEGABYTE)
         if (first := next(chunks, None)) is None:
             return
         numbers = itertools.count(first["task"][0].as_py() << 32)
-        vocabulary, remembered = shared.value
-        encoder = Encoder(Tokenizer.from_str(vocabulary), by_word, remembered)
-        pieces = _pieces(itertools.chain([first], chunks), encoder, end_id, plan)
+        if "encoder" not in (local := shared.value):
+            local["encoder"] = Encoder(local["file"], by_word)
+        pieces = _pieces(itertools.chain([first], chunks), local["encoder"], end_id, plan)
         sequences = (_sequence(next(numbers), *filled) for filled in _fill(pieces, plan))
         while some := list(itertools.islice(sequences, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
@@ -125,79 +118,17 @@ def pack_sequences(
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of the sequences, with its own ``token_ids``."""
     pieces = sequences.select("sequence_id", "size_class", "token_ids", F.inline("pieces"))
-    first_byte, n_bytes = F.col("offset") * _ID.itemsize + 1, F.col("length") * _ID.itemsize
-    return pieces.withColumn("token_ids", F.substring("token_ids", first_byte, n_bytes))
-
-
-class Encoder:
-    """Texts to the bytes of their ids."""
-
-    def __init__(self, tokenizer: Tokenizer, by_word: bool, remembered: dict[str, bytes]):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.tokenizer, self.model, self.by_word = tokenizer, tokenizer.model, by_word
-        self.remembered = remembered
-        whole = _as_bytes(tokenizer.encode(_PROBE, add_special_tokens=False).ids)
-        if by_word and self(pa.array([_PROBE])) != [whole]:
-            raise ValueError("this tokenizer gives other ids by word than for a whole text")
-
-    def __call__(self, texts: pa.Array) -> list[bytes]:
-        if not self.by_word:
-            whole = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return [_as_bytes(encoding.ids) for encoding in whole]
-        if len(self.remembered) > _REMEMBERED_WORDS:
-            self.remembered.clear()
-        words, text_offsets = split_words(texts)
-        coded = words.dictionary_encode()
-        data, word_offsets = flat_bytes(self._words(coded.dictionary).take(coded.indices))
-        return binaries(data, word_offsets[text_offsets]).to_pylist()
-
-    def _words(self, words: pa.Array) -> pa.Array:
-        """The ids of different words. Those of plain letters and closing marks are found apart."""
-        stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
-        plain = pc.utf8_is_alpha(stems)
-        heads = pc.if_else(plain, pc.ascii_lower(stems), words)
-        data, offsets = flat_bytes(words)
-        cuts = np.sort(np.append(offsets, offsets[:-1] + pc.binary_length(heads).to_numpy()))
-        tails = binaries(data, cuts)[1::2].cast(heads.type)
-
-        coded = pa.concat_arrays([heads, tails]).dictionary_encode()
-        parts = coded.dictionary.to_numpy(False).tolist()
-        self._remember(list(itertools.filterfalse(self.remembered.__contains__, parts)))
-        ids = pa.array(list(map(self.remembered.get, parts)), pa.binary()).take(coded.indices)
-        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
-
-    def _remember(self, parts: list[str]) -> None:
-        """Encode new parts. The tokenizer's steps before its model cost five times the model.
-
-        They leave lower-case ASCII letters as they are, and prepare other letters all in one call.
-        """
-        letters = list(filter(str.isalpha, parts))
-        prepared = {part: part for part in filter(str.isascii, letters)}
-        others = list(itertools.filterfalse(str.isascii, letters))
-        if normalizer := self.tokenizer.normalizer:
-            normal = normalizer.normalize_str(" ".join(others))
-            if len(split := self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)) == len(others):
-                prepared.update(zip(others, (spelling for spelling, _ in split)))
-        for part in parts:
-            if spelling := prepared.get(part):
-                ids = [token.id for token in self.model.tokenize(spelling)]
-            else:
-                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-            self.remembered[part] = _as_bytes(ids)
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    skipped, n_bytes = (F.col(name) * TOKEN_ID.itemsize for name in ("offset", "length"))
+    return pieces.withColumn("token_ids", F.substring("token_ids", skipped + 1, n_bytes))
 
 
 def _pieces(
     chunks: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, plan: Harmonic
 ) -> Iterator[_Piece]:
-    end = _as_bytes([end_id])
+    end = np.array(end_id, TOKEN_ID).tobytes()
     for chunk in chunks:
         for doc_id, encoded in zip(chunk["id"].to_pylist(), encoder(chunk["text"])):
-            ids, start = np.frombuffer(encoded + end, _ID), 0
+            ids, start = np.frombuffer(encoded + end, TOKEN_ID), 0
             for length in plan.cut(len(ids)):
                 yield _Piece(doc_id, start, length, len(ids), ids[start : start + length].tobytes())
                 start += length

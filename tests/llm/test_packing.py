@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from marketmart.llm.encoding import Encoder
 from marketmart.llm.frames import tokenizer_file
-from marketmart.llm.packing import Encoder, Harmonic, pack_sequences, pieces_of
+from marketmart.llm.packing import Harmonic, pack_sequences, pieces_of
 from marketmart.llm.queries import WORD_VOCABULARY, packed_pieces
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, sample_rows
 from tests.support import executed_plan, rows_of, sample_data
@@ -24,8 +25,8 @@ LETTERS = st.characters(codec="utf-8") | st.sampled_from("aA éÉİΣ .!'s")
 
 @pytest.fixture(scope="module")
 def encoders():
-    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_VOCABULARY)))
-    return [Encoder(tokenizer, by_word, {}) for by_word in (True, False)]
+    vocabulary = tokenizer_file(WORD_VOCABULARY).read_bytes()
+    return [Encoder(vocabulary, by_word, memory_bytes=2000) for by_word in (True, False)]
 
 
 def ids_of(texts: list[str | None], vocabulary: str = WORD_VOCABULARY) -> list[np.ndarray]:
