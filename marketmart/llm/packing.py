@@ -122,6 +122,14 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("token_ids", F.substring("token_ids", skipped + 1, n_bytes))
 
 
+def padded(sequences: DataFrame, pad_id: int, plan: Harmonic = Harmonic()) -> DataFrame:
+    """Fill ``token_ids`` up to the capacity, except in sequences whose length is a power of two."""
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(plan.capacity)
+    filler = F.lit(np.array(pad_id, TOKEN_ID).tobytes())
+    n_bytes = (length * TOKEN_ID.itemsize).cast("int")
+    return sequences.withColumn("token_ids", F.rpad("token_ids", n_bytes, filler))
+
+
 def _pieces(
     chunks: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, plan: Harmonic
 ) -> Iterator[_Piece]:

@@ -15,10 +15,10 @@ from tokenizers import Tokenizer
 
 from marketmart.llm.encoding import Encoder
 from marketmart.llm.frames import tokenizer_file
-from marketmart.llm.packing import Harmonic, pack_sequences, pieces_of
+from marketmart.llm.packing import Harmonic, pack_sequences, padded, pieces_of
 from marketmart.llm.queries import WORD_VOCABULARY, packed_pieces
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, sample_rows
-from tests.support import executed_plan, rows_of, sample_data
+from tests.support import executed_plan, frame, rows_of, sample_data
 
 LETTERS = st.characters(codec="utf-8") | st.sampled_from("aA éÉİΣ .!'s")
 
@@ -86,6 +86,13 @@ def test_encoding_by_word_is_refused_where_it_would_change_the_ids(spark):
         pack_sequences(documents(spark, ["a b"]), path, 2, by_word=True).collect()
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    rows = [(length, np.ones(length, "<u4").tobytes()) for length in (2, 3)]
+    sequences = padded(frame(spark, "n_tokens bigint, token_ids binary", rows), 9, Harmonic(5))
+    ids = [np.frombuffer(data, "<u4").tolist() for _, data in rows_of(sequences)]
+    assert ids == [[1, 1], [1, 1, 1, 9, 9]]
+
+
 def test_no_rows_and_only_empty_texts(spark):
     path = tokenizer_file(WORD_VOCABULARY)
     assert pack_sequences(documents(spark, []), path, 2).count() == 0
