@@ -48,6 +48,8 @@ class CapFilters:
         Recall is measured on random pairs at just that cosine. The codes are randomly rotated, so
         it holds for any data, and is higher for closer pairs.
         """
+        if not (0 < cosine <= 1 and 0 < recall < 1):
+            raise ValueError("the cosine must lie in (0, 1] and the recall in (0, 1)")
         dimensions, angle = max(dimensions, _FEWEST_DIMENSIONS), math.acos(cosine)
         radii = np.linspace(0, math.pi, 20_001)[1:]
         masses = np.cumsum(np.sin(radii) ** (dimensions - 2))
