@@ -27,7 +27,8 @@ _MAX_LOG_ODDS = 12.0
 _MAP_STEPS = 25
 _MAP_PRIOR = 30.0
 _LEARNING_RATE = 0.05
-_GRAMS_PER_STEP = 2048
+_GRAMS_PER_STEP = 1024
+_GRAMS_PER_LOOKUP = 1 << 16
 
 _BIT_SHIFTS = np.arange(7, -1, -1)[:, None]
 
@@ -46,7 +47,7 @@ class Contexts:
     @property
     def shapes(self) -> list[tuple[int, ...]]:
         """Of the counters, the map, the gates' use and the gates' weights, in a flat state."""
-        return [(1 << self.table_bits, 2), (4, 256 * _MAP_STEPS), (_GATES,), self.weights_shape]
+        return [(1 << self.table_bits, 2), (3, 256 * _MAP_STEPS), (_GATES,), self.weights_shape]
 
     @property
     def weights_shape(self) -> tuple[int, int]:
@@ -86,31 +87,31 @@ class Mixer:
     def learn(self, grams: np.ndarray, counts: np.ndarray) -> None:
         """Predict a chunk from what came before, adapt to the errors, and only then count it."""
         n_steps = max(-(-len(grams) // _GRAMS_PER_STEP), min(len(grams), 4))
-        steps = [slice(step, None, n_steps) for step in range(n_steps)]
-        counts = counts.astype(np.float32)
-        squares = np.ones_like(self.weights)
-        for step in steps:
+        counts, squares = counts.astype(np.float32), np.ones_like(self.weights)
+        for step in (slice(start, None, n_steps) for start in range(n_steps)):
             seen, times = self._predict(grams[step]), np.tile(counts[step], 8)
-            ones, expected = times * seen.bits, times / (1 + np.exp(-seen.mixed))
-            errors = ones - expected
+            expected = times / (1 + np.exp(-seen.mixed))
+            errors = times * seen.bits - expected
             slopes = np.array([np.bincount(seen.gates, errors * x, _GATES) for x in seen.inputs])
             squares += slopes**2
             self.weights += _LEARNING_RATE * slopes / np.sqrt(squares)
             self._use += np.bincount(seen.gates, times, _GATES)
-            for totals, amounts in zip(self._map, (ones, expected, times - ones, times - expected)):
+            for totals, amounts in zip(self._map, (times, expected, errors)):
                 totals += np.bincount(seen.cells, amounts, len(totals))
-        for step in steps:
+        for step in _steps(len(grams), _GRAMS_PER_STEP):
             slots, _, bits = self._slots(grams[step])
             times = np.tile(counts[step], 8 * len(slots))
             np.add.at(self._counters.reshape(-1), (2 * slots + bits).reshape(-1), times)
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's last byte."""
-        ones, expected_ones, zeros, expected_zeros = self._map + _MAP_PRIOR
-        corrections = np.log(ones / expected_ones) - np.log(zeros / expected_zeros)
-        lengths = np.empty(len(grams))
-        for start in range(0, len(grams), _GRAMS_PER_STEP):
-            step = slice(start, start + _GRAMS_PER_STEP)
+        times, expected_ones, errors = self._map.astype(np.float64)
+        expected = np.array([expected_ones, times - expected_ones])
+        observed = expected + [errors, -errors]
+        ratios = (observed.clip(0) + _MAP_PRIOR) / (expected.clip(0) + _MAP_PRIOR)
+        corrections = np.log(ratios[0] / ratios[1])
+        lengths = np.empty(len(grams), np.float32)
+        for step in _steps(len(grams), _GRAMS_PER_STEP):
             seen = self._predict(grams[step])
             against = (seen.mixed + corrections[seen.cells]) * (1 - 2 * seen.bits)
             lengths[step] = np.log1p(np.exp(against)).reshape(8, -1).sum(axis=0) / math.log(2)
@@ -140,3 +141,30 @@ class Mixer:
         mixed = mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         cells = so_far * _MAP_STEPS + (mixed + _MAP_STEPS / 2).astype(np.int64)
         return _Prediction(bits.astype(np.float32), inputs, gates, mixed, cells)
+
+
+class CodeLengths:
+    """The code lengths of a mixer that has stopped learning, behind a direct-mapped cache."""
+
+    def __init__(self, mixer: Mixer, cache_bits: int = 22):
+        self._mixer, self._shift = mixer, 64 - cache_bits
+        # Every slot starts with the gram 0, which belongs in the first.
+        self._grams = np.zeros(1 << cache_bits, np.uint64)
+        self._lengths = np.zeros(1 << cache_bits, np.float32)
+        self._lengths[:1] = mixer.bits(self._grams[:1])
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        all_lengths = np.empty(len(grams), np.float32)
+        for step in _steps(len(grams), _GRAMS_PER_LOOKUP):
+            some = grams[step]
+            slots = ((some * GOLDEN) >> self._shift).view(np.int64)
+            lengths, misses = self._lengths[slots], np.flatnonzero(self._grams[slots] != some)
+            new, same_as = np.unique(some[misses], return_inverse=True)
+            lengths[misses] = self._mixer.bits(new)[same_as]
+            self._grams[slots[misses]], self._lengths[slots[misses]] = some[misses], lengths[misses]
+            all_lengths[step] = lengths
+        return all_lengths
+
+
+def _steps(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]

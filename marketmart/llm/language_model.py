@@ -29,19 +29,22 @@ from marketmart.llm.arrays import (
     offsets_of,
     owners,
     records,
+    run_heads,
     span_mask,
     split_words,
     sums,
     text_chunks,
     text_slices,
 )
-from marketmart.llm.context_mixing import Contexts, Mixer
+from marketmart.llm.context_mixing import CodeLengths, Contexts, Mixer
 from marketmart.llm.frames import per_text, store, text_or_empty
 from marketmart.operators.joins import lookup
 
 _END = "\n"
 _CHUNK_BYTES = 3 * MEGABYTE
+_GRAM_BYTES = MEGABYTE // 8
 _FIRST_LESSON_BYTES = 256
+_LONGEST_LESSON_BYTES = 16 * MEGABYTE
 _BLOCK_VALUES = 1 << 16
 _STATES_PER_SUM = 64
 _LONGEST_BROADCAST_WORD = 64
@@ -92,13 +95,15 @@ def score_texts(
     """
     counts, contexts = model.token_counts, model.contexts
     total, different, frequent = _summarize(counts, max_broadcast_words)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, model.state))
+    shared = docs.sparkSession.sparkContext.broadcast({"words": frequent, "state": model.state})
 
     def score(texts: pa.Array) -> pa.Array:
-        table, state = shared.value
+        # Each worker keeps its cache beside the broadcast, from task to task.
+        if "lengths" not in (local := shared.value):
+            local["lengths"] = CodeLengths(Mixer(contexts, local["state"]))
         words, offsets = split_words(pc.ascii_lower(texts))
-        mixed = _code_lengths(Mixer(contexts, state), words, offsets)
-        return records(**_frequent_word_scores(table, words, offsets), **mixed)
+        mixed = _text_bits(local["lengths"], _grams(contexts, words, offsets))
+        return records(**_frequent_word_scores(local["words"], words, offsets), **mixed)
 
     partial_scores = per_text(score, _PARTIAL_SCORES, text_col, _CHUNK_BYTES)
     scored = docs.select(F.col(id_col).alias("id"), partial_scores.alias("of"))
@@ -145,8 +150,10 @@ def _summarize(counts: DataFrame, max_words: int) -> tuple[int, int, pa.Table]:
 def _frequent_word_scores(frequent: pa.Table, words: pa.Array, offsets: np.ndarray) -> dict:
     coded = words.dictionary_encode()
     tokens = pa.concat_arrays([coded.dictionary, pa.array([_END], words.type)])
-    found = frequent["count"].take(pc.index_in(tokens, frequent["token"])).fill_null(0).to_numpy()
-    counts, ends = found[coded.indices.to_numpy()], found[-1]
+    places = pc.index_in(frequent["token"], tokens).fill_null(len(tokens)).to_numpy()
+    found = np.zeros(len(tokens) + 1, np.int64)
+    found[places] = frequent["count"].to_numpy()
+    counts, ends = found[coded.indices.to_numpy()], found[len(tokens) - 1]
     log_counts = np.bincount(owners(offsets), np.log10(counts + 1), len(offsets) - 1)
     return {
         "n_tokens": np.diff(offsets) + 1,
@@ -156,24 +163,25 @@ def _frequent_word_scores(frequent: pa.Table, words: pa.Array, offsets: np.ndarr
     }
 
 
-def _grams(
-    contexts: Contexts, words: pa.Array, offsets: np.ndarray
-) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The gram of every byte of the spelled texts, and the texts' offsets among them."""
+def _grams(contexts: Contexts, words: pa.Array, offsets: np.ndarray) -> Iterator[tuple]:
+    """For a few texts at a time, the gram of each byte that spells them, and their offsets."""
     # Seven end marks stand before each text, so that no context reaches into another.
     spelled = pc.binary_join(lists(words.cast(pa.string()), offsets), " ")
-    data, bounds = flat_bytes(pc.binary_join_element_wise(_END * 7, spelled, _END, ""))
-    windows = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
-    grams = windows[span_mask(bounds[:-1], bounds[1:] - 7, len(windows))]
-    grams = grams.byteswap(inplace=True).view("<u8")
-    grams &= np.uint64((1 << 8 * (contexts.orders[-1] + 1)) - 1)
-    return pa.array(grams).dictionary_encode(), offsets_of(np.diff(bounds) - 7)
+    spelled = pc.binary_join_element_wise(_END * 7, spelled, _END, "")
+    for some in text_slices(spelled, _GRAM_BYTES):
+        data, bounds = flat_bytes(spelled[some])
+        grams = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype(np.uint64)
+        grams &= np.uint64((1 << 8 * (contexts.orders[-1] + 1)) - 1)
+        own = span_mask(bounds[:-1], bounds[1:] - 7, len(grams))
+        yield grams[own], offsets_of(np.diff(bounds) - 7)
 
 
-def _code_lengths(mixer: Mixer, words: pa.Array, offsets: np.ndarray) -> dict:
-    grams, bounds = _grams(mixer.contexts, words, offsets)
-    bits = mixer.bits(grams.dictionary.to_numpy())[grams.indices.to_numpy()]
-    return {"n_bytes": np.diff(bounds), "bits": np.add.reduceat(bits, bounds[:-1])}
+def _text_bits(lengths: CodeLengths, parts: Iterator[tuple]) -> dict:
+    sizes, bits = [], []
+    for grams, bounds in parts:
+        sizes.append(np.diff(bounds))
+        bits.append(np.add.reduceat(lengths(grams).astype(np.float64), bounds[:-1]))
+    return {"n_bytes": np.concatenate(sizes), "bits": np.concatenate(bits)}
 
 
 def _train_mixer(texts: DataFrame, contexts: Contexts) -> np.ndarray:
@@ -193,16 +201,23 @@ def _train_mixer(texts: DataFrame, contexts: Contexts) -> np.ndarray:
 
 
 def _learn(contexts: Contexts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's online pass. Lessons start small and grow with what has been learned."""
-    mixer, learned, task = Mixer(contexts, contexts.blank_state()), 0, None
+    """One task's online pass. Lessons start small, and grow with what has been learned."""
+    mixer, task = Mixer(contexts, contexts.blank_state()), None
+    lesson, read, due = [], 0, _FIRST_LESSON_BYTES
     for batch in batches:
         texts, task = batch["text"], batch["task"][:1]
         while len(texts):
-            lesson = next(text_slices(texts, min(_FIRST_LESSON_BYTES + learned // 2, _CHUNK_BYTES)))
-            grams, _ = _grams(contexts, *split_words(pc.ascii_lower(texts[lesson])))
-            mixer.learn(grams.dictionary.to_numpy(), np.bincount(grams.indices.to_numpy()))
-            texts, learned = texts[lesson.stop :], learned + len(grams)
-    if not learned:
+            some = next(text_slices(texts, min(due - read, _CHUNK_BYTES)))
+            parts = _grams(contexts, *split_words(pc.ascii_lower(texts[some])))
+            grams = np.concatenate([grams for grams, _ in parts])
+            lesson.append(np.unique(grams, return_counts=True))
+            texts, read = texts[some.stop :], read + len(grams)
+            if read >= due:
+                mixer.learn(*_totals(lesson))
+                lesson, due = [], read + min(2 * read, _LONGEST_LESSON_BYTES)
+    if lesson:
+        mixer.learn(*_totals(lesson))
+    if not read:
         return
     state = mixer.state()
     for block, start in enumerate(range(0, len(state), _BLOCK_VALUES)):
@@ -211,6 +226,14 @@ def _learn(contexts: Contexts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.record_batch({"task": task, "block": number, "state": [values.tobytes()]})
 
 
+def _totals(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams and their total counts, from several ascending lists of them."""
+    grams, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(grams, kind="stable")
+    firsts = np.flatnonzero(run_heads(grams[order]))
+    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def _add_states(group: pa.Table) -> pa.Table:
     values = flat_bytes(group.sort_by("state")["state"].combine_chunks())[0].view(np.float32)
     total = values.reshape(len(group), -1).sum(axis=0)
