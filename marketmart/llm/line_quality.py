@@ -20,7 +20,6 @@ from marketmart.llm.arrays import (
     flat_bytes,
     list_offsets,
     lists,
-    offsets_of,
     owners,
     records,
     run_heads,
@@ -41,6 +40,7 @@ _CHARACTER_KINDS = (
 )
 _SENTENCE_ENDS = list(b".!?\"')")
 
+_N_MEASURES = 17
 # Each measure of a line lies between 0 and 1, and may take a new slope at these values.
 _BENDS = np.array([0.0, 0.15, 0.3, 0.5, 0.7, 0.9])
 _DOCUMENTS_PER_CHAIN = 4
@@ -90,12 +90,16 @@ def fit_line_field(
             taken.append(key)
             room -= length
     keys = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(taken, pa.int64())}))
-    sample = drawn.join(F.broadcast(keys), "draw").toArrow().sort_by("draw")
+    described = per_text(_line_measures, "array<array<double>>", "text").alias("lines")
+    sample = drawn.join(F.broadcast(keys), "draw").select("draw", "label", described)
+    sample = sample.toArrow().sort_by("draw")
 
-    lines = _describe_lines(sample["text"].combine_chunks())
-    line_labels = np.repeat(sample["label"].to_numpy(), np.diff(lines.offsets))
-    chains = np.append(lines.offsets[:-1:_DOCUMENTS_PER_CHAIN], lines.offsets[-1])
-    return ChainField.fit(_features(lines.measures, chains), line_labels, chains, penalty)
+    lines = sample["lines"].combine_chunks()
+    measures = lines.flatten().flatten().to_numpy().reshape(-1, _N_MEASURES)
+    offsets = list_offsets(lines)
+    line_labels = np.repeat(sample["label"].to_numpy(), np.diff(offsets))
+    chains = np.append(offsets[:-1:_DOCUMENTS_PER_CHAIN], offsets[-1])
+    return ChainField.fit(_features(measures, chains), line_labels, chains, penalty)
 
 
 def score_lines(
@@ -152,6 +156,12 @@ def _describe_lines(texts: pa.Array) -> _Lines:
     return _Lines(offsets, numbers, lengths, np.column_stack(measures).clip(0, 1))
 
 
+def _line_measures(texts: pa.Array) -> pa.Array:
+    lines = _describe_lines(texts)
+    rows = lists(lines.measures.ravel(), np.arange(len(lines.measures) + 1) * _N_MEASURES)
+    return lists(rows, lines.offsets)
+
+
 def _character_measures(lines: pa.Array) -> list[np.ndarray]:
     """The share of each kind of character, and whether a line starts and ends like a sentence."""
     data, offsets = flat_bytes(lines)
