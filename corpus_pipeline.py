@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm.frames import read_table, store, tokenizer_file
+from marketmart.llm.frames import in_small_batches, read_table, store, tokenizer_file
 from marketmart.llm.near_duplicates import drop_near_duplicates
 from marketmart.llm.packing import pack_sequences, pieces_of
 from marketmart.llm.queries import END_OF_DOCUMENT, WORD_VOCABULARY
@@ -21,27 +21,27 @@ from marketmart.llm.secret_scan import redact_secrets
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat themselves too much, or are null, empty or under ten words."""
-    return drop_repetitive(docs)
+    return drop_repetitive(in_small_batches(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near copies. Null ids all stay."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 400 bytes that occurs twice, and drop documents left empty."""
-    return _recounted(remove_repeated_passages(docs))
+    return _recounted(remove_repeated_passages(in_small_batches(docs)))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials with a mark. Every row stays."""
-    return _recounted(redact_secrets(docs))
+    return _recounted(redact_secrets(in_small_batches(docs)))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 4096 tokens; one row per piece, with its token ids."""
-    vocabulary = tokenizer_file(WORD_VOCABULARY)
+    docs, vocabulary = in_small_batches(docs), tokenizer_file(WORD_VOCABULARY)
     return pieces_of(pack_sequences(docs, vocabulary, END_OF_DOCUMENT, by_word=True))
 
 

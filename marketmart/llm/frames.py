@@ -14,12 +14,23 @@ from pyspark.sql import functions as F
 from marketmart.llm.arrays import MEGABYTE, text_slices
 from marketmart.sources.scratch import materialize, new_folder, short_lived_intermediates
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<name>.parquet`` of the input folder."""
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+    """The Parquet file or folder ``<name>.parquet`` of the input folder, ``in_small_batches``."""
+    return in_small_batches(spark.read.parquet(f"{input_dir}/{name}.parquet"))
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session send Python a few megabytes at a time, unless it sets its own limit.
+
+    A batch is held several times over outside the heap, on its way to a worker and back.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "5800k")
+    return rows
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:

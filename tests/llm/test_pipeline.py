@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketmart.llm.frames import store
+from marketmart.llm.frames import in_small_batches, store
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_rows, rows_of
 
@@ -64,3 +65,18 @@ def test_every_remaining_row_is_packed_whole(results):
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_batches_are_made_small_unless_the_session_has_its_own_limit(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def largest_batch() -> int:
+        rows = session.range(40, numPartitions=1).select(F.repeat(F.lit("x"), 1_000_000))
+        sizes = in_small_batches(rows).mapInArrow(
+            lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n bigint"
+        )
+        return max(row.n for row in sizes.collect())
+
+    assert largest_batch() < 8
+    session.conf.set(setting, "100m")
+    assert largest_batch() == 40
