@@ -1,8 +1,8 @@
 """The three CSV feeds: their layouts, and reading their records from a table or from files.
 
 Both readers return *records*: ``is_header`` and ``record_text``, the ``source`` and ``file_name``
-that together identify the file, and an ``identity`` by which the record is known again. Those of CSV
-files also have a ``stamp``, which changes with the file's path, length and modification time.
+that together identify the file, and an ``identity`` by which the record is known again. Those of
+CSV files also have a ``stamp``, which changes with the file's path, length and modification time.
 """
 
 from __future__ import annotations
