@@ -21,7 +21,7 @@ from marketmart.llm.arrays import scramble
 _BLOCKS = 3
 _FILTERS_PER_CODE = 1.0
 # The unrelated vectors that a filter is sized to let through, whatever the table's size.
-_CHANCE_MEMBERS = 0.25
+_CHANCE_MEMBERS = 0.02
 # Shorter vectors are padded with zeros, which changes no angle.
 _FEWEST_DIMENSIONS = 12
 _TRIAL_PAIRS = 4000
