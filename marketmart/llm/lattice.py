@@ -7,9 +7,13 @@ whose segmentations are independent, and each different run gets its part of the
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ from marketmart.llm.arrays import (
 
 # Flattens the top of the Zipf curve that turns merge ranks into probabilities.
 _RANK_OFFSET = 10
+# All runs advance together for so many array steps. The few that are longer go on one by one.
+_JOINT_STEPS = 1024
 
 
 @dataclass(frozen=True)
@@ -157,7 +163,8 @@ class Lattice:
 
     def _conditional(self, scores: np.ndarray, nodes_by_distance: np.ndarray) -> np.ndarray:
         """The backward pass, which turns the edges' log weights into log probabilities."""
-        completions, bounds = np.zeros(self.end + 1), np.cumsum(nodes_by_distance).tolist()
+        completions = np.zeros(self.end + 1)
+        bounds = np.cumsum(nodes_by_distance[: _JOINT_STEPS + 1]).tolist() or [0]
         for low, high in zip(bounds, bounds[1:]):
             edges = slice(self.first[low], self.first[high])
             starts, sources = self.first[low:high] - edges.start, self.source[edges] - low
@@ -166,12 +173,30 @@ class Lattice:
             totals -= tops[sources]
             masses = np.log(np.add.reduceat(np.exp(totals), starts))
             completions[low:high], scores[edges] = tops + masses, totals - masses[sources]
+
+        first, target = memoryview(self.first), memoryview(self.target)
+        score, total = memoryview(scores), memoryview(completions)
+        for node in range(bounds[-1], self.end):
+            ways = [score[edge] + total[target[edge]] for edge in range(*first[node : node + 2])]
+            top = max(ways)
+            total[node] = top + math.log(sum([math.exp(way - top) for way in ways]))
+        far = slice(self.first[bounds[-1]], None)
+        scores[far] += completions[self.target[far]]
+        scores[far] -= completions[self.source[far]]
         return scores
 
+    def walk(self, node: int, random: Random) -> Iterator[int]:
+        """The edges of one random path from the node to its run's end."""
+        first, target, cumulative = map(memoryview, (self.first, self.target, self._cumulative))
+        while node != self.end:
+            edge = bisect_right(cumulative, random.random(), first[node], first[node + 1])
+            yield edge
+            node = target[edge]
+
     def draw(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path from each node to its run's end: all their edges, and their offsets."""
         walking, lengths, steps = np.arange(len(nodes)), np.zeros(len(nodes), np.int32), []
-        while len(walking):
+        while len(walking) and len(steps) < _JOINT_STEPS:
             seeds = scramble(seeds + GOLDEN)
             luck, edges = (seeds >> 11).view(np.int64) * 2.0**-53, self.first[nodes]
             passing = np.flatnonzero(luck >= self._cumulative[edges])
@@ -182,10 +207,17 @@ class Lattice:
             lengths[walking], nodes = len(steps), self.target[edges]
             onward = np.flatnonzero(nodes != self.end)
             walking, nodes, seeds = walking[onward], nodes[onward], seeds[onward]
+        tails = [
+            np.fromiter(self.walk(node, Random(seed)), np.int32)
+            for node, seed in zip(nodes.tolist(), seeds.tolist())
+        ]
+        lengths[walking] += np.fromiter(map(len, tails), np.int32)
         offsets = offsets_of(lengths)
         paths = np.empty(offsets[-1], np.int32)
         for step, (walked, edges) in enumerate(steps):
             paths[offsets[walked] + step] = edges
+        for end, tail in zip(offsets[walking + 1], tails):
+            paths[end - len(tail) : end] = tail
         return paths, offsets
 
 

@@ -148,7 +148,8 @@ class _Search:
                 if not self.agenda:
                     break
                 priority, (path, _, step, run, log_prefix, edge) = self._next_departure()
-                prefix, runs_done = [*path[:step], *self._rest_of_run(edge)], run + 1
+                rest_of_run = lattice.walk(lattice.target.item(edge), self.random)
+                prefix, runs_done = [*path[:step], edge, *rest_of_run], run + 1
                 step, run = step + 1, run + (lattice.target[edge] == lattice.end)
                 log_prefix += lattice.log_prob[edge]
             later_runs = edges[starts[runs_done] : starts[-1]]
@@ -188,15 +189,6 @@ class _Search:
                 if mass > -math.inf:
                     self._push(-negated if index == holder else self._below(-negated, mass), part)
 
-    def _rest_of_run(self, edge: int) -> Iterator[int]:
-        """The edge, and a random path from it to the end of its run."""
-        lattice = self.lattice
-        yield edge
-        while (node := lattice.target.item(edge)) != lattice.end:
-            choices = range(lattice.first.item(node), lattice.first.item(node + 1))
-            edge = max(choices, key=lambda choice: self._gumbel(lattice.log_prob.item(choice)))
-            yield edge
-
     def _log_mass(self, part: _Hypothesis) -> float:
         if part.edge is not None:
             return part.log_prefix + self.lattice.log_prob.item(part.edge)
