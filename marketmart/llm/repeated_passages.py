@@ -16,7 +16,7 @@ the whole cluster instead. Cores are told apart by a 64-bit hash, and stretches
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -49,6 +49,10 @@ from marketmart.operators.numbering import number_rows
 _STRETCH = ["core", "content"]
 _CUT = "struct<spans: array<struct<start: bigint, end: bigint>>, kept: binary>"
 _SYMBOLS_PER_SORT = 200_000
+# A core of this many bytes seldom recurs by chance. In short windows it takes two thirds instead.
+_TELLING_BYTES = 64
+
+_Cutter = Callable[[pa.Array, pa.ListArray], pa.Array]
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,8 @@ class Passages:
     @property
     def width(self) -> int:
         """The symbols in a window once its core is one of them."""
-        return min(self.core_choices, (self.min_bytes + 2) // 3)
+        room = max((self.min_bytes + 2) // 3, self.min_bytes - _TELLING_BYTES + 1)
+        return min(self.core_choices, room)
 
     @property
     def core_bytes(self) -> int:
@@ -76,6 +81,17 @@ class Passages:
         return self.min_bytes - self.width + 1
 
 
+@dataclass(frozen=True)
+class Phrases:
+    """Repeats short enough to be a stock phrase: within both ``max_bytes`` and ``max_words``."""
+
+    max_bytes: int = 0
+    max_words: int = 0
+
+    def __contains__(self, repeat: np.ndarray) -> bool:
+        return len(repeat) <= self.max_bytes and len(repeat.tobytes().split()) <= self.max_words
+
+
 def find_repeated_passages(
     docs: DataFrame, passages: Passages = Passages(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -87,19 +103,25 @@ def find_repeated_passages(
     A null or empty text has no bytes, and a long text is searched whole. Every row counts, null ids
     too, so repeated rows remove each other's text. Other columns are unused.
     """
-    cut = _with_cuts(docs.select(id_col, text_col), passages, id_col, text_col, False)
+    cut = _with_cuts(docs.select(id_col, text_col), passages, id_col, text_col, _cut)
     return cut.select(F.col("row")[id_col].alias(id_col), "n_bytes", "spans", "kept")
 
 
 def remove_repeated_passages(
-    docs: DataFrame, passages: Passages = Passages(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    passages: Passages = Passages(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    *,
+    spared: Phrases = Phrases(),
 ) -> DataFrame:
-    """The rows with the spans of ``find_repeated_passages`` cut out of their text.
+    """The rows with the spans of ``find_repeated_passages`` cut out, unless they are ``spared``.
 
     A character that would lose some of its bytes goes whole, and a row that loses all its text is
     dropped. Null and empty texts stay as they are, and so do all other columns.
     """
-    cut = _with_cuts(docs, passages, id_col, text_col, True)
+    cutter = partial(_cut, whole_characters=True, spared=spared)
+    cut = _with_cuts(docs, passages, id_col, text_col, cutter)
     text = F.when(F.col("row")[text_col].isNotNull(), F.col("kept").cast("string"))
     columns = [(text if name == text_col else F.col("row")[name]) for name in docs.columns]
     # Rows are dropped by a generator, since a filter would have the cutting evaluated twice.
@@ -108,7 +130,7 @@ def remove_repeated_passages(
 
 
 def _with_cuts(
-    docs: DataFrame, passages: Passages, id_col: str, text_col: str, whole_characters: bool
+    docs: DataFrame, passages: Passages, id_col: str, text_col: str, cutter: _Cutter
 ) -> DataFrame:
     def as_bytes(text: Column) -> Column:
         return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
@@ -120,7 +142,7 @@ def _with_cuts(
     rows = lookup(docs.select(key, F.struct("*").alias("row")), found, ["key"])
 
     def cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return _cut(texts, spans, whole_characters)
+        return cutter(texts, spans)
 
     text = as_bytes(F.col("row")[text_col])
     cut = F.arrow_udf(cut_texts, _CUT)(F.when(F.col("found").isNotNull(), text), "found")
@@ -302,7 +324,12 @@ def _runs_on_cluster(spelled: DataFrame, passages: Passages) -> DataFrame:
     )
 
 
-def _cut(texts: pa.Array, found: pa.ListArray, whole_characters: bool) -> pa.Array:
+def _cut(
+    texts: pa.Array,
+    found: pa.ListArray,
+    whole_characters: bool = False,
+    spared: Phrases = Phrases(),
+) -> pa.Array:
     """Merge each text's spans and take them out. A text without spans arrives and leaves null."""
     offsets, flat = list_offsets(found), found.flatten()
     all_starts, all_ends = flat.field("start").to_numpy(), flat.field("end").to_numpy()
@@ -311,6 +338,8 @@ def _cut(texts: pa.Array, found: pa.ListArray, whole_characters: bool) -> pa.Arr
     for row in np.flatnonzero(np.diff(offsets)).tolist():
         data, own = np.frombuffer(texts[row].as_buffer(), np.uint8), slice(*offsets[row : row + 2])
         starts, ends = merged_spans(all_starts[own], all_ends[own])
+        going = [data[start:end] not in spared for start, end in zip(starts, ends)]
+        starts, ends = starts[going], ends[going]
         if whole_characters:
             edges = np.flatnonzero(np.concatenate([[True], data[1:] >> 6 != 0b10, [True]]))
             before = np.searchsorted(edges, starts, "right") - 1

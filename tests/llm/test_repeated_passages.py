@@ -90,6 +90,10 @@ def test_odd_rows_and_repeats_of_just_the_least_length(spark):
     assert_exact(spark, rows, Passages())
 
 
+def test_shorter_windows_are_found_exactly_in_the_sample(spark):
+    assert_exact(spark, sample_rows("documents", "doc_id", "text"), Passages(min_bytes=150))
+
+
 def test_removal_keeps_whole_characters_and_drops_emptied_rows(spark):
     passage = prose(1, 99)
     docs = documents(spark, [f"aé{passage}èb", f"cũ{passage}àd", passage, "clean", "", None])
