@@ -14,10 +14,15 @@ from marketmart.llm.frames import in_small_batches, read_table, store, tokenizer
 from marketmart.llm.near_duplicates import drop_near_duplicates
 from marketmart.llm.packing import pack_sequences, pieces_of
 from marketmart.llm.queries import END_OF_DOCUMENT, WORD_VOCABULARY
-from marketmart.llm.repeated_passages import remove_repeated_passages
+from marketmart.llm.repeated_passages import Passages, Phrases, remove_repeated_passages
 from marketmart.llm.repetition import drop_repetitive
 from marketmart.llm.secret_scan import redact_secrets
 
+# A repeat beyond either bound is a copied passage.
+STOCK_PHRASES = Phrases(max_bytes=399, max_words=50)
+# Even 51 words of two letters are longer than this window.
+PASSAGES = Passages(min_bytes=150)
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat themselves too much, or are null, empty or under ten words."""
@@ -30,8 +35,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop documents left empty."""
-    return _recounted(remove_repeated_passages(in_small_batches(docs)))
+    """Cut out repeated passages of 400 bytes or over 50 words, and drop documents left empty.
+
+    Null and empty texts stay as they are.
+    """
+    cleaned = remove_repeated_passages(in_small_batches(docs), PASSAGES, spared=STOCK_PHRASES)
+    return _recounted(cleaned)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
