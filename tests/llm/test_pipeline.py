@@ -49,6 +49,19 @@ def test_each_stage_catches_its_own_case_and_leaves_the_rest_alone(results):
     assert planted(results["secret_scan"]) == expected
 
 
+def test_passages_go_from_51_words_or_400_bytes_and_shorter_repeats_stay(spark):
+    def short_words(seed: int, count: int, letters: int) -> str:
+        return " ".join(word[:letters] for word in prose(seed, count).split())
+
+    going = [short_words(1, 51, 2), prose(2, 51), prose(3, 99).replace(" ", "-")[:400]]
+    staying = [short_words(4, 50, 3), prose(5, 50), prose(6, 99).replace(" ", "-")[:399]]
+    # Every occurrence has neighbours of its own, so that no repeat reaches beyond its passage.
+    settings = ["A{}B", "C{}D"]
+    texts = [setting.format(repeat) for repeat in going + staying for setting in settings]
+    cleaned = corpus_pipeline.repeated_passages(spark, documents(spark, texts), "unused")
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate(["AB", "CD"] * 3 + texts[6:])))
+
+
 def test_columns_pass_through_and_lengths_follow_the_edits(results):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert results[name].dtypes == results["input"].dtypes
