@@ -1,10 +1,11 @@
 """A bitwise context-mixing model of bytes that learns online.
 
 See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). For each
-bit, every order hashes its preceding bytes and the byte's earlier bits to a pair of counters, whose
-log odds are its prediction. A logistic mixer combines the predictions with a set of weights that a
-gate picks, by the bit's place and by how much the two longest contexts have seen. An adaptive map
-then corrects the mixed odds by how such odds have fared before.
+bit, every order counts the zeros and ones that have followed its preceding bytes and the byte's
+earlier bits, and their log odds are its prediction. The counts are exact: no two contexts share
+any. A logistic mixer combines the predictions with a set of weights that a gate picks, by the bit's
+place and by how much the two longest contexts have seen. An adaptive map then corrects the mixed
+odds by how such odds have fared before.
 
 A byte's cost depends only on its *gram*: itself and the bytes before it, packed into an integer
 with the byte lowest. So equal grams of a chunk are handled once, weighted by their count.
@@ -13,12 +14,13 @@ with the byte lowest. So equal grams of a chunk are handled once, weighted by th
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from marketmart.llm.arrays import GOLDEN
+from marketmart.llm.arrays import GOLDEN, offsets_of, run_heads
 
 _PRIOR_COUNT = 0.4
 _CONFIDENCE_LEVELS = 6
@@ -30,15 +32,14 @@ _LEARNING_RATE = 0.05
 _GRAMS_PER_STEP = 1024
 _GRAMS_PER_LOOKUP = 1 << 16
 
-_BIT_SHIFTS = np.arange(7, -1, -1)[:, None]
+_BIT_SHIFTS = np.arange(7, -1, -1)
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """The predictors' ascending ``orders``, 7 at most, and the size of the table they share."""
+    """The predictors' ascending ``orders``, 7 at most."""
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 5)
-    table_bits: int = 22
 
     def __post_init__(self):
         if len(self.orders) < 2 or list(self.orders) != sorted(set(self.orders) & set(range(8))):
@@ -46,8 +47,8 @@ class Contexts:
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
-        """Of the counters, the map, the gates' use and the gates' weights, in a flat state."""
-        return [(1 << self.table_bits, 2), (3, 256 * _MAP_STEPS), (_GATES,), self.weights_shape]
+        """Of the map, the gates' use and the gates' weights, in a flat state."""
+        return [(3, 256 * _MAP_STEPS), (_GATES,), self.weights_shape]
 
     @property
     def weights_shape(self) -> tuple[int, int]:
@@ -59,6 +60,37 @@ class Contexts:
         return np.zeros(sum(map(math.prod, self.shapes)), np.float32)
 
 
+class ContextCounts:
+    """How often each byte has followed each context of one ``order``.
+
+    ``grams`` are cut to that order and ascend, so those that agree up to some bit are a range.
+    """
+
+    def __init__(self, order: int, grams: Sequence[int] = (), counts: Sequence[int] = ()):
+        self.order, self._mask = order, np.uint64((1 << 8 * (order + 1)) - 1)
+        counted = np.asarray(grams, np.uint64) & self._mask, np.asarray(counts, np.int64)
+        self.grams, self.counts = gram_totals([counted])
+        self._before = offsets_of(self.counts)
+
+    def plus(self, grams: np.ndarray, counts: np.ndarray) -> ContextCounts:
+        """These counts together with those of further grams."""
+        both = np.append(self.grams, grams), np.append(self.counts, counts)
+        return ContextCounts(self.order, *both)
+
+    def of_bits(self, grams: np.ndarray) -> np.ndarray:
+        """The zeros, and then the ones, seen in the place of each gram's eight last bits."""
+        keys, same_as = np.unique(grams & self._mask, return_inverse=True)
+        low = self._before[np.searchsorted(self.grams, keys >> 8 << 8)]
+        high = self._before[np.searchsorted(self.grams, keys | 0xFF, "right")]
+        seen = np.empty((2, len(keys), 8), np.float32)
+        for place, shift in enumerate(_BIT_SHIFTS.tolist()):
+            middle = self._before[np.searchsorted(self.grams, (keys >> shift | 1) << shift)]
+            seen[0, :, place], seen[1, :, place] = middle - low, high - middle
+            is_one = (keys >> shift & 1) == 1
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return seen.take(same_as, axis=1)
+
+
 class _Prediction(NamedTuple):
     bits: np.ndarray
     inputs: np.ndarray
@@ -68,14 +100,16 @@ class _Prediction(NamedTuple):
 
 
 class Mixer:
-    """A model over a flat state. The sum of several models' states is their joint model."""
+    """A model over a flat state and each order's ``counts``, which are empty by default.
+
+    The sums of several models' states and of their counts are their joint model.
+    """
 
-    def __init__(self, contexts: Contexts, state: np.ndarray):
+    def __init__(self, contexts: Contexts, state: np.ndarray, counts: Sequence[ContextCounts] = ()):
         self.contexts, self._state = contexts, state
+        self.counts = counts or [ContextCounts(order) for order in contexts.orders]
         parts = np.split(state, np.cumsum(list(map(math.prod, contexts.shapes)))[:-1])
-        self._counters, self._map, self._use, self._weight_sums = map(
-            np.reshape, parts, contexts.shapes
-        )
+        self._map, self._use, self._weight_sums = map(np.reshape, parts, contexts.shapes)
         even = np.float32(1 / len(contexts.orders))
         self.weights = np.where(self._use > 0, self._weight_sums / np.maximum(self._use, 1), even)
 
@@ -86,22 +120,14 @@ class Mixer:
 
     def learn(self, grams: np.ndarray, counts: np.ndarray) -> None:
         """Predict a chunk from what came before, adapt to the errors, and only then count it."""
-        n_steps = max(-(-len(grams) // _GRAMS_PER_STEP), min(len(grams), 4))
-        counts, squares = counts.astype(np.float32), np.ones_like(self.weights)
-        for step in (slice(start, None, n_steps) for start in range(n_steps)):
-            seen, times = self._predict(grams[step]), np.tile(counts[step], 8)
-            expected = times / (1 + np.exp(-seen.mixed))
-            errors = times * seen.bits - expected
-            slopes = np.array([np.bincount(seen.gates, errors * x, _GATES) for x in seen.inputs])
-            squares += slopes**2
-            self.weights += _LEARNING_RATE * slopes / np.sqrt(squares)
-            self._use += np.bincount(seen.gates, times, _GATES)
-            for totals, amounts in zip(self._map, (times, expected, errors)):
-                totals += np.bincount(seen.cells, amounts, len(totals))
-        for step in _steps(len(grams), _GRAMS_PER_STEP):
-            slots, _, bits = self._slots(grams[step])
-            times = np.tile(counts[step], 8 * len(slots))
-            np.add.at(self._counters.reshape(-1), (2 * slots + bits).reshape(-1), times)
+        squares = np.ones_like(self.weights)
+        for part in _strides(len(grams), _GRAMS_PER_LOOKUP):
+            some, times = grams[part], counts[part].astype(np.float32)
+            evidence = self._evidence(some)
+            for step in _strides(len(some), _GRAMS_PER_STEP, at_least=4):
+                seen = self._predict(some[step], evidence[:, :, step])
+                self._adapt(seen, np.repeat(times[step], 8), squares)
+        self.counts = [known.plus(grams, counts) for known in self.counts]
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's last byte."""
@@ -111,31 +137,35 @@ class Mixer:
         ratios = (observed.clip(0) + _MAP_PRIOR) / (expected.clip(0) + _MAP_PRIOR)
         corrections = np.log(ratios[0] / ratios[1])
         lengths = np.empty(len(grams), np.float32)
-        for step in _steps(len(grams), _GRAMS_PER_STEP):
-            seen = self._predict(grams[step])
+        for step in _steps(len(grams), _GRAMS_PER_LOOKUP):
+            seen = self._predict(grams[step], self._evidence(grams[step]))
             against = (seen.mixed + corrections[seen.cells]) * (1 - 2 * seen.bits)
-            lengths[step] = np.log1p(np.exp(against)).reshape(8, -1).sum(axis=0) / math.log(2)
+            lengths[step] = np.log1p(np.exp(against)).reshape(-1, 8).sum(axis=1) / math.log(2)
         return lengths
 
-    def _slots(self, grams: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For the eight bits of each gram: counter slots by order, the byte so far, and the bit."""
-        marked = ((grams & 0xFF).astype(np.int64) + 256) >> _BIT_SHIFTS
-        so_far, table_bits = marked >> 1, self.contexts.table_bits
-        # A leading one bit tells contexts of different lengths apart.
-        leads = np.array([[1 << 8 * order] for order in self.contexts.orders], np.uint64)
-        contexts = (grams >> 8) & (leads - 1) | leads
-        homes = ((contexts * GOLDEN) >> (64 - table_bits)).view(np.int64)
-        slots = (homes[:, None] + so_far) & ((1 << table_bits) - 1)
-        return slots.reshape(len(homes), -1), so_far.reshape(-1), (marked & 1).reshape(-1)
-
-    def _predict(self, grams: np.ndarray) -> _Prediction:
-        slots, so_far, bits = self._slots(grams)
-        pairs = self._counters.view(np.complex64).take(slots)
-        zeros, ones = pairs.real + _PRIOR_COUNT, pairs.imag + _PRIOR_COUNT
+    def _adapt(self, seen: _Prediction, times: np.ndarray, squares: np.ndarray) -> None:
+        """Move the weights and the map by a step's errors, and add its slopes to ``squares``."""
+        expected = times / (1 + np.exp(-seen.mixed))
+        errors = times * seen.bits - expected
+        slopes = np.array([np.bincount(seen.gates, errors * x, _GATES) for x in seen.inputs])
+        squares += slopes**2
+        self.weights += _LEARNING_RATE * slopes / np.sqrt(squares)
+        self._use += np.bincount(seen.gates, times, _GATES)
+        for totals, amounts in zip(self._map, (times, expected, errors)):
+            totals += np.bincount(seen.cells, amounts, len(totals))
+
+    def _evidence(self, grams: np.ndarray) -> np.ndarray:
+        """The counts of zeros and of ones, each by order, gram and bit."""
+        return np.stack([known.of_bits(grams) for known in self.counts], axis=1)
+
+    def _predict(self, grams: np.ndarray, evidence: np.ndarray) -> _Prediction:
+        marked = (((grams & 0xFF).astype(np.int64) + 256)[:, None] >> _BIT_SHIFTS).reshape(-1)
+        so_far, bits = marked >> 1, marked & 1
+        zeros, ones = (evidence + _PRIOR_COUNT).reshape(2, len(self.counts), -1)
         inputs = np.log(ones / zeros)
         confidence = np.log(zeros[-2:] + ones[-2:] + 1)
         levels = confidence.clip(max=_CONFIDENCE_LEVELS - 1).astype(np.int64)
-        places = np.repeat(np.arange(8), len(grams))
+        places = np.tile(np.arange(8), len(grams))
         gates = (places * _CONFIDENCE_LEVELS + levels[0]) * _CONFIDENCE_LEVELS + levels[1]
         mixed = (self.weights.take(gates, axis=1) * inputs).sum(axis=0)
         mixed = mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
@@ -144,14 +174,14 @@ class Mixer:
 
 
 class CodeLengths:
-    """The code lengths of a mixer that has stopped learning, behind a direct-mapped cache."""
+    """The ``lengths`` of ascending ``grams`` behind a direct-mapped cache; NaN for other grams."""
 
-    def __init__(self, mixer: Mixer, cache_bits: int = 22):
-        self._mixer, self._shift = mixer, 64 - cache_bits
+    def __init__(self, grams: np.ndarray, lengths: np.ndarray, cache_bits: int = 22):
+        self._known, self._shift = (grams, lengths), 64 - cache_bits
         # Every slot starts with the gram 0, which belongs in the first.
         self._grams = np.zeros(1 << cache_bits, np.uint64)
         self._lengths = np.zeros(1 << cache_bits, np.float32)
-        self._lengths[:1] = mixer.bits(self._grams[:1])
+        self._lengths[:1] = self._search(self._grams[:1])
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
         all_lengths = np.empty(len(grams), np.float32)
@@ -160,11 +190,32 @@ class CodeLengths:
             slots = ((some * GOLDEN) >> self._shift).view(np.int64)
             lengths, misses = self._lengths[slots], np.flatnonzero(self._grams[slots] != some)
             new, same_as = np.unique(some[misses], return_inverse=True)
-            lengths[misses] = self._mixer.bits(new)[same_as]
+            lengths[misses] = self._search(new)[same_as]
             self._grams[slots[misses]], self._lengths[slots[misses]] = some[misses], lengths[misses]
             all_lengths[step] = lengths
         return all_lengths
 
+    def _search(self, wanted: np.ndarray) -> np.ndarray:
+        grams, lengths = self._known
+        if not len(grams):
+            return np.full(len(wanted), np.nan, np.float32)
+        places = np.searchsorted(grams, wanted).clip(max=len(grams) - 1)
+        return np.where(grams[places] == wanted, lengths[places], np.nan)
+
+
+def gram_totals(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams, ascending, and their total counts, from several lists of them."""
+    grams, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(grams, kind="stable")
+    firsts = np.flatnonzero(run_heads(grams[order]))
+    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
+
 
 def _steps(count: int, size: int) -> list[slice]:
     return [slice(start, start + size) for start in range(0, count, size)]
+
+
+def _strides(count: int, size: int, at_least: int = 1) -> list[slice]:
+    """Interleaved parts of at most ``size``, so that each is a fair sample of a sorted array."""
+    n_parts = max(-(-count // size), min(count, at_least))
+    return [slice(start, None, n_parts) for start in range(n_parts)]

@@ -3,23 +3,23 @@
 Both read a text as tokens: its words with A to Z in lower case, and then one end token. The mixer
 spells them as bytes, with a space between words and a line feed as the end.
 
-Every task runs its own online learner over its share of the training texts. Their counters and
-maps are summed and their weights averaged, in a tree of shuffles. The result has a fixed size and
-is broadcast. The unigram counts grow with the corpus and stay distributed: only a bounded number of
-the most frequent words is broadcast, and all others are joined.
+Every task runs its own online learner over its share of the training texts. Spark sums their counts
+and maps and averages their weights. The counts of grams, like those of words, are exact, grow with
+the corpus and stay distributed: only a bounded number of the most frequent grams and words is
+broadcast, and all others are joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.arrays import (
@@ -35,9 +35,10 @@ from marketmart.llm.arrays import (
     sums,
     text_chunks,
     text_slices,
+    whole_groups,
 )
-from marketmart.llm.context_mixing import CodeLengths, Contexts, Mixer
-from marketmart.llm.frames import per_text, store, text_or_empty
+from marketmart.llm.context_mixing import CodeLengths, ContextCounts, Contexts, Mixer, gram_totals
+from marketmart.llm.frames import per_text, shuffle_partitions, store, text_or_empty
 from marketmart.operators.joins import lookup
 
 _END = "\n"
@@ -45,20 +46,25 @@ _CHUNK_BYTES = 3 * MEGABYTE
 _GRAM_BYTES = MEGABYTE // 8
 _FIRST_LESSON_BYTES = 256
 _LONGEST_LESSON_BYTES = 16 * MEGABYTE
-_BLOCK_VALUES = 1 << 16
-_STATES_PER_SUM = 64
+# A learner that holds more grams hands them all to Spark, and a new one takes its place.
+_GRAMS_PER_LEARNER = 2_000_000
+# Grams meet by their stem: so many bytes before the last.
+_STEM_BYTES = 3
+_STEM_MASK = (1 << 8 * _STEM_BYTES) - 1
+_ROWS_PER_BATCH = 1 << 16
 _LONGEST_BROADCAST_WORD = 64
 
 _PARTIAL_SCORES = """struct<n_tokens: bigint, n_known: bigint, log_counts: double,
-    rare_words: array<string>, n_bytes: bigint, bits: double>"""
+    rare_words: array<string>, n_bytes: bigint, bits: double, rare_grams: array<bigint>>"""
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The mixer's ``state``, and the table of every training ``token`` with its ``count``."""
+    """The mixer's ``state``, and each training ``gram`` and ``token`` with a ``count``."""
 
     contexts: Contexts
     state: np.ndarray
+    gram_counts: DataFrame
     token_counts: DataFrame
 
 
@@ -72,7 +78,7 @@ def train_language_model(
     texts = docs.select(text_or_empty(text_col).alias("text"))
     tokens = texts.mapInArrow(_count_tokens, "token string, count bigint")
     token_counts = store(tokens.groupBy("token").agg(F.sum("count").alias("count")))
-    return LanguageModel(contexts, _train_mixer(texts, contexts), token_counts)
+    return LanguageModel(contexts, *_train_mixer(texts, contexts), token_counts)
 
 
 def score_texts(
@@ -80,6 +86,7 @@ def score_texts(
     model: LanguageModel,
     *,
     max_broadcast_words: int = 500_000,
+    max_broadcast_grams: int = 2_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -91,16 +98,19 @@ def score_texts(
     - ``score``, ``bits_per_byte``: the mixer's log10 probability of the text, and its code length.
 
     A null, empty or blank text is just the end token, and a long text is scored whole. Rows are
-    scored one by one, so repeated rows and null ids stay; other columns are unused.
+    scored one by one, so repeated rows and null ids stay; other columns are unused. The bounds on
+    what is broadcast change no result.
     """
     counts, contexts = model.token_counts, model.contexts
     total, different, frequent = _summarize(counts, max_broadcast_words)
-    shared = docs.sparkSession.sparkContext.broadcast({"words": frequent, "state": model.state})
+    coded = _gram_coder(model)
+    grams = _frequent_gram_lengths(model.gram_counts, coded, max_broadcast_grams)
+    shared = docs.sparkSession.sparkContext.broadcast({"words": frequent, "grams": grams})
 
     def score(texts: pa.Array) -> pa.Array:
         # Each worker keeps its cache beside the broadcast, from task to task.
         if "lengths" not in (local := shared.value):
-            local["lengths"] = CodeLengths(Mixer(contexts, local["state"]))
+            local["lengths"] = CodeLengths(*local["grams"])
         words, offsets = split_words(pc.ascii_lower(texts))
         mixed = _text_bits(local["lengths"], _grams(contexts, words, offsets))
         return records(**_frequent_word_scores(local["words"], words, offsets), **mixed)
@@ -114,15 +124,23 @@ def score_texts(
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
+    rare_grams = scored.select("row", F.explode("rare_grams").alias("gram"))
+    rare_bits = (
+        lookup(rare_grams, store(coded(rare_grams.select("gram").distinct())), ["gram"], "inner")
+        .groupBy("row")
+        .agg(F.sum("bits").alias("rare_bits"))
+    )
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    bits = F.col("bits") + F.coalesce("rare_bits", F.lit(0.0))
+    scored = scored.join(rare, "row", "left").join(rare_bits, "row", "left")
+    return scored.select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * math.log10(total + different + 1)).alias("base_score"),
-        (-F.col("bits") * math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-bits * math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -133,18 +151,24 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": [_END], "count": [len(chunk)]})
 
 
-def _summarize(counts: DataFrame, max_words: int) -> tuple[int, int, pa.Table]:
-    """All and different tokens, and the counts of the end and of at most ``max_words`` words."""
+def _most_frequent(counts: DataFrame, limit: int) -> tuple[int, int, Column]:
+    """The sum and the number of counts, and a test that at most ``limit`` of the highest pass."""
     magnitude = F.floor(4 * F.log2("count"))
     bands = sorted(counts.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect())
     different, floor = 0, math.inf
     for band, size, _ in reversed(bands):
         different += size
-        if different <= max_words:
+        if different <= limit:
             floor = band
+    return sum(band[2] for band in bands), different, magnitude >= floor
+
+
+def _summarize(counts: DataFrame, max_words: int) -> tuple[int, int, pa.Table]:
+    """All and different tokens, and the counts of the end and of at most ``max_words`` words."""
+    total, different, is_frequent = _most_frequent(counts, max_words)
     short = F.octet_length("token") <= _LONGEST_BROADCAST_WORD
-    frequent = counts.where((magnitude >= floor) & short | (F.col("token") == _END)).toArrow()
-    return sum(band[2] for band in bands), different, frequent.combine_chunks()
+    frequent = counts.where(is_frequent & short | (F.col("token") == _END)).toArrow()
+    return total, different, frequent.combine_chunks()
 
 
 def _frequent_word_scores(frequent: pa.Table, words: pa.Array, offsets: np.ndarray) -> dict:
@@ -177,35 +201,84 @@ def _grams(contexts: Contexts, words: pa.Array, offsets: np.ndarray) -> Iterator
 
 
 def _text_bits(lengths: CodeLengths, parts: Iterator[tuple]) -> dict:
-    sizes, bits = [], []
+    sizes, bits, rare, n_rare = [], [], [], []
     for grams, bounds in parts:
+        found = lengths(grams).astype(np.float64)
+        missing = np.flatnonzero(np.isnan(found))
+        found[missing] = 0
         sizes.append(np.diff(bounds))
-        bits.append(np.add.reduceat(lengths(grams).astype(np.float64), bounds[:-1]))
-    return {"n_bytes": np.concatenate(sizes), "bits": np.concatenate(bits)}
+        bits.append(np.add.reduceat(found, bounds[:-1]))
+        rare.append(grams[missing].view(np.int64))
+        n_rare.append(np.diff(np.searchsorted(missing, bounds)))
+    sizes, bits, rare, n_rare = map(np.concatenate, (sizes, bits, rare, n_rare))
+    return {"n_bytes": sizes, "bits": bits, "rare_grams": lists(rare, offsets_of(n_rare))}
+
 
+def _gram_coder(model: LanguageModel) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each ``gram`` of a table, seen or not, its code length in ``bits``.
 
-def _train_mixer(texts: DataFrame, contexts: Contexts) -> np.ndarray:
-    blocks = texts.withColumn("task", F.spark_partition_id()).mapInArrow(
-        partial(_learn, contexts), "task int, block int, state binary"
+    A context as long as a stem or longer has all its counts among the grams with that stem, so each
+    gram is sent to those. The shorter contexts are bounded by the alphabet, and are broadcast.
+    """
+    contexts, counts = model.contexts, model.gram_counts
+    ending = F.col("gram").bitwiseAND(_STEM_MASK).alias("gram")
+    endings = counts.groupBy(ending).agg(F.sum("count").alias("count")).toArrow()
+    shared = counts.sparkSession.sparkContext.broadcast((model.state, _by_gram(endings, "count")))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, counted = shared.value
+        short = [ContextCounts(order, *counted) for order in contexts.orders if order < _STEM_BYTES]
+        for batch, _ in whole_groups(batches, ["stem"]):
+            grams, times = _by_gram(batch, "count")
+            if len(asked := grams[times == 0]):
+                long = [ContextCounts(n, grams, times) for n in contexts.orders[len(short) :]]
+                bits = Mixer(contexts, state, short + long).bits(asked)
+                yield pa.record_batch({"gram": asked.view(np.int64), "bits": bits})
+
+    def coded(wanted: DataFrame) -> DataFrame:
+        # A wanted gram goes among the training grams with a count of 0, which none of those has.
+        return (
+            counts.unionByName(wanted.select("gram", F.lit(0).alias("count")))
+            .withColumn("stem", F.shiftright("gram", 8).bitwiseAND(_STEM_MASK))
+            .repartition(shuffle_partitions(counts), "stem")
+            .sortWithinPartitions("stem")
+            .mapInArrow(code, "gram bigint, bits float")
+        )
+
+    return coded
+
+
+def _frequent_gram_lengths(
+    counts: DataFrame, coded: Callable[[DataFrame], DataFrame], max_grams: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``max_grams`` of the most frequent grams, ascending, and their code lengths."""
+    *_, is_frequent = _most_frequent(counts, max_grams)
+    grams, bits = _by_gram(coded(counts.where(is_frequent)).toArrow(), "bits")
+    order = np.argsort(grams)
+    return grams[order], bits[order]
+
+
+def _by_gram(rows: pa.Table | pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
+    return rows["gram"].to_numpy().view(np.uint64), rows[column].to_numpy()
+
+
+def _train_mixer(texts: DataFrame, contexts: Contexts) -> tuple[np.ndarray, DataFrame]:
+    """The learners' joint state, and the table of every ``gram`` with its ``count``."""
+    learned = texts.mapInArrow(
+        partial(_learn, contexts), "of_state boolean, key bigint, amount double"
     )
-    n_states = texts.rdd.getNumPartitions()
-    while n_states > 1:
-        fewer = blocks.withColumn("task", (F.col("task") / _STATES_PER_SUM).cast("int"))
-        blocks = fewer.groupBy("task", "block").applyInArrow(_add_states, blocks.schema)
-        n_states = math.ceil(n_states / _STATES_PER_SUM)
-    state = contexts.blank_state()
-    for row in blocks.toArrow().to_pylist():
-        start = row["block"] * _BLOCK_VALUES
-        state[start : start + _BLOCK_VALUES] += np.frombuffer(row["state"], np.float32)
-    return state
+    totals = store(learned.groupBy("of_state", "key").agg(F.sum("amount").alias("amount")))
+    state, values = contexts.blank_state(), totals.where("of_state").toArrow()
+    state[values["key"].to_numpy()] = values["amount"].to_numpy()
+    return state, totals.where("NOT of_state").selectExpr("key gram", "bigint(amount) count")
 
 
 def _learn(contexts: Contexts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's online pass. Lessons start small, and grow with what has been learned."""
-    mixer, task = Mixer(contexts, contexts.blank_state()), None
+    mixer = Mixer(contexts, contexts.blank_state())
     lesson, read, due = [], 0, _FIRST_LESSON_BYTES
     for batch in batches:
-        texts, task = batch["text"], batch["task"][:1]
+        texts = batch["text"]
         while len(texts):
             some = next(text_slices(texts, min(due - read, _CHUNK_BYTES)))
             parts = _grams(contexts, *split_words(pc.ascii_lower(texts[some])))
@@ -213,28 +286,20 @@ def _learn(contexts: Contexts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             lesson.append(np.unique(grams, return_counts=True))
             texts, read = texts[some.stop :], read + len(grams)
             if read >= due:
-                mixer.learn(*_totals(lesson))
+                mixer.learn(*gram_totals(lesson))
                 lesson, due = [], read + min(2 * read, _LONGEST_LESSON_BYTES)
+            if len(mixer.counts[-1].grams) > _GRAMS_PER_LEARNER:
+                yield from _learned_rows(mixer)
+                mixer, read, due = Mixer(contexts, contexts.blank_state()), 0, _FIRST_LESSON_BYTES
     if lesson:
-        mixer.learn(*_totals(lesson))
-    if not read:
-        return
-    state = mixer.state()
-    for block, start in enumerate(range(0, len(state), _BLOCK_VALUES)):
-        if (values := state[start : start + _BLOCK_VALUES]).any():
-            number = pa.array([block], pa.int32())
-            yield pa.record_batch({"task": task, "block": number, "state": [values.tobytes()]})
-
-
-def _totals(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The different grams and their total counts, from several ascending lists of them."""
-    grams, counts = map(np.concatenate, zip(*counted))
-    order = np.argsort(grams, kind="stable")
-    firsts = np.flatnonzero(run_heads(grams[order]))
-    return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
-
-
-def _add_states(group: pa.Table) -> pa.Table:
-    values = flat_bytes(group.sort_by("state")["state"].combine_chunks())[0].view(np.float32)
-    total = values.reshape(len(group), -1).sum(axis=0)
-    return group.select(["task", "block"])[:1].append_column("state", [[total.tobytes()]])
+        mixer.learn(*gram_totals(lesson))
+    yield from _learned_rows(mixer)
+
+
+def _learned_rows(mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    """The state's values by place, and the longest order's counts, which imply all others."""
+    state, longest = mixer.state(), mixer.counts[-1]
+    places, grams = np.flatnonzero(state), longest.grams.view(np.int64)
+    for of_state, keys, amounts in ((True, places, state[places]), (False, grams, longest.counts)):
+        columns = [np.full(len(keys), of_state), keys, amounts.astype(np.float64)]
+        yield from pa.table(columns, ["of_state", "key", "amount"]).to_batches(_ROWS_PER_BATCH)

@@ -10,13 +10,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from marketmart.llm.context_mixing import Contexts, Mixer
+from marketmart.llm import language_model
+from marketmart.llm.context_mixing import ContextCounts, Contexts, Mixer
 from marketmart.llm.language_model import score_texts, train_language_model
 from marketmart.llm.queries import language_model_scores
-from tests.llm.support import ODD_DOCUMENTS, SAMPLE, documents, sample_rows
+from tests.llm.support import ODD_DOCUMENTS, SAMPLE, documents, prose, sample_rows
 from tests.support import assert_rows, rows_of, sample_data
 
-SMALL = Contexts(table_bits=18)
+CONTEXTS = Contexts()
 BASE_COLUMNS = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 
 
@@ -39,7 +40,7 @@ def grams_of(data: bytes) -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def mixer():
-    learner = Mixer(SMALL, SMALL.blank_state())
+    learner = Mixer(CONTEXTS, CONTEXTS.blank_state())
     for (text,) in sample_rows("documents", "text")[:150]:
         learner.learn(*np.unique(grams_of(text.encode()), return_counts=True))
     return learner
@@ -53,9 +54,9 @@ def test_the_next_bytes_probabilities_sum_to_one(mixer, context):
 
 def test_learned_weights_beat_even_ones_and_survive_a_merge(mixer):
     unseen = grams_of(" ".join(text for (text,) in sample_rows("documents", "text")[150:]).encode())
-    merged = Mixer(SMALL, mixer.state() + SMALL.blank_state())
+    merged = Mixer(CONTEXTS, mixer.state() + CONTEXTS.blank_state(), mixer.counts)
     assert merged.bits(unseen) == pytest.approx(mixer.bits(unseen), abs=0.5)
-    merged.weights[:] = 1 / len(SMALL.orders)
+    merged.weights[:] = 1 / len(CONTEXTS.orders)
     assert mixer.bits(unseen).mean() < merged.bits(unseen).mean() < 8
 
 
@@ -70,7 +71,7 @@ def test_the_query_has_exact_base_scores_and_compresses_held_out_texts(spark):
 
 def test_scrambled_text_costs_more_than_prose_after_a_tree_of_merges(spark):
     *training, (_, text) = sample_rows("documents", "doc_id", "text", scale=SAMPLE)
-    model = train_language_model(documents(spark, training).repartition(66), SMALL)
+    model = train_language_model(documents(spark, training).repartition(66), CONTEXTS)
     # The second text is the first, deliberately scrambled.
     texts = [text, "".join(random.Random(0).sample(text, len(text)))]
     scores = score_texts(documents(spark, texts), model)
@@ -80,14 +81,60 @@ def test_scrambled_text_costs_more_than_prose_after_a_tree_of_merges(spark):
 
 def test_odd_rows_are_scored_exactly_when_most_words_are_joined(spark):
     training = ODD_DOCUMENTS[:7]
-    model = train_language_model(documents(spark, training), SMALL)
+    model = train_language_model(documents(spark, training), CONTEXTS)
     scores = score_texts(documents(spark, ODD_DOCUMENTS), model, max_broadcast_words=2)
     assert_rows(scores.select(*BASE_COLUMNS), base_scores(ODD_DOCUMENTS, training))
     assert all(-math.inf < score < 0 for (score,) in rows_of(scores, "score"))
 
 
+def test_unseen_contexts_read_no_counts_of_others(spark):
+    model = train_language_model(documents(spark, [prose(seed, 2000) for seed in range(20)]))
+    # Made up for the test: the same digits in several orders. No digit occurs in training.
+    texts = ["0" + "".join(random.Random(seed).sample("0123456789" * 9, 90)) for seed in range(5)]
+    scores = [row.score for row in score_texts(documents(spark, texts), model).collect()]
+    assert scores == pytest.approx(scores[:1] * 5)
+
+
+@pytest.mark.parametrize("order", [0, 2, 7])
+def test_bit_counts_agree_with_plain_counting(order):
+    # Made up for the test: grams of few different bytes, the lowest and the highest among them.
+    data = bytes(random.Random(0).choices(b"\x00ab\xff\xff\xff", k=8 * 900))
+    grams = np.frombuffer(data + b"\xff" * 8, np.uint64)
+    cut = [gram % 256 ** (order + 1) for gram in grams.tolist()]
+    seen = Counter((shift, gram >> shift) for gram in cut[300:] for shift in range(8))
+    expected = [
+        [[seen[shift, gram >> shift & ~1 | bit] for shift in range(7, -1, -1)] for gram in cut]
+        for bit in (0, 1)
+    ]
+    counts = ContextCounts(order, *np.unique(grams[300:], return_counts=True))
+    assert counts.of_bits(grams).tolist() == expected
+
+
+@pytest.mark.parametrize(
+    ("contexts", "max_grams"), [(CONTEXTS, 0), (CONTEXTS, 10**6), (Contexts((0, 2, 3, 7)), 500)]
+)
+def test_scores_rest_on_all_counts_whatever_is_broadcast(spark, monkeypatch, contexts, max_grams):
+    def spelled(text: str | None) -> list[int]:
+        data = b"\n" * 7 + b" ".join((text or "").encode().lower().split()) + b"\n"
+        longest = contexts.orders[-1]
+        return [int.from_bytes(data[at - longest : at + 1]) for at in range(7, len(data))]
+
+    monkeypatch.setattr(language_model, "_GRAMS_PER_LEARNER", 2000)
+    rows = [*ODD_DOCUMENTS[:7], *sample_rows("documents", "doc_id", "text")[:40]]
+    texts = [text for _, text in rows]
+    model = train_language_model(documents(spark, texts[:30]), contexts)
+    counted = Counter(gram for text in texts[:30] for gram in spelled(text))
+    assert {gram % 2**64: count for gram, count in model.gram_counts.collect()} == counted
+
+    counts = [ContextCounts(order, *zip(*counted.items())) for order in contexts.orders]
+    whole = Mixer(contexts, model.state, counts)
+    expected = [whole.bits(np.array(spelled(text), np.uint64)).mean(dtype=float) for text in texts]
+    scores = score_texts(documents(spark, texts), model, max_broadcast_grams=max_grams)
+    assert [row.bits_per_byte for row in scores.sort("doc_id").collect()] == pytest.approx(expected)
+
+
 def test_a_model_of_nothing_spends_eight_bits_on_a_byte(spark):
-    model = train_language_model(documents(spark, []), SMALL)
+    model = train_language_model(documents(spark, []), CONTEXTS)
     scores = score_texts(documents(spark, ["Two  words", None]), model)
     assert rows_of(scores, *BASE_COLUMNS) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]
     assert [row.bits_per_byte for row in scores.collect()] == pytest.approx([8, 8])
