@@ -20,8 +20,8 @@ from marketmart.llm.secret_scan import redact_secrets
 
 # A repeat beyond either bound is a copied passage.
 STOCK_PHRASES = Phrases(max_bytes=399, max_words=50)
-# Even 51 words of two letters are longer than this window.
-PASSAGES = Passages(min_bytes=150)
+# The window is the shortest such passage: 51 words of one byte, and the 50 spaces between them.
+PASSAGES = Passages(min_bytes=2 * STOCK_PHRASES.max_words + 1)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,6 +62,18 @@ def test_passages_go_from_51_words_or_400_bytes_and_shorter_repeats_stay(spark):
     assert_rows(cleaned.select("doc_id", "text"), list(enumerate(["AB", "CD"] * 3 + texts[6:])))
 
 
+def test_passages_of_51_words_go_however_short_the_words_are(spark):
+    def spaced_out(seed: int, *sizes: int) -> str:
+        return " ".join(word[:size] for word, size in zip(prose(seed, len(sizes)).split(), sizes))
+
+    going = [spaced_out(1, *[1] * 51), spaced_out(2, 1, 1, 1, *[2] * 48)]
+    staying = [spaced_out(3, 2, 2, *[1] * 48), spaced_out(4, *[2] * 50)]
+    assert list(map(len, going + staying)) == [101, 149, 101, 149]
+    texts = [setting.format(repeat) for repeat in going + staying for setting in ("A{}B", "C{}D")]
+    cleaned = corpus_pipeline.repeated_passages(spark, documents(spark, texts), "unused")
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate(["AB", "CD"] * 2 + texts[4:])))
+
+
 def test_columns_pass_through_and_lengths_follow_the_edits(results):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert results[name].dtypes == results["input"].dtypes
