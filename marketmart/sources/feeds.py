@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.fields import ends_inside_quotes, parse_value, split_record
 from marketmart.operators.joins import lookup, matched
+from marketmart.operators.numbering import number_rows
 from marketmart.sources.scratch import materialize
 from marketmart.sources.tables import Table
 
@@ -164,41 +165,70 @@ def _joined_lines(lines: DataFrame, n_fields: int) -> DataFrame:
 
     Such a record runs from a line with an odd number of quotes to the next one. It is joined only
     if that gives ``n_fields`` well-quoted fields. Otherwise its lines stand alone, so a record that
-    was cut off takes no other with it. One task sorts a file's lines, and can spill them.
+    was cut off takes no other with it. Lines are sorted within the blocks that a file is read in,
+    and only those of a whole record are ever gathered in one row.
     """
-    in_file, stretch = Window.partitionBy(*FILE).orderBy("position"), [*FILE, "stretch"]
-    is_odd = F.regexp_count("value", F.lit('"')) % 2 == 1
-    opens = F.last(F.when(F.col("odd"), ends_inside_quotes(F.col("value"))), ignorenulls=True)
-    lines = materialize(
-        lines.withColumns({"line_no": F.row_number().over(in_file), "odd": is_odd})
-        .where("line_no > 1")
-        .withColumns({"stretch": F.count_if("odd").over(in_file), "open": opens.over(in_file)})
-    )
+    lines, stretch = _numbered_lines(lines), [*FILE, "stretch"]
 
     def without_return(text: Column | str) -> Column:
         return F.regexp_replace(text, r"\r\z", "").alias("record_text")
 
-    closing = lines.where("odd").withColumn("stretch", F.col("stretch") - 1)
+    def fields_in(*parts: Column | str) -> Column:
+        return F.array_size(split_record(F.concat(*parts)))
+
+    # With the quotes that it lacks, a line shows how many fields it begins; null if it is broken.
+    quote = F.lit('"')
+    begun = F.when(~F.col("odd"), fields_in(quote, "value", quote) - 1).when(
+        ends_inside_quotes(F.col("value")), fields_in("value", quote)
+    )
+    closing = lines.where("odd").withColumns(
+        {"stretch": F.col("stretch") - 1, "begun": fields_in(quote, without_return("value")) - 1}
+    )
+    parts = lines.withColumn("begun", begun).union(closing)
+    is_whole = f"count_if(odd) = 2 AND count(begun) = count(*) AND sum(begun) = {n_fields}"
+    candidates = parts.groupBy(*stretch).agg(F.expr(is_whole).alias("whole")).where("whole")
+
+    # A line that closes one record cannot also open the next, so of a chain every other one holds.
+    placed = number_rows(candidates, "place", stretch)
+    link = F.row_number().over(Window.partitionBy(*FILE, "chain").orderBy("stretch"))
+    chained = placed.withColumn("chain", F.col("stretch") - F.col("place")).withColumn("link", link)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("lines")
-    candidates = (
-        lines.where("open")
-        .union(closing)
+    joined = materialize(
+        lookup(parts, chained.where("link % 2 = 1").select(*stretch), stretch, "left_semi")
         .groupBy(*stretch)
         .agg(in_order)
         .select(*stretch, "lines.line_no", without_return(F.array_join("lines.value", "\n")))
-        .where(F.size(split_record(F.col("record_text"))) == n_fields)
     )
-    # A line that closes one record cannot also open the next, so of a chain every other one holds.
-    chain = F.col("stretch") - F.row_number().over(Window.partitionBy(*FILE).orderBy("stretch"))
-    link = F.row_number().over(Window.partitionBy(*FILE, "chain").orderBy("stretch"))
-    chained = candidates.withColumn("chain", chain).withColumn("link", link)
-    joined = materialize(chained.where("link % 2 = 1"))
 
     used = joined.select(*FILE, F.explode("line_no").alias("line_no"))
     alone = lines.join(used, [*FILE, "line_no"], "left_anti").select(*FILE, without_return("value"))
     return alone.where("record_text != ''").union(joined.select(*alone.columns))
 
 
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """The lines after each header with their ``line_no``, and whether their quotes are ``odd``.
+
+    A line's ``stretch`` is the number of odd lines in its file up to and including itself.
+    """
+    block = [*FILE, "block"]
+    in_block = Window.partitionBy(*block).orderBy("position")
+    is_header = (F.col("block") == 0) & (F.col("line_no") == 1)
+    lines = materialize(
+        lines.withColumn("block", F.col("position.file_block_start"))
+        .withColumn("line_no", F.row_number().over(in_block))
+        .withColumn("odd", ~is_header & (F.regexp_count("value", F.lit('"')) % 2 == 1))
+        .withColumn("stretch", F.count_if("odd").over(in_block))
+    )
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.count_if("odd").alias("odds"))
+    in_file = Window.partitionBy(*FILE).orderBy("block")
+    earlier = [(F.sum(name).over(in_file) - F.col(name)).alias(name) for name in ("lines", "odds")]
+    return (
+        lookup(lines, materialize(sizes.select(*block, *earlier)), block)
+        .selectExpr(*FILE, "value", "odd", "line_no + lines line_no", "stretch + odds stretch")
+        .where("line_no > 1")
+    )
+
+
 def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's typed columns, an ``outcome`` and, for rejected records, a ``reason``.
 

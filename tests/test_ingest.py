@@ -6,10 +6,14 @@ import datetime as dt
 import gzip
 import os
 
+from pyspark.sql import functions as F
+
 from marketmart.plans import ingest
 from marketmart.plans.delivery import fact_stock_post_delivery
 from marketmart.plans.stock_fact import fact_stock_load
+from marketmart.sources import feeds
 from marketmart.sources.feeds import COMPANY_FEED, LABOR_FEED
+from marketmart.sources.scratch import materialize
 from tests.odd_rows import PRICE_HEADER
 from tests.support import assert_rows, rows_of, settings
 
@@ -87,6 +91,48 @@ def test_a_damaged_company_record_takes_no_other_with_it(spark, empty_dir, wareh
     assert quarantined == [(text, "broken_quoting") for text in (stray, cut_off, cut_off)]
 
 
+def company_records(spark, folder: str) -> list[str]:
+    records = feeds.csv_records(spark, folder, COMPANY_FEED, spark.range(0).toDF("stamp"))
+    return sorted(row.record_text for row in records.where("NOT is_header").collect())
+
+
+def test_a_company_file_is_spread_over_tasks_and_records_span_blocks(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    long = 'A,"a\nb",,,,,,,"' + 'x, ""y""\r\n\n' * 100 + '",,,'
+    # The first record's last line could also open one that the line after it would close.
+    chain = ['B,,,,,,,,,,"b\n,","' + ',"', 'c"' + "," * 10]
+    broken = ['C,,,,,,,,"c', 'a"b"c', 'c",,,']
+    records = [long, *chain, *broken, 'D,,,,,,,,"cut off', "E,,,,,,,,plain,,,"] * 20
+    folder = deliver(tmp_path, "c.csv", header_of(COMPANY_FEED), *records, line_end="\r\n")
+    monkeypatch.setattr(feeds, "materialize", watched)
+    small_blocks = {
+        "spark.sql.files.maxPartitionBytes": 1000,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, small_blocks):
+        assert company_records(spark, folder) == sorted(records)
+    lines = next(rows for rows in stored if "value" in rows.columns)
+    shares = [row["count"] for row in lines.groupBy("_metadata.file_path").count().collect()]
+    assert max(shares) < 0.6 * sum(shares)
+
+
+def test_the_lines_after_a_cut_off_record_are_not_gathered(spark, tmp_path, monkeypatch):
+    def only_short_lists(column, collect_list=F.collect_list):
+        gathered = collect_list(column)
+        return F.when(F.size(gathered) <= 2, gathered).otherwise(F.raise_error("a long list"))
+
+    cut_off = ['A,,,,,,,,"cut off', *["B,,,,,,,,plain,,,"] * 200]
+    records = [*cut_off, 'C,,,,,,,,"two\nlines",,,', *cut_off, 'too few",', *cut_off]
+    folder = deliver(tmp_path, "c.csv", header_of(COMPANY_FEED), *records)
+    monkeypatch.setattr(F, "collect_list", only_short_lists)
+    assert company_records(spark, folder) == sorted(records)
+
+
 def test_a_rerun_adds_only_new_files(spark, empty_dir, warehouse, tmp_path):
     record = '007,Ohio,2024-1-2,"1,234",3,2,1,33.3'
     for count, name in enumerate(["first.csv", "second.csv"], start=1):
