@@ -6,6 +6,8 @@ import datetime as dt
 import inspect
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -160,6 +162,25 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Total the rows ``shuffled`` and ``written`` in the block, and its tasks' ``memory``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    for stage in map(store.lastStageAttempt, numbers):
+        work["shuffled"] += stage.shuffleWriteRecords()
+        work["written"] += stage.outputRecords()
+        work["memory"] += stage.peakExecutionMemory()
+
+
 def overlapped(check: Callable[..., None]):
     """Turn a check into a fixture that runs a test's selected cases a few at a time.
 
