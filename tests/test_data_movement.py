@@ -81,6 +81,18 @@ def test_a_clustered_update_equals_a_plain_one(spark, hot_rows):
     assert (len({row.task for row in placed if row.k == "hot"}) > 1) == (hot_rows < 200)
 
 
+def test_numbering_in_place_equals_a_sort(spark):
+    values = [(n % 7, n * 37 % 101) for n in range(2000)]
+    with settings(spark, UNCOALESCED):
+        rows = frame(spark, "day int, v int", values).repartitionByRange("v")
+        numbered = numbering.number_in_place(rows, "id", "day", ["v"], ["v"])
+    assert_rows(numbered, [(number, *row) for number, row in enumerate(sorted(values), 1)])
+
+
+def test_the_fact_is_loaded_with_one_shuffle(run):
+    assert run("fact_stock_load")["shuffled"] < 1.5 * PRICES
+
+
 def test_corrections_shuffle_and_write_the_fact_once(run):
     run("fact_stock_load")
     work = run("fact_stock_apply_corrections")
