@@ -97,3 +97,8 @@ def test_corrections_shuffle_and_write_the_fact_once(run):
     run("fact_stock_load")
     work = run("fact_stock_apply_corrections")
     assert work["shuffled"] < 1.3 * PRICES and work["written"] < 1.1 * PRICES
+
+
+def test_a_backfill_shuffles_the_fact_once_and_the_deliveries_twice(run):
+    run("fact_stock_load")
+    assert run("fact_stock_volume_backfill")["shuffled"] < 3.1 * PRICES
