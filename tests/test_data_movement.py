@@ -102,3 +102,8 @@ def test_corrections_shuffle_and_write_the_fact_once(run):
 def test_a_backfill_shuffles_the_fact_once_and_the_deliveries_twice(run):
     run("fact_stock_load")
     assert run("fact_stock_volume_backfill")["shuffled"] < 3.1 * PRICES
+
+
+@pytest.mark.parametrize("name", ["event_scd2_history", "event_as_of_snapshot"])
+def test_replaying_corrections_adds_little_to_the_two_shuffles_of_the_load(run, name):
+    assert run(name)["shuffled"] < 2.3 * PRICES
