@@ -107,3 +107,10 @@ def test_a_backfill_shuffles_the_fact_once_and_the_deliveries_twice(run):
 @pytest.mark.parametrize("name", ["event_scd2_history", "event_as_of_snapshot"])
 def test_replaying_corrections_adds_little_to_the_two_shuffles_of_the_load(run, name):
     assert run(name)["shuffled"] < 2.3 * PRICES
+
+
+def test_a_rewrite_does_not_hold_its_rows_to_sort_them_by_folder(spark, run, warehouse):
+    run("dim_event_load")
+    with work_done(spark) as work, warehouse.change() as change:
+        change.rewrite(DIM_EVENT, lambda rows: rows.withColumn("checked", F.lit(True)))
+    assert (work["written"], work["memory"]) == (PRICES, 0)
