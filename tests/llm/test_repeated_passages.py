@@ -24,7 +24,7 @@ from tests.llm.support import (
     repeated_byte_spans,
     sample_rows,
 )
-from tests.support import assert_rows, frame, sample_data
+from tests.support import assert_rows, frame, sample_data, work_done
 
 
 def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -103,6 +103,15 @@ def test_removal_keeps_whole_characters_and_drops_emptied_rows(spark):
     assert_rows(cleaned.select("doc_id", "text"), expected)
 
 
+def test_text_without_repeats_is_not_stored_on_the_way(spark):
+    # Random digits, made up for the test.
+    texts = [random.Random(seed).randbytes(2000).hex() for seed in range(20)]
+    with work_done(spark) as work:
+        cleaned = remove_repeated_passages(documents(spark, texts), Passages(min_bytes=101))
+        assert_rows(cleaned.select("doc_id", "text"), list(enumerate(texts)))
+    assert work["shuffled"] > 0 and work["written"] == 0
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
