@@ -11,7 +11,7 @@ from marketmart.operators import constraints, joins, numbering, updates
 from marketmart.plans.event_versions import replay_history
 from marketmart.quality.integrity import row_changes
 from marketmart.sources.staging import PRICE_CORRECTIONS, Staging
-from marketmart.sources.tables import DIM_EVENT, FACT_STOCK
+from marketmart.sources.tables import DIM_EVENT, DIM_RISK, FACT_STOCK
 from tests.odd_rows import company, correction, price
 from tests.support import (
     DATED_JOBS,
@@ -67,6 +67,19 @@ def test_a_sieve_of_any_size_loses_no_row_and_no_match(spark, words):
     assert not {row.k for row in others.collect()} & set(wanted)
 
 
+def test_comparing_snapshots_shuffles_consecutive_ids_together(spark, warehouse):
+    states = []
+    for first, modulus in ((0, 1), (5, 2)):
+        rows = spark.range(first, PRICES + first).selectExpr("id fact_id", f"id % {modulus} v")
+        with warehouse.change() as change:
+            change.replace(FACT_STOCK, rows.withColumn("trade_year", F.lit(2022)))
+        states.append(change)
+    with work_done(spark) as work:
+        changes = rows_of(row_changes(*states, [FACT_STOCK]))
+    assert changes == [("fact_stock", PRICES, 5, len(range(5, PRICES, 2)), 5)]
+    assert work["shuffled"] < 0.3 * PRICES
+
+
 @pytest.mark.parametrize("hot_rows", [0, 50, 1000])
 def test_a_clustered_update_equals_a_plain_one(spark, hot_rows):
     keys = ["hot"] * 200 + ["a", "a", "b", "absent", None]
@@ -104,6 +117,11 @@ def test_a_backfill_shuffles_the_fact_once_and_the_deliveries_twice(run):
     assert run("fact_stock_volume_backfill")["shuffled"] < 3.1 * PRICES
 
 
+def test_versioning_begins_by_shuffling_only_the_keys(run):
+    run("dim_event_load")
+    assert run("event_scd2_apply_batch")["shuffled"] < 1.3 * PRICES
+
+
 @pytest.mark.parametrize("name", ["event_scd2_history", "event_as_of_snapshot"])
 def test_replaying_corrections_adds_little_to_the_two_shuffles_of_the_load(run, name):
     assert run(name)["shuffled"] < 2.3 * PRICES
