@@ -112,6 +112,30 @@ def test_corrections_shuffle_and_write_the_fact_once(run):
     assert work["shuffled"] < 1.3 * PRICES and work["written"] < 1.1 * PRICES
 
 
+def test_renewing_risks_does_not_shuffle_the_price_history(run):
+    run("fact_stock_apply_corrections")
+    run("dim_risk_load")
+    assert run("fact_stock_apply_corrections")["shuffled"] < 0.3 * PRICES
+
+
+def test_corrections_that_repeat_the_prices_change_no_risk(spark, warehouse, tmp_path):
+    figures = [
+        (symbol, day, 10.0, 10 + (row * 31 + column * 17) % 97 / 100)
+        for row, day in enumerate(DAYS[:20])
+        for column, symbol in enumerate(SYMBOLS)
+    ]
+    folder = write_staging(
+        tmp_path,
+        companies=list(map(company, SYMBOLS)),
+        stock_prices=[price(*row) for row in figures],
+        price_corrections=[correction(n, *row, "2024-02-01") for n, row in enumerate(figures[::7])],
+    )
+    DATED_JOBS["dim_risk_load"](spark, folder, warehouse.root)
+    before = rows_of(warehouse.read(DIM_RISK))
+    DATED_JOBS["fact_stock_apply_corrections"](spark, folder, warehouse.root)
+    assert rows_of(warehouse.read(DIM_RISK)) == before
+
+
 def test_a_backfill_shuffles_the_fact_once_and_the_deliveries_twice(run):
     run("fact_stock_load")
     assert run("fact_stock_volume_backfill")["shuffled"] < 3.1 * PRICES
