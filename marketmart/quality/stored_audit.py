@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.operators.constraints import repeated_keys
+from marketmart.operators.constraints import repeated_ids
 from marketmart.operators.joins import lookup, matched, unmatched
 from marketmart.operators.shaping import union_all
 from marketmart.plans.build import WarehouseBuild
@@ -49,7 +49,7 @@ def audit_findings(snapshot: Snapshot, staged_prices: DataFrame) -> DataFrame:
         values = companies.groupBy(F.col(column).alias(name)).count()
         counts.append((finding, unmatched(values, snapshot.read(dimension), [name])))
     for table in tables.STAR_SCHEMA:
-        repeats = repeated_keys(snapshot.read(table), [table.key])
+        repeats = repeated_ids(snapshot.read(table), table.key)
         counts.append(("repeated_id", repeats.select(F.lit(table.name), "row_count")))
 
     received = snapshot.read(RECEIVED_PRICES)

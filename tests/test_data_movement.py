@@ -151,6 +151,14 @@ def test_replaying_corrections_adds_little_to_the_two_shuffles_of_the_load(run,
     assert run(name)["shuffled"] < 2.3 * PRICES
 
 
+def test_repeated_ids_are_found_without_shuffling_every_id(spark):
+    extra = frame(spark, "id bigint", [(63,), (63,), (64,), (-1,), (-1,), (None,), (None,)])
+    with work_done(spark) as work:
+        repeats = rows_of(constraints.repeated_ids(spark.range(PRICES).union(extra), "id"))
+    assert_rows(repeats, [(-1, 2), (63, 3), (64, 2)])
+    assert work["shuffled"] < 0.1 * PRICES
+
+
 def test_a_rewrite_does_not_hold_its_rows_to_sort_them_by_folder(spark, run, warehouse):
     run("dim_event_load")
     with work_done(spark) as work, warehouse.change() as change:
