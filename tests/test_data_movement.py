@@ -164,3 +164,15 @@ def test_a_rewrite_does_not_hold_its_rows_to_sort_them_by_folder(spark, run, war
     with work_done(spark) as work, warehouse.change() as change:
         change.rewrite(DIM_EVENT, lambda rows: rows.withColumn("checked", F.lit(True)))
     assert (work["written"], work["memory"]) == (PRICES, 0)
+
+
+def test_a_large_table_gets_more_and_smaller_tasks(spark, folder, monkeypatch):
+    session, split = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    Staging(session, folder).prices()
+    assert session.conf.get(split, None) is None
+    monkeypatch.setattr("marketmart.sources.sizing.SCAN_BYTES", 1000)
+    assert Staging(session, folder).prices().rdd.getNumPartitions() > 4
+    assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 16
+    session.conf.set(split, "900b")
+    assert DATED_JOBS["check_unique_keys"](session, folder).count() == 0
+    assert session.conf.get(split) == "900b"
