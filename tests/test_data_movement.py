@@ -151,6 +151,10 @@ def test_replaying_corrections_adds_little_to_the_two_shuffles_of_the_load(run,
     assert run(name)["shuffled"] < 2.3 * PRICES
 
 
+def test_a_batch_of_corrections_adds_little_to_the_two_shuffles_of_the_load(run):
+    assert run("event_scd2_apply_batch")["shuffled"] < 2.3 * PRICES
+
+
 def test_repeated_ids_are_found_without_shuffling_every_id(spark):
     extra = frame(spark, "id bigint", [(63,), (63,), (64,), (-1,), (-1,), (None,), (None,)])
     with work_done(spark) as work:
