@@ -155,6 +155,16 @@ def test_a_batch_of_corrections_adds_little_to_the_two_shuffles_of_the_load(run)
     assert run("event_scd2_apply_batch")["shuffled"] < 2.3 * PRICES
 
 
+def test_a_later_batch_does_not_shuffle_the_events_it_leaves_alone(spark, run, folder, warehouse):
+    run("event_scd2_history")
+    changed = {"correction_id": F.col("correction_id") + 100, "close_price": F.lit(13.0)}
+    later = Staging(spark, folder).raw(PRICE_CORRECTIONS).withColumns(changed)
+    with work_done(spark) as work, warehouse.change() as change:
+        replay_history(change, later)
+    assert warehouse.read(DIM_EVENT).count() == PRICES + 2 * len(SYMBOLS)
+    assert work["shuffled"] < 0.3 * PRICES
+
+
 def test_repeated_ids_are_found_without_shuffling_every_id(spark):
     extra = frame(spark, "id bigint", [(63,), (63,), (64,), (-1,), (-1,), (None,), (None,)])
     with work_done(spark) as work:
