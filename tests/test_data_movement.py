@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from marketmart.operators import constraints, joins, numbering, updates
+from marketmart.operators import constraints, grouping, joins, numbering, updates
 from marketmart.plans.event_versions import replay_history
 from marketmart.quality.integrity import row_changes
 from marketmart.sources.staging import PRICE_CORRECTIONS, Staging
@@ -102,6 +102,61 @@ def test_numbering_in_place_equals_a_sort(spark):
     assert_rows(numbered, [(number, *row) for number, row in enumerate(sorted(values), 1)])
 
 
+@pytest.mark.parametrize("hot_rows", [0, 150, 5000])
+def test_numbering_by_day_equals_a_sort_and_spreads_hot_days(spark, hot_rows):
+    sizes = {1: 100, 2: 900, 3: 1, 4: 200, 5: 30, None: 160}
+    values = [(day, n % 37 or None) for day, size in sizes.items() for n in range(size)]
+    in_order = sorted(values, key=lambda row: [(value is None, value) for value in row])
+    with settings(spark, UNCOALESCED):
+        rows = frame(spark, "day int, v int", values)
+        numbered = numbering.number_by_day(rows, "id", ["day", "v"], 11, hot_rows)
+        placed = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert numbered.dtypes[0] == ("id", "bigint")
+    assert_rows([row[:3] for row in placed], [(n, *row) for n, row in enumerate(in_order, 11)])
+    assert (len({row.task for row in placed if row.day == 2}) > 1) == (hot_rows < 900)
+
+
+@pytest.mark.parametrize(("most", "taken"), [(0, 0), (1, 1), (2, 1), (3, 3), (9, 4)])
+def test_the_heaviest_rows_never_exceed_their_bound(spark, most, taken):
+    values = [(9,), (5,), (5,), (1,)]
+    heavy, light = grouping.heaviest(frame(spark, "n bigint", values), "n", most)
+    assert_rows(heavy, values[:taken])
+    assert_rows(light, values[taken:])
+
+
+def test_events_are_written_once_when_loaded(run):
+    assert run("dim_event_load")["written"] < 1.1 * PRICES
+
+
+def test_the_first_corrections_write_the_events_once(run):
+    run("dim_event_load")
+    assert run("event_scd2_apply_batch")["written"] < 1.1 * PRICES
+
+
+def test_corrections_do_not_shuffle_the_fact_rows_of_other_days(run):
+    run("fact_stock_load")
+    assert run("fact_stock_apply_corrections")["shuffled"] < 0.2 * PRICES
+
+
+@pytest.mark.parametrize("most", [0, 1, 3])
+def test_symbols_beyond_the_broadcast_are_remeasured(spark, warehouse, tmp_path, monkeypatch, most):
+    monkeypatch.setattr("marketmart.plans.stock_fact._BROADCAST_SYMBOLS", most)
+    days = {"A": 2, "B": 3, "C": 6, "D": 4}
+    folder = write_staging(
+        tmp_path,
+        companies=list(map(company, days)),
+        stock_prices=[price(s, day, 10.0, 11.0) for s in days for day in DAYS[: days[s]]],
+        price_corrections=[
+            correction(n, symbol, DAYS[0], 10.0, 11.0, "2024-02-01", volume=700)
+            for n, symbol in enumerate("ABC")
+        ],
+    )
+    DATED_JOBS["fact_stock_apply_corrections"](spark, folder, warehouse.root)
+    means = {"A": 400, "B": 300, "C": 200, "D": 100}
+    expected = [(symbol, means[symbol]) for symbol in days for _ in range(days[symbol])]
+    assert_rows(warehouse.read(FACT_STOCK).select("symbol", "average_daily_volume"), expected)
+
+
 def test_the_fact_is_loaded_with_one_shuffle(run):
     assert run("fact_stock_load")["shuffled"] < 1.5 * PRICES
 
