@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmart.operators import constraints, grouping, joins, numbering, updates
-from marketmart.plans.event_versions import replay_history
+from marketmart.plans.event_versions import ensure_events, replay_history
 from marketmart.quality.integrity import row_changes
 from marketmart.sources.staging import PRICE_CORRECTIONS, Staging
 from marketmart.sources.tables import DIM_EVENT, DIM_RISK, FACT_STOCK
@@ -116,6 +116,18 @@ def test_numbering_by_day_equals_a_sort_and_spreads_hot_days(spark, hot_rows):
     assert (len({row.task for row in placed if row.day == 2}) > 1) == (hot_rows < 900)
 
 
+@pytest.mark.parametrize("hot_rows", [0, 1000, 50_000])
+def test_the_greatest_rows_come_in_order_and_a_hot_key_is_reduced_first(spark, hot_rows):
+    values = [(n % 7, n % 11, n) for n in range(300)] + [(3, 5, n) for n in range(5000)]
+    greatest = {(day, key): value for day, key, value in sorted(values)}
+    rows = frame(spark, "day int, k int, v int", values)
+    with settings(spark, UNCOALESCED), work_done(spark) as work:
+        ordered = grouping.greatest_in_order(rows, ["day", "k"], ["v"], hot_rows)
+        numbered = numbering.number_sorted(ordered, "id")
+    assert_rows(numbered, [(n, *key, greatest[key]) for n, key in enumerate(greatest, 1)])
+    assert (work["shuffled"] < 1000) == (hot_rows < 5000)
+
+
 @pytest.mark.parametrize(("most", "taken"), [(0, 0), (1, 1), (2, 1), (3, 3), (9, 4)])
 def test_the_heaviest_rows_never_exceed_their_bound(spark, most, taken):
     values = [(9,), (5,), (5,), (1,)]
@@ -128,6 +140,15 @@ def test_events_are_written_once_when_loaded(run):
     assert run("dim_event_load")["written"] < 1.1 * PRICES
 
 
+def test_the_first_versions_are_loaded_with_one_shuffle(spark, folder, warehouse):
+    with settings(spark, UNCOALESCED), work_done(spark) as work:
+        ensure_events(Staging(spark, folder), warehouse, dt.date(2024, 1, 1), dt.date.max)
+    keys = sorted((dt.date.fromisoformat(day), symbol) for day in DAYS for symbol in SYMBOLS)
+    stored = warehouse.read(DIM_EVENT).select("event_id", "event_date", "event_name")
+    assert sorted(stored.collect()) == [(number, *key) for number, key in enumerate(keys, 1)]
+    assert work["shuffled"] < 1.1 * PRICES
+
+
 def test_the_first_corrections_write_the_events_once(run):
     run("dim_event_load")
     assert run("event_scd2_apply_batch")["written"] < 1.1 * PRICES
