@@ -58,6 +58,13 @@ def run(spark, folder, warehouse):
     return work_of
 
 
+def events_never_rewritten(warehouse) -> int:
+    """How many of the stored events still lie in the files of the first change."""
+    loaded = warehouse.snapshot(1).read(DIM_EVENT).inputFiles()
+    kept = set(loaded) & set(warehouse.read(DIM_EVENT).inputFiles())
+    return warehouse.spark.read.parquet(*kept).count() if kept else 0
+
+
 @pytest.mark.parametrize("words", [1, 1 << 20])
 def test_a_sieve_of_any_size_loses_no_row_and_no_match(spark, words):
     values, wanted = [(key,) for key in [None, 3, *range(900)]], [None, *range(0, 900, 30)]
@@ -231,6 +238,13 @@ def test_a_batch_of_corrections_adds_little_to_the_two_shuffles_of_the_load(run)
     assert run("event_scd2_apply_batch")["shuffled"] < 2.3 * PRICES
 
 
+@pytest.mark.parametrize("name", ["event_scd2_apply_batch", "event_as_of_snapshot"])
+def test_waiting_corrections_rewrite_only_the_events_they_name(run, warehouse, name):
+    run(name)
+    assert warehouse.read(DIM_EVENT).count() == PRICES + len(SYMBOLS)
+    assert events_never_rewritten(warehouse) == PRICES - len(SYMBOLS)
+
+
 def test_a_later_batch_does_not_shuffle_the_events_it_leaves_alone(spark, run, folder, warehouse):
     run("event_scd2_history")
     changed = {"correction_id": F.col("correction_id") + 100, "close_price": F.lit(13.0)}
