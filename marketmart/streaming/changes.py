@@ -21,7 +21,7 @@ from marketmart.plans.event_versions import (
 from marketmart.sources.staging import HEADQUARTERS_MOVES, PRICE_CORRECTIONS, Staging
 from marketmart.sources.tables import DIM_COMPANY, DIM_EVENT
 from marketmart.sources.warehouse import Warehouse
-from marketmart.streaming.runner import apply_batches, arrivals
+from marketmart.streaming.runner import apply_batches, arrivals, preview
 
 
 def start_headquarters_moves(
@@ -59,7 +59,8 @@ def stream_event_scd2(
 ) -> DataFrame:
     """Version events from a stream of corrections, placing late ones where they belong."""
     staging, warehouse = Staging(spark, input_dir), Warehouse(spark, warehouse_dir)
-    ensure_events(staging, warehouse, load_date, open_end)
+    waiting = preview(staging, PRICE_CORRECTIONS, inbox)
+    ensure_events(staging, warehouse, load_date, open_end, waiting)
     corrections = arrivals(staging, PRICE_CORRECTIONS, warehouse, DIM_EVENT, inbox)
     start_event_history(corrections, warehouse).awaitTermination()
     return versions_of(warehouse.snapshot()).select(*HISTORY_COLUMNS)

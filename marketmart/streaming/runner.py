@@ -23,15 +23,27 @@ class ChangedInputError(RuntimeError):
     """A file that a stream has already read is no longer the same."""
 
 
+def _schema(table: Table) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in table.columns.items())
+
+
 def file_stream(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files in ``folder``, present and future, with the table's declared schema."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in table.columns.items())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(_schema(table)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def preview(staging: Staging, feed: Table, inbox: str | None = None) -> DataFrame:
+    """The rows that ``arrivals`` would find now, for laying out the table that they will change.
+
+    Files that cannot be read are passed over here. The stream fails on them when their turn comes.
+    """
+    lenient = staging.spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    return lenient.schema(_schema(feed)).parquet(inbox or staging.path(feed))
+
+
 def arrivals(
     staging: Staging, feed: Table, warehouse: Warehouse, target: Table, inbox: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmart.operators import constraints, grouping, joins, numbering, updates
+from marketmart.operators.versions import Versioning
 from marketmart.plans.event_versions import ensure_events, replay_history
 from marketmart.quality.integrity import row_changes
 from marketmart.sources.staging import PRICE_CORRECTIONS, Staging
@@ -245,6 +246,32 @@ def test_waiting_corrections_rewrite_only_the_events_they_name(run, warehouse, n
     assert events_never_rewritten(warehouse) == PRICES - len(SYMBOLS)
 
 
+def test_a_streams_backlog_rewrites_only_the_events_it_names(spark, folder, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    Staging(spark, folder).raw(PRICE_CORRECTIONS).repartition(2).write.parquet(inbox)
+    history = DATED_JOBS["stream_event_scd2"](spark, folder, warehouse.root, inbox=inbox)
+    assert history.count() == PRICES + len(SYMBOLS)
+    assert warehouse.snapshot().mark(DIM_EVENT, "last_batch") == 1
+    assert events_never_rewritten(warehouse) == PRICES - len(SYMBOLS)
+
+
+def test_short_histories_are_replayed_to_the_same_versions_with_fewer_shuffles(spark):
+    changes = spark.range(600).selectExpr(
+        "IF(id < 20, id, NULL) AS id",
+        "id % 10 AS k",
+        "nullif(id DIV 30 % 3, 0) AS v",
+        "IF(id < 20, NULL, id) AS turn",
+        "date'2024-01-01' + int(id DIV 50) AS valid_from",
+    )
+    versioning = Versioning("id", ("k",), ("v",))
+    with work_done(spark) as short:
+        versions = rows_of(versioning.replay(changes, ("turn",), 100))
+    with work_done(spark) as long:
+        assert_rows(versioning.replay(changes, ("turn",), 100, hot_rows=59), versions)
+    assert len(versions) == 10 * 21
+    assert short["shuffled"] < 1.3 * 600 < long["shuffled"]
+
+
 def test_a_later_batch_does_not_shuffle_the_events_it_leaves_alone(spark, run, folder, warehouse):
     run("event_scd2_history")
     changed = {"correction_id": F.col("correction_id") + 100, "close_price": F.lit(13.0)}
